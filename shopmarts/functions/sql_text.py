@@ -1,0 +1,78 @@
+"""DuckDB SQL text for the parsing rules, used by the reference SQL that tests compare queries with.
+
+Each fragment states the same rule as the Spark expression of the same name
+in :mod:`shopmarts.functions.parsing`, written independently in SQL.
+"""
+
+from __future__ import annotations
+
+from shopmarts.functions.parsing import (
+    AMOUNT_STRIP_PATTERN,
+    DAY_MONTH_NAME_PATTERN,
+    ISO_DATETIME_PATTERN,
+    PLAIN_DECIMAL_PATTERN,
+    US_DATE_PATTERN,
+)
+
+
+def iso_timestamp_sql(expr: str, trim: bool = True) -> str:
+    s = f"trim({expr})" if trim else expr
+    p = ISO_DATETIME_PATTERN
+    clock = f"regexp_extract({s}, '{p}', 2)"
+    return (
+        f"(CASE WHEN regexp_matches({s}, '{p}') THEN TRY_CAST(regexp_extract({s}, '{p}', 1) || "
+        f"CASE WHEN {clock} <> '' THEN ' ' || {clock} ELSE '' END AS TIMESTAMP) END)"
+    )
+
+
+def whole_text_date_sql(expr: str) -> str:
+    return (
+        f"coalesce(CAST({iso_timestamp_sql(expr, trim=False)} AS DATE), "
+        f"CASE WHEN regexp_matches({expr}, '{US_DATE_PATTERN}') THEN CAST(try_strptime({expr}, '%m/%d/%Y') AS DATE) END, "
+        f"CASE WHEN regexp_matches({expr}, '{DAY_MONTH_NAME_PATTERN}') THEN CAST(try_strptime({expr}, '%d-%b-%Y') AS DATE) END)"
+    )
+
+
+def plain_decimal_sql(expr: str) -> str:
+    return f"(CASE WHEN regexp_matches({expr}, '{PLAIN_DECIMAL_PATTERN}') THEN TRY_CAST({expr} AS DECIMAL(18,2)) END)"
+
+
+def stripped_amount_sql(expr: str) -> str:
+    return f"TRY_CAST(regexp_replace({expr}, '{AMOUNT_STRIP_PATTERN}', '', 'g') AS DECIMAL(10,2))"
+
+
+def mean6_sql(total_cents: str, n: str) -> str:
+    """Mean of cent amounts to six decimals, rounded half away from zero, in exact integer arithmetic."""
+    return (
+        f"(CASE WHEN ({n}) > 0 THEN CAST(sign({total_cents}) * ((2 * abs({total_cents}) * 10000 + ({n})) // (2 * ({n}))) "
+        f"AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)) END)"
+    )
+
+
+def daily_rate_sql(salary: str) -> str:
+    """Salary / 365 to six decimals, half up, in exact integer arithmetic on cents."""
+    return mean6_sql(f"CAST(coalesce({salary}, 0) * 100 AS HUGEINT)", "365")
+
+
+# A cleaned order row, as DuckDB SQL over the raw web_orders view.
+CLEAN_ORDERS_SQL = f"""
+SELECT DISTINCT
+    order_id,
+    CAST(session_id AS VARCHAR) AS session_id,
+    client_name,
+    order_at AS order_at_ts,
+    payment_method,
+    payment_info,
+    shipping_address,
+    {plain_decimal_sql('shipping_cost')} AS shipping_cost,
+    state,
+    phone,
+    CAST(tax_rate AS DOUBLE) AS tax_rate
+FROM web_orders
+"""
+
+CLEAN_EXPENSES_SQL = f"""
+SELECT "date" AS expense_date, expense_type, {stripped_amount_sql('expense_amount')} AS expense_amount
+FROM expenses
+WHERE nullif(trim(expense_type), '') IS NOT NULL AND nullif(trim(expense_amount), '') IS NOT NULL
+"""

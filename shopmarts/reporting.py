@@ -1,0 +1,10 @@
+"""Reporting-period parameters used by the standard jobs.
+
+The standard reports describe the period that closed on ``PERIOD_CLOSE``; the
+finance calendar is capped there and roster snapshots are taken on that day.
+``FRESHNESS_CLOCK`` is the time at which the standard freshness check is read.
+Both can be overridden per session (see :mod:`shopmarts.plans.jobs`).
+"""
+
+PERIOD_CLOSE = "2025-12-31"
+FRESHNESS_CLOCK = "2026-01-01 12:00:00"

@@ -1,0 +1,60 @@
+"""Compare a Spark DataFrame with reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import os
+from collections import Counter
+
+import duckdb
+
+RAW_TABLES = (
+    "web_sessions",
+    "page_views",
+    "item_views",
+    "web_orders",
+    "order_returns",
+    "expenses",
+    "hr_joins",
+    "hr_quits",
+)
+
+
+def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(source_dir, t + '.parquet')}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v == v else v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def rows_of_spark(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def rows_of_sql(con, sql):
+    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+
+
+def assert_same_rows(df, con, sql, label=""):
+    got = Counter(rows_of_spark(df))
+    want = Counter(rows_of_sql(con, sql))
+    if got != want:
+        missing = list((want - got).elements())[:5]
+        extra = list((got - want).elements())[:5]
+        raise AssertionError(
+            f"{label}: {sum(got.values())} rows vs {sum(want.values())} expected\n"
+            f"expected but missing: {missing}\nunexpected: {extra}"
+        )
+    return sum(got.values())

@@ -1,0 +1,44 @@
+"""The six marts and their building blocks equal the reference SQL at sf0.01."""
+
+import pytest
+
+from shopmarts.operators import clients, finance, orders, products, sessions, workforce
+from shopmarts.plans import jobs
+from tests.oracle import assert_same_rows, duck
+
+CASES = [
+    ("build_fact_session", sessions.FACT_SESSION_SQL),
+    ("build_fact_order", orders.FACT_ORDER_SQL),
+    ("build_dim_client", clients.DIM_CLIENT_SQL),
+    ("build_dim_sku", products.DIM_SKU_SQL),
+    ("build_dim_employee", workforce.DIM_EMPLOYEE_SQL),
+    ("build_dim_finance", finance.DIM_FINANCE_SQL),
+    ("session_baskets", orders.SESSION_BASKETS_SQL),
+    ("order_return_status", orders.ORDER_RETURN_STATUS_SQL),
+    ("enriched_order_rows", orders.ENRICHED_ORDER_ROWS_SQL),
+    ("client_session_metrics", clients.CLIENT_SESSION_METRICS_SQL),
+    ("client_latest_session", clients.CLIENT_LATEST_SESSION_SQL),
+    ("client_order_metrics", clients.CLIENT_ORDER_METRICS_SQL),
+    ("client_names", clients.CLIENT_NAMES_SQL),
+    ("order_item_lines", products.ORDER_ITEM_LINES_SQL),
+    ("order_item_lines_with_returns", products.ORDER_ITEM_LINES_WITH_RETURNS_SQL),
+    ("employment_intervals", workforce.EMPLOYMENT_INTERVALS_SQL),
+    ("daily_order_revenue", finance.DAILY_ORDER_REVENUE_SQL),
+    ("daily_expense_pivot", finance.DAILY_EXPENSE_PIVOT_SQL),
+    ("finance_date_bounds", finance.FINANCE_DATE_BOUNDS_SQL),
+    ("finance_calendar", finance.FINANCE_CALENDAR_SQL),
+    ("daily_payroll", finance.DAILY_PAYROLL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_equals_reference_sql(spark, sf001, job, sql):
+    df = getattr(jobs, job)(spark, sf001)
+    n = assert_same_rows(df, duck(sf001), sql, job)
+    assert n >= 0
+
+
+@pytest.mark.parametrize("job,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
+def test_marts_equal_reference_sql_on_odd_rows(spark, data_dir, job, sql):
+    odd = f"{data_dir}/odd"
+    assert_same_rows(getattr(jobs, job)(spark, odd), duck(odd), sql, job)
