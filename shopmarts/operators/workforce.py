@@ -26,16 +26,17 @@ def dim_employee(hr_joins: DataFrame, hr_quits: DataFrame) -> DataFrame:
     ).select(*DIM_EMPLOYEE_COLUMNS)
 
 
-def employment_intervals(roster: DataFrame) -> DataFrame:
+def employment_intervals(roster: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Roster rows whose whole hire date text is a date, as (id, salary, hire date, quit date).
 
     Accepts text hire dates (parsed) or date columns (kept).  A NULL quit
-    date means still employed.  Repeated rows stay.
+    date means still employed.  Repeated rows stay.  ``keep`` names further
+    roster columns to carry along, such as city or title.
     """
     hire = roster["hire_date"]
     parsed = hire if isinstance(roster.schema["hire_date"].dataType, T.DateType) else whole_text_date(hire)
     return (
-        roster.select("employee_id", "annual_salary", parsed.alias("hire_date"), "quit_date")
+        roster.select("employee_id", "annual_salary", parsed.alias("hire_date"), "quit_date", *keep)
         .where(F.col("hire_date").isNotNull())
     )
 

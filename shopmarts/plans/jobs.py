@@ -12,6 +12,8 @@ set per session: ``spark.shopmarts.asOf`` (calendar cap and roster day) and
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmarts.operators import cleaning
@@ -19,15 +21,17 @@ from shopmarts.operators import clients as cl
 from shopmarts.operators import finance as fin
 from shopmarts.operators import orders as od
 from shopmarts.operators import products as pr
+from shopmarts.operators import quality as qa
+from shopmarts.operators import reports as rp
 from shopmarts.operators import sessions as se
 from shopmarts.operators import workforce as wf
 from shopmarts.plans import marts as mt
+from shopmarts.plans.landing import land_sources
 from shopmarts.reporting import FRESHNESS_CLOCK, PERIOD_CLOSE
 from shopmarts.sources import read_source, read_sources, source_path
 from shopmarts.sources.store import TableStore
 
 
-
 def as_of(spark: SparkSession) -> str:
     return spark.conf.get("spark.shopmarts.asOf", None) or PERIOD_CLOSE
 
@@ -250,3 +254,178 @@ def daily_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
 def active_roster_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir, "hr_joins", "hr_quits")
     return wf.active_roster_as_of(wf.employment_intervals(wf.dim_employee(s["hr_joins"], s["hr_quits"])), as_of(spark))
+
+
+# Sources, checks and quality reports ---------------------------------------
+
+
+def land_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the eight raw sources as tables; one row per source with rows read and stored."""
+    return land_sources(spark, source_dir, TableStore(spark))
+
+
+def check_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+
+    return qa.source_freshness(read_sources(spark, source_dir), clock(spark))
+
+
+def _stored_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Build and store all marts, then read them back as stored."""
+    store = TableStore(spark)
+    mt.run_all_marts(spark, read_sources(spark, source_dir), store, as_of(spark))
+    return {name: store.read(name) for name in mt.MART_NAMES}
+
+
+def test_mart_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twelve declared key tests on the six stored marts."""
+
+    return qa.key_test_report(_stored_marts(spark, source_dir), mt.MART_KEYS)
+
+
+def _lazy_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    s = read_sources(spark, source_dir)
+    marts = {n: mt.build_mart(n, s) for n in mt.MART_NAMES if n != "dim_finance"}
+    marts["fact_order"] = marts["fact_order"].checkpoint()
+    marts["dim_finance"] = mt.build_mart("dim_finance", s, as_of(spark), marts)
+    return marts
+
+
+def unique_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+
+    return qa.unique_key_violations(_lazy_marts(spark, source_dir), mt.MART_KEYS)
+
+
+def null_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+
+    return qa.null_key_violations(_lazy_marts(spark, source_dir), mt.MART_KEYS)
+
+
+def orphan_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+
+    return qa.orphan_rows_report(read_sources(spark, source_dir))
+
+
+def unparseable_values_report(spark: SparkSession, source_dir: str) -> DataFrame:
+
+    return qa.unparseable_values_report(_src(spark, source_dir, "web_sessions", "web_orders", "expenses", "hr_joins"))
+
+
+def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+
+    return qa.duplicate_rows_report(read_sources(spark, source_dir))
+
+
+def expense_type_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+
+    return qa.expense_type_audit(cleaning.clean_expenses(_one(spark, source_dir, "expenses")))
+
+
+def refund_vocabulary_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+
+    return qa.refund_vocabulary_audit(_one(spark, source_dir, "order_returns"))
+
+
+def order_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return od.order_conflict_report(_one(spark, source_dir, "web_orders"))
+
+
+def late_arrivals_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+
+    return qa.late_arrivals_by_source(_src(spark, source_dir, "web_sessions", "item_views", "web_orders"))
+
+
+# Analytics reports -------------------------------------------------------
+
+def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return mt.build_mart(name, _src(spark, source_dir, *_MART_SOURCES[name]))
+
+
+def session_order_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.session_order_rollup(_mart(spark, source_dir, "fact_session"), _mart(spark, source_dir, "fact_order"))
+
+
+def order_refund_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return od.order_refund_labels(_mart(spark, source_dir, "fact_order"))
+
+
+def daily_session_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.daily_session_funnel(_mart(spark, source_dir, "fact_session"), _mart(spark, source_dir, "fact_order"))
+
+
+def cart_abandonment_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_sources(spark, source_dir)
+    return rp.cart_abandonment_daily(
+        mt.build_mart("fact_session", s), mt.build_mart("fact_order", s), od.session_baskets(s["item_views"])
+    )
+
+
+def sessions_by_os_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.sessions_by_os_day(_mart(spark, source_dir, "fact_session"))
+
+
+def client_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.client_cohort_retention(_mart(spark, source_dir, "fact_session"))
+
+
+def client_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.client_order_value(_mart(spark, source_dir, "fact_order"))
+
+
+def state_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.state_month_revenue(_mart(spark, source_dir, "fact_order"))
+
+
+def payment_method_month_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.payment_method_month_mix(_mart(spark, source_dir, "fact_order"))
+
+
+def return_delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.return_delay_by_month(_mart(spark, source_dir, "fact_order"))
+
+
+def top_items_by_net_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pr.top_items_by_net_revenue(_mart(spark, source_dir, "dim_sku"))
+
+
+def item_pair_co_adds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.item_pair_co_adds(_one(spark, source_dir, "item_views"))
+
+
+def _finance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders, expenses, roster = _finance_inputs(spark, source_dir)
+    return fin.dim_finance(orders, expenses, roster, as_of(spark))
+
+
+def monthly_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.monthly_pnl(_finance_mart(spark, source_dir))
+
+
+def finance_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.finance_running_totals(_finance_mart(spark, source_dir))
+
+
+def headcount_by_title_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active employees per title at each month end of the two years closing with the period."""
+    close = date.fromisoformat(as_of(spark))
+    first = date(close.year - 1, 1, 1)
+    s = _src(spark, source_dir, "hr_joins", "hr_quits")
+    intervals = wf.employment_intervals(wf.dim_employee(s["hr_joins"], s["hr_quits"]), keep=("title",))
+    return rp.headcount_by_title_month(intervals, first.isoformat(), close.isoformat())
+
+
+def payroll_by_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders, expenses, roster = _finance_inputs(spark, source_dir)
+    calendar = fin.finance_calendar(fin.finance_date_bounds(orders, expenses, roster, as_of(spark)))
+    return rp.payroll_by_city_month(calendar, wf.employment_intervals(roster, keep=("city",)))
+
+
+def approx_daily_active_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.approx_daily_active_clients(_one(spark, source_dir, "web_sessions"))
+
+
+def approx_item_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.approx_item_reach(_one(spark, source_dir, "item_views"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.approx_order_value_quantiles(_mart(spark, source_dir, "fact_order"))
