@@ -29,7 +29,7 @@ from shopmarts.plans import marts as mt
 from shopmarts.plans.landing import land_sources
 from shopmarts.reporting import FRESHNESS_CLOCK, PERIOD_CLOSE
 from shopmarts.sources import read_source, read_sources, source_path
-from shopmarts.sources.store import TableStore
+from shopmarts.sources.store import TableStore, materialize
 
 
 def as_of(spark: SparkSession) -> str:
@@ -193,10 +193,13 @@ def build_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_and_store(spark, source_dir, "dim_employee")
 
 
+_FINANCE_SOURCES = ("web_orders", "web_sessions", "item_views", "order_returns", "expenses", "hr_joins", "hr_quits")
+
+
 def _finance_inputs(spark: SparkSession, source_dir: str):
-    """Order mart (checkpointed, as finance reads it twice), cleaned expenses and roster."""
-    s = read_sources(spark, source_dir)
-    orders = mt.build_mart("fact_order", s).checkpoint()
+    """Order mart (materialized once, as finance reads it twice), cleaned expenses and roster."""
+    s = _src(spark, source_dir, *_FINANCE_SOURCES)
+    orders = materialize(spark, mt.build_mart("fact_order", s), "fact_order")
     return orders, cleaning.clean_expenses(s["expenses"]), mt.build_mart("dim_employee", s)
 
 
@@ -285,7 +288,7 @@ def test_mart_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def _lazy_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     s = read_sources(spark, source_dir)
     marts = {n: mt.build_mart(n, s) for n in mt.MART_NAMES if n != "dim_finance"}
-    marts["fact_order"] = marts["fact_order"].checkpoint()
+    marts["fact_order"] = materialize(spark, marts["fact_order"], "fact_order")
     marts["dim_finance"] = mt.build_mart("dim_finance", s, as_of(spark), marts)
     return marts
 

@@ -2,7 +2,7 @@
 
 from shopmarts.sources.readers import SourceSchemaError, read_source, read_sources, source_path
 from shopmarts.sources.schemas import FRESHNESS_DAYS, LOAD_TIME, SOURCE_NAMES, SOURCE_SCHEMAS
-from shopmarts.sources.store import TableStore, default_store_root, ensure_checkpoint_dir
+from shopmarts.sources.store import TableStore, default_store_root, ensure_checkpoint_dir, materialize
 
 __all__ = [
     "FRESHNESS_DAYS",
@@ -13,6 +13,7 @@ __all__ = [
     "TableStore",
     "default_store_root",
     "ensure_checkpoint_dir",
+    "materialize",
     "read_source",
     "read_sources",
     "source_path",

@@ -97,3 +97,16 @@ class TableStore:
             spark.catalog.refreshTable(name)
         else:
             spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+
+
+def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
+
+    This cuts the lineage of a result that later steps read more than once,
+    computing it exactly once; the folder is the shared one the cluster names
+    in ``spark.checkpoint.dir``, so executors lost later do not lose it.
+    """
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
