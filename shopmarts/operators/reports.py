@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from shopmarts.functions import daily_salary_rate, iso_timestamp, month_start
 from shopmarts.functions.business import MONEY, MONEY6
-from shopmarts.operators.finance import calendar_span
 
 
 def _order_sessions(fact_order_df: DataFrame) -> DataFrame:
@@ -222,15 +221,15 @@ def payroll_by_city_month(calendar: DataFrame, intervals: DataFrame) -> DataFram
 
     Each interval, cut to the calendar, is split into its months and each
     month's overlap contributes days × daily rate, so no day-level rows exist.
-    The calendar's first and last day come from a one-row aggregate that is
-    broadcast to the intervals.
+    The calendar's first and last day enter as scalar subqueries; pass a
+    stored calendar so that they are cheap scans.
     """
-    span = F.broadcast(calendar_span(calendar))
-    first = F.greatest(F.col("hire_date"), F.col("first_cal"))
-    last = F.least(F.coalesce(F.col("quit_date"), F.col("last_cal")), F.col("last_cal"))
+    first_cal = calendar.agg(F.min("finance_date")).scalar()
+    last_cal = calendar.agg(F.max("finance_date")).scalar()
+    first = F.greatest(F.col("hire_date"), first_cal)
+    last = F.least(F.coalesce(F.col("quit_date"), last_cal), last_cal)
     spans = (
         intervals.where(F.col("quit_date").isNull() | (F.col("quit_date") >= F.col("hire_date")))
-        .join(span.select(F.col("first_day").alias("first_cal"), F.col("last_day").alias("last_cal")), how="inner")
         .select("city", daily_salary_rate("annual_salary").alias("rate"), first.alias("first_day"), last.alias("last_day"))
         .where(F.col("first_day") <= F.col("last_day"))
     )

@@ -16,7 +16,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmarts.operators import cleaning
+from shopmarts.operators import cleaning, clusters, models
 from shopmarts.operators import clients as cl
 from shopmarts.operators import finance as fin
 from shopmarts.operators import orders as od
@@ -418,7 +418,7 @@ def headcount_by_title_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payroll_by_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
     orders, expenses, roster = _finance_inputs(spark, source_dir)
-    calendar = fin.finance_calendar(fin.finance_date_bounds(orders, expenses, roster, as_of(spark)))
+    calendar = materialize(spark, fin.finance_calendar(fin.finance_date_bounds(orders, expenses, roster, as_of(spark))), "calendar")
     return rp.payroll_by_city_month(calendar, wf.employment_intervals(roster, keep=("city",)))
 
 
@@ -432,3 +432,23 @@ def approx_item_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.approx_order_value_quantiles(_mart(spark, source_dir, "fact_order"))
+
+
+# Clusters and models -----------------------------------------------------
+
+
+def client_session_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from_sessions = _one(spark, source_dir, "web_sessions").select("session_id", "client_id")
+    return materialize(spark, clusters.client_session_clusters(spark, from_sessions), "client-clusters")
+
+
+def refund_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's refund probability from a model trained on the order mart's training split."""
+    orders = materialize(spark, _mart(spark, source_dir, "fact_order"), "fact_order")
+    return models.refund_propensity(orders)
+
+
+def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue forecast for the four weeks after the finance calendar."""
+    finance = materialize(spark, _finance_mart(spark, source_dir), "dim_finance")
+    return models.daily_revenue_forecast(finance)
