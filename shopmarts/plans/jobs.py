@@ -25,11 +25,13 @@ from shopmarts.operators import quality as qa
 from shopmarts.operators import reports as rp
 from shopmarts.operators import sessions as se
 from shopmarts.operators import workforce as wf
+from shopmarts.plans import incremental
 from shopmarts.plans import marts as mt
 from shopmarts.plans.landing import land_sources
 from shopmarts.reporting import FRESHNESS_CLOCK, PERIOD_CLOSE
 from shopmarts.sources import read_source, read_sources, source_path
 from shopmarts.sources.store import TableStore, materialize
+from shopmarts.streaming import marts as streams
 
 
 def as_of(spark: SparkSession) -> str:
@@ -452,3 +454,68 @@ def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net revenue forecast for the four weeks after the finance calendar."""
     finance = materialize(spark, _finance_mart(spark, source_dir), "dim_finance")
     return models.daily_revenue_forecast(finance)
+
+
+# Incremental upserts -----------------------------------------------------
+
+
+def incremental_session_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Session mart kept by load-time increments: catches up from the stored mark and returns the mart."""
+    updater = incremental.SessionMartUpdater(spark, TableStore(spark), f"fact_session_upserts_{incremental.feed_tag(source_dir)}")
+    return incremental.catch_up(updater, _src(spark, source_dir, *updater.sources))
+
+
+def incremental_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order mart kept by load-time increments merged by order id."""
+    updater = incremental.OrderMartUpdater(spark, TableStore(spark), f"fact_order_upserts_{incremental.feed_tag(source_dir)}")
+    return incremental.catch_up(updater, _src(spark, source_dir, *updater.sources))
+
+
+# Streams -------------------------------------------------------------------
+
+
+def _stream_names(spark: SparkSession, source_dir: str, name: str) -> tuple[TableStore, str, str]:
+    store = TableStore(spark)
+    tag = incremental.feed_tag(source_dir)
+    return store, f"{name}_{tag}", store.folder(f"_streams/{name}_{tag}")
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_fact_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Session mart maintained from the three source streams; processes what has arrived, then returns it."""
+    store, table, checkpoint = _stream_names(spark, source_dir, "fact_session_stream")
+    _drain(streams.maintain_fact_session(spark, source_dir, store, table, checkpoint))
+    return store.read(table)
+
+
+def stream_fact_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order mart upserted from the four source streams."""
+    store, table, checkpoint = _stream_names(spark, source_dir, "fact_order_stream")
+    _drain(streams.maintain_fact_order(spark, source_dir, store, table, checkpoint))
+    return store.read(table)
+
+
+def stream_daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live daily revenue of the streamed order mart, revised as returns arrive."""
+    store, table, checkpoint = _stream_names(spark, source_dir, "daily_revenue_stream")
+    _drain(streams.maintain_fact_order(spark, source_dir, store, f"{table}__orders", checkpoint, daily_revenue_table=table))
+    return store.read(table)
+
+
+def stream_expense_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily expense pivot maintained from the expense stream; rejects go to its quarantine."""
+    store, table, checkpoint = _stream_names(spark, source_dir, "expense_pivot_stream")
+    _drain(streams.maintain_expense_pivot(spark, source_dir, store, table, checkpoint))
+    return store.read(table)
+
+
+def stream_item_activity_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly product activity maintained from the item-view stream."""
+    store, table, checkpoint = _stream_names(spark, source_dir, "item_activity_stream")
+    _drain(streams.maintain_item_activity_hourly(spark, source_dir, store, table, checkpoint))
+    return store.read(table)

@@ -12,6 +12,7 @@ retention is a housekeeping choice for the operator of the store.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -81,15 +82,50 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {name} under {self.root}")
         return self.spark.read.parquet(path)
 
-    def publish(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the new current version of ``name`` and return its path."""
+    def publish(self, name: str, df: DataFrame, meta: dict | None = None) -> str:
+        """Write ``df`` as the new current version of ``name`` and return its path.
+
+        ``meta`` (JSON-serialisable) is written beside the version before its
+        data, so it becomes visible together with the data when Spark's
+        committer writes the success marker.
+        """
         version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._table_dir(name)}/{version}"
+        if meta is not None:
+            self._write_text(f"{path}.json", json.dumps(meta, sort_keys=True))
         df.write.mode("errorifexists").parquet(path)
         if self.register:
             self._point_catalog(name, path)
         return path
 
+    def meta(self, name: str) -> dict | None:
+        """Metadata written with the current version of ``name``, if any."""
+        path = self.current(name)
+        if path is None or not self._fs.exists(self._Path(f"{path}.json")):
+            return None
+        return json.loads(self._read_text(f"{path}.json"))
+
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def folder(self, name: str) -> str:
+        """A folder under the store root for data kept outside versioned tables."""
+        return f"{self.root}/{name}"
+
+    def has_data(self, path: str) -> bool:
+        return self._fs.exists(self._Path(path))
+
     def _point_catalog(self, name: str, path: str) -> None:
         spark = self.spark
         if spark.catalog.tableExists(name):
