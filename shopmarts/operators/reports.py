@@ -256,22 +256,32 @@ def payroll_by_city_month(calendar: DataFrame, intervals: DataFrame) -> DataFram
     )
 
 
-def approx_daily_active_clients(web_sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct clients with a session per day (HyperLogLog++, relative error ``rsd``)."""
+def _approx_distinct(c: str, lg_k: int) -> F.Column:
+    """Distinct-count estimate from a mergeable HLL sketch.
+
+    The sketch keeps exact hash coupons while a group is small and switches to
+    HLL registers (2**lg_k of them) as it grows, so small groups are counted
+    exactly and large ones within about 1.04 / sqrt(2**lg_k) relative error.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast(T.DoubleType())
+
+
+def approx_daily_active_clients(web_sessions: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct clients with a session per day."""
     t = iso_timestamp("session_at")
     return (
         web_sessions.where(F.col("client_id").isNotNull() & t.isNotNull())
         .groupBy(t.cast(T.DateType()).alias("session_date"))
-        .agg(F.approx_count_distinct("client_id", rsd).cast(T.DoubleType()).alias("active_clients"))
+        .agg(_approx_distinct("client_id", lg_k).alias("active_clients"))
     )
 
 
-def approx_item_reach(item_views: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sessions that viewed each product (HyperLogLog++, relative error ``rsd``)."""
+def approx_item_reach(item_views: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct sessions that viewed each product."""
     return (
         item_views.where(F.col("session_id").isNotNull())
         .groupBy("item_name")
-        .agg(F.approx_count_distinct("session_id", rsd).cast(T.DoubleType()).alias("sessions_reached"))
+        .agg(_approx_distinct("session_id", lg_k).alias("sessions_reached"))
     )
 
 
