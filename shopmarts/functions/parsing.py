@@ -38,10 +38,12 @@ def iso_timestamp(c, trim: bool = True) -> Column:
     February 30 are NULL.  With ``trim`` surrounding spaces are ignored.
     """
     s = F.trim(_col(c)) if trim else _col(c)
+    # The date group is non-empty exactly when the whole text has an ISO shape;
+    # the zone suffix is left out of the rebuilt text.
     day = F.regexp_extract(s, ISO_DATETIME_PATTERN, 1)
     clock = F.regexp_extract(s, ISO_DATETIME_PATTERN, 2)
     text = F.concat(day, F.when(clock != "", F.concat(F.lit(" "), clock)).otherwise(F.lit("")))
-    return F.when(s.rlike(ISO_DATETIME_PATTERN), text.try_cast(T.TimestampNTZType()))
+    return F.when(day != "", text.try_cast(T.TimestampNTZType()))
 
 
 def whole_text_date(c) -> Column:

@@ -46,19 +46,36 @@ def schema_problems(found: T.StructType, declared: T.StructType) -> list[str]:
     return problems
 
 
-def read_source(spark: SparkSession, location: str, name: str, check: bool = True) -> DataFrame:
-    """Full scan of one named source with its declared schema.
+# Locations whose stored schema was already checked, by (location, length, modification time).
+_CHECKED: set[tuple[str, int, int]] = set()
+
+
+def _fingerprint(spark: SparkSession, location: str) -> tuple[str, int, int]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (location, status.getLen(), status.getModificationTime())
+
 
-    With ``check`` the stored schema (Parquet footers only, no data) is compared
-    with the declaration first, so that a missing column fails loudly instead of
-    being read as NULLs.
+def check_source_schema(spark: SparkSession, location: str, name: str) -> None:
+    """Compare the stored schema (Parquet footers only, no data) with the declaration.
+
+    A missing column then fails loudly instead of being read as NULLs.  The
+    result is remembered until the location changes.
     """
-    declared = SOURCE_SCHEMAS[name]
+    key = _fingerprint(spark, location)
+    if key in _CHECKED:
+        return
+    problems = schema_problems(spark.read.parquet(location).schema, SOURCE_SCHEMAS[name])
+    if problems:
+        raise SourceSchemaError(f"{name} at {location}: " + "; ".join(problems))
+    _CHECKED.add(key)
+
+
+def read_source(spark: SparkSession, location: str, name: str, check: bool = True) -> DataFrame:
+    """Full scan of one named source with its declared schema, checked first with ``check``."""
     if check:
-        problems = schema_problems(spark.read.parquet(location).schema, declared)
-        if problems:
-            raise SourceSchemaError(f"{name} at {location}: " + "; ".join(problems))
-    return spark.read.schema(declared).parquet(location)
+        check_source_schema(spark, location, name)
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(location)
 
 
 def read_sources(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, check: bool = True) -> dict[str, DataFrame]:
