@@ -199,16 +199,21 @@ _FINANCE_SOURCES = ("web_orders", "web_sessions", "item_views", "order_returns",
 
 
 def _finance_inputs(spark: SparkSession, source_dir: str):
-    """Order mart (materialized once, as finance reads it twice), cleaned expenses and roster."""
+    """Daily revenue and daily expenses, each computed once and stored (they are read twice), and the roster.
+
+    Only these day-sized tables are materialized; the order mart itself is
+    computed once inside the daily revenue job and never stored here.
+    """
     s = _src(spark, source_dir, *_FINANCE_SOURCES)
-    orders = materialize(spark, mt.build_mart("fact_order", s), "fact_order")
-    return orders, cleaning.clean_expenses(s["expenses"]), mt.build_mart("dim_employee", s)
+    revenue = materialize(spark, fin.daily_revenue(mt.build_mart("fact_order", s)), "daily-revenue")
+    expenses = materialize(spark, fin.daily_expense_pivot(cleaning.clean_expenses(s["expenses"])), "daily-expenses")
+    return revenue, expenses, mt.build_mart("dim_employee", s)
 
 
 def build_dim_finance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily profit and loss mart, stored as table ``dim_finance``."""
-    orders, expenses, roster = _finance_inputs(spark, source_dir)
-    return _publish(spark, "dim_finance", fin.dim_finance(orders, expenses, roster, as_of(spark)))
+    revenue, expenses, roster = _finance_inputs(spark, source_dir)
+    return _publish(spark, "dim_finance", fin.dim_finance_from_daily(revenue, expenses, roster, as_of(spark)))
 
 
 def run_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,18 +246,22 @@ def employment_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def finance_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders, expenses, roster = _finance_inputs(spark, source_dir)
-    return fin.finance_date_bounds(orders, expenses, roster, as_of(spark))
+    revenue, expenses, roster = _finance_inputs(spark, source_dir)
+    return fin.bounds_from_daily(revenue, expenses, roster, as_of(spark))
+
+
+def _calendar(spark: SparkSession, source_dir: str):
+    revenue, expenses, roster = _finance_inputs(spark, source_dir)
+    calendar = fin.finance_calendar(fin.bounds_from_daily(revenue, expenses, roster, as_of(spark)))
+    return materialize(spark, calendar, "calendar"), roster
 
 
 def finance_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders, expenses, roster = _finance_inputs(spark, source_dir)
-    return fin.finance_calendar(fin.finance_date_bounds(orders, expenses, roster, as_of(spark)))
+    return _calendar(spark, source_dir)[0]
 
 
 def daily_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders, expenses, roster = _finance_inputs(spark, source_dir)
-    calendar = fin.finance_calendar(fin.finance_date_bounds(orders, expenses, roster, as_of(spark)))
+    calendar, roster = _calendar(spark, source_dir)
     return fin.daily_payroll(calendar, wf.employment_intervals(roster))
 
 
@@ -290,8 +299,8 @@ def test_mart_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def _lazy_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     s = read_sources(spark, source_dir)
     marts = {n: mt.build_mart(n, s) for n in mt.MART_NAMES if n != "dim_finance"}
-    marts["fact_order"] = materialize(spark, marts["fact_order"], "fact_order")
-    marts["dim_finance"] = mt.build_mart("dim_finance", s, as_of(spark), marts)
+    daily = materialize(spark, fin.daily_revenue(marts["fact_order"]), "daily-revenue")
+    marts["dim_finance"] = mt.build_mart("dim_finance", s, as_of(spark), {**marts, "daily_revenue": daily})
     return marts
 
 
@@ -397,8 +406,8 @@ def item_pair_co_adds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _finance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders, expenses, roster = _finance_inputs(spark, source_dir)
-    return fin.dim_finance(orders, expenses, roster, as_of(spark))
+    revenue, expenses, roster = _finance_inputs(spark, source_dir)
+    return fin.dim_finance_from_daily(revenue, expenses, roster, as_of(spark))
 
 
 def monthly_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,8 +428,7 @@ def headcount_by_title_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payroll_by_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders, expenses, roster = _finance_inputs(spark, source_dir)
-    calendar = materialize(spark, fin.finance_calendar(fin.finance_date_bounds(orders, expenses, roster, as_of(spark))), "calendar")
+    calendar, roster = _calendar(spark, source_dir)
     return rp.payroll_by_city_month(calendar, wf.employment_intervals(roster, keep=("city",)))
 
 

@@ -14,12 +14,18 @@ from pyspark.sql import types as T
 from shopmarts.functions.sql_text import CLEAN_EXPENSES_SQL, CLEAN_ORDERS_SQL
 from shopmarts.operators import cleaning
 from shopmarts.operators.clients import DIM_CLIENT_SQL, dim_client
-from shopmarts.operators.finance import DEFAULT_MAX_DAYS, DIM_FINANCE_SQL, dim_finance
+from shopmarts.operators.finance import (
+    DEFAULT_MAX_DAYS,
+    DIM_FINANCE_SQL,
+    daily_expense_pivot,
+    daily_revenue,
+    dim_finance_from_daily,
+)
 from shopmarts.operators.orders import FACT_ORDER_SQL, fact_order
 from shopmarts.operators.products import DIM_SKU_SQL, dim_sku
 from shopmarts.operators.sessions import FACT_SESSION_SQL, fact_session
 from shopmarts.operators.workforce import DIM_EMPLOYEE_SQL, dim_employee
-from shopmarts.sources.store import TableStore
+from shopmarts.sources.store import TableStore, materialize
 
 MART_KEYS: dict[str, str] = {
     "fact_session": "session_id",
@@ -35,8 +41,9 @@ MART_NAMES = tuple(MART_KEYS)
 def build_mart(name: str, src: dict[str, DataFrame], as_of=None, upstream: dict[str, DataFrame] | None = None) -> DataFrame:
     """Lazy plan of one mart from the raw sources.
 
-    ``upstream`` may supply already built ``fact_order`` and ``dim_employee``
-    DataFrames for the finance mart.
+    ``upstream`` may supply, for the finance mart, an already built
+    ``dim_employee`` and either ``fact_order`` or its ``daily_revenue``, and
+    ``daily_expenses``.
     """
     upstream = upstream or {}
     if name == "fact_session":
@@ -50,13 +57,17 @@ def build_mart(name: str, src: dict[str, DataFrame], as_of=None, upstream: dict[
     if name == "dim_employee":
         return dim_employee(src["hr_joins"], src["hr_quits"])
     if name == "dim_finance":
-        orders = upstream.get("fact_order")
-        if orders is None:
-            orders = build_mart("fact_order", src)
         roster = upstream.get("dim_employee")
         if roster is None:
             roster = build_mart("dim_employee", src)
-        return dim_finance(orders, cleaning.clean_expenses(src["expenses"]), roster, as_of, DEFAULT_MAX_DAYS)
+        revenue = upstream.get("daily_revenue")
+        if revenue is None:
+            orders = upstream.get("fact_order")
+            revenue = daily_revenue(orders if orders is not None else build_mart("fact_order", src))
+        expenses = upstream.get("daily_expenses")
+        if expenses is None:
+            expenses = daily_expense_pivot(cleaning.clean_expenses(src["expenses"]))
+        return dim_finance_from_daily(revenue, expenses, roster, as_of, DEFAULT_MAX_DAYS)
     raise KeyError(name)
 
 
@@ -76,7 +87,8 @@ def run_all_marts(spark: SparkSession, src: dict[str, DataFrame], store: TableSt
     stored: dict[str, DataFrame] = {}
     for name in MART_NAMES:
         if name == "dim_finance":
-            df = build_mart(name, src, as_of, {"fact_order": stored["fact_order"], "dim_employee": stored["dim_employee"]})
+            daily = materialize(spark, daily_revenue(stored["fact_order"]), "daily-revenue")
+            df = build_mart(name, src, as_of, {"daily_revenue": daily, "dim_employee": stored["dim_employee"]})
         else:
             df = build_mart(name, src)
         store.publish(name, df)
