@@ -8,6 +8,8 @@ mart is computed twice and each Spark job's lineage starts at Parquet files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -78,21 +80,29 @@ def build_marts(src: dict[str, DataFrame], as_of=None) -> dict[str, DataFrame]:
     return marts
 
 
-def run_all_marts(spark: SparkSession, src: dict[str, DataFrame], store: TableStore, as_of=None) -> DataFrame:
+def run_all_marts(spark: SparkSession, src: dict[str, DataFrame], store: TableStore, as_of=None, parallel: bool = True) -> DataFrame:
     """Build and store all six marts; one row per mart with the number of rows stored.
 
-    Each mart is replaced atomically (see :class:`TableStore`), so a run
-    stopped part-way and started again ends with the same six tables.
+    The five marts that read only sources are independent Spark jobs and are
+    submitted concurrently; finance then reads the stored order mart (through
+    its day-sized daily revenue) and the stored roster.  Each mart is replaced
+    atomically (see :class:`TableStore`), so a run stopped part-way and started
+    again ends with the same six tables.
     """
-    stored: dict[str, DataFrame] = {}
-    for name in MART_NAMES:
-        if name == "dim_finance":
-            daily = materialize(spark, daily_revenue(stored["fact_order"]), "daily-revenue")
-            df = build_mart(name, src, as_of, {"daily_revenue": daily, "dim_employee": stored["dim_employee"]})
-        else:
-            df = build_mart(name, src)
-        store.publish(name, df)
-        stored[name] = store.read(name)
+    independent = [n for n in MART_NAMES if n != "dim_finance"]
+
+    def store_one(name: str) -> DataFrame:
+        store.publish(name, build_mart(name, src))
+        return store.read(name)
+
+    if parallel:
+        with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+            stored = dict(zip(independent, pool.map(store_one, independent)))
+    else:
+        stored = {name: store_one(name) for name in independent}
+    daily = materialize(spark, daily_revenue(stored["fact_order"]), "daily-revenue")
+    store.publish("dim_finance", build_mart("dim_finance", src, as_of, {"daily_revenue": daily, "dim_employee": stored["dim_employee"]}))
+    stored["dim_finance"] = store.read("dim_finance")
     rows = [(name, stored[name].count()) for name in MART_NAMES]
     return spark.createDataFrame(rows, T.StructType([T.StructField("mart", T.StringType()), T.StructField("row_count", T.LongType())]))
 
