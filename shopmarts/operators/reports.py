@@ -199,6 +199,44 @@ def item_pair_co_adds(item_views: DataFrame) -> DataFrame:
     )
 
 
+def client_lifetime_value(fact_order_df: DataFrame) -> DataFrame:
+    """Per client and month since their first order month: orders, net revenue and cumulative net revenue.
+
+    Orders count for the client the order mart assigns; orders without a
+    client or an order time are left out.  The running total is a window per
+    client over that client's months, which are at most the months of history.
+    """
+    monthly = (
+        fact_order_df.where(F.col("client_id").isNotNull() & F.col("order_at_ts").isNotNull())
+        .groupBy("client_id", month_start(F.col("order_at_ts").cast(T.DateType())).alias("order_month"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("net_item_revenue").cast(MONEY).alias("net_revenue"))
+    )
+    per_client = Window.partitionBy("client_id")
+    running = per_client.orderBy("order_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.min("order_month").over(per_client)
+    return monthly.select(
+        "client_id",
+        first.alias("first_order_month"),
+        F.months_between(F.col("order_month"), first).cast(T.IntegerType()).alias("month_offset"),
+        "orders",
+        "net_revenue",
+        F.sum("net_revenue").over(running).cast(MONEY).alias("cumulative_net_revenue"),
+    )
+
+
+def session_conversion_by_os(fact_session_df: DataFrame, fact_order_df: DataFrame) -> DataFrame:
+    """Per operating system (trimmed, lower-cased) and session month: sessions, cart sessions, ordering sessions and conversion."""
+    s = fact_session_df.where(F.col("session_at_ts").isNotNull()).join(_order_sessions(fact_order_df), "session_id", "left")
+    agg = s.groupBy(
+        F.lower(F.trim(F.col("os"))).alias("os"), month_start(F.col("session_at_ts").cast(T.DateType())).alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("has_add_to_cart") == 1).alias("cart_sessions"),
+        F.count_if(F.col("_ordered").isNotNull()).alias("ordering_sessions"),
+    )
+    return agg.withColumn("conversion_rate", (F.col("ordering_sessions") / F.col("sessions")).cast(T.DoubleType()))
+
+
 def _month_index(day: F.Column, first_month: F.Column) -> F.Column:
     return ((F.year(day) - F.year(first_month)) * 12 + F.month(day) - F.month(first_month)).cast(T.IntegerType())
 
@@ -466,3 +504,24 @@ SELECT item_name, date_trunc('hour', item_view_at) AS hour_start, count(*) AS vi
        CAST(sum(CASE WHEN add_to_cart_quantity > 0 THEN add_to_cart_quantity ELSE 0 END) AS BIGINT) AS units_added
 FROM item_views WHERE item_view_at IS NOT NULL GROUP BY 1, 2
 """
+
+CLIENT_LIFETIME_VALUE_SQL = f"""
+WITH monthly AS (
+    SELECT client_id, CAST(date_trunc('month', CAST(order_at_ts AS DATE)) AS DATE) AS order_month, count(*) AS orders,
+           CAST(sum(net_item_revenue) AS DECIMAL(38,2)) AS net_revenue
+    FROM {_FO} AS o WHERE client_id IS NOT NULL AND order_at_ts IS NOT NULL GROUP BY 1, 2
+)
+SELECT client_id, min(order_month) OVER (PARTITION BY client_id) AS first_order_month,
+       CAST(datediff('month', min(order_month) OVER (PARTITION BY client_id), order_month) AS INTEGER) AS month_offset,
+       orders, net_revenue,
+       CAST(sum(net_revenue) OVER (PARTITION BY client_id ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS cumulative_net_revenue
+FROM monthly
+"""
+
+SESSION_CONVERSION_BY_OS_SQL = f"""
+SELECT lower(trim(os)) AS os, CAST(date_trunc('month', CAST(session_at_ts AS DATE)) AS DATE) AS month, count(*) AS sessions,
+       count(*) FILTER (WHERE has_add_to_cart = 1) AS cart_sessions,
+       count(*) FILTER (WHERE session_id IN (SELECT session_id FROM {_FO} AS o WHERE session_id IS NOT NULL)) AS ordering_sessions,
+       CAST(count(*) FILTER (WHERE session_id IN (SELECT session_id FROM {_FO} AS o WHERE session_id IS NOT NULL)) AS DOUBLE) / count(*) AS conversion_rate
+FROM {_FS} AS s WHERE session_at_ts IS NOT NULL GROUP BY 1, 2
+"""

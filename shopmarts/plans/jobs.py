@@ -373,6 +373,17 @@ def cart_abandonment_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def client_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly and cumulative net revenue per client by months since their first order."""
+    return rp.client_lifetime_value(_mart(spark, source_dir, "fact_order"))
+
+
+def session_conversion_by_os(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, cart sessions and ordering sessions per normalized operating system and month."""
+    s = _src(spark, source_dir, "web_sessions", "page_views", "item_views", "web_orders", "order_returns")
+    return rp.session_conversion_by_os(mt.build_mart("fact_session", s), mt.build_mart("fact_order", s))
+
+
 def sessions_by_os_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.sessions_by_os_day(_mart(spark, source_dir, "fact_session"))
 

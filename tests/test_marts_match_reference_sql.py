@@ -1,44 +1,101 @@
-"""The six marts and their building blocks equal the reference SQL at sf0.01."""
+"""Every job with reference SQL returns the same rows as that SQL run by DuckDB.
+
+The SQL states each result the direct way (explicit many-to-many joins, a
+day × roster range join for payroll, row-number windows), so it checks the
+optimised Spark plans independently.
+"""
 
 import pytest
 
-from shopmarts.operators import clients, finance, orders, products, sessions, workforce
-from shopmarts.plans import jobs
+from shopmarts.functions import sql_text
+from shopmarts.operators import cleaning, clients, finance, orders, products, quality, reports, sessions, workforce
+from shopmarts.plans import jobs, landing, marts
 from tests.oracle import assert_same_rows, duck
 
-CASES = [
-    ("build_fact_session", sessions.FACT_SESSION_SQL),
-    ("build_fact_order", orders.FACT_ORDER_SQL),
-    ("build_dim_client", clients.DIM_CLIENT_SQL),
-    ("build_dim_sku", products.DIM_SKU_SQL),
-    ("build_dim_employee", workforce.DIM_EMPLOYEE_SQL),
-    ("build_dim_finance", finance.DIM_FINANCE_SQL),
-    ("session_baskets", orders.SESSION_BASKETS_SQL),
-    ("order_return_status", orders.ORDER_RETURN_STATUS_SQL),
-    ("enriched_order_rows", orders.ENRICHED_ORDER_ROWS_SQL),
-    ("client_session_metrics", clients.CLIENT_SESSION_METRICS_SQL),
-    ("client_latest_session", clients.CLIENT_LATEST_SESSION_SQL),
-    ("client_order_metrics", clients.CLIENT_ORDER_METRICS_SQL),
-    ("client_names", clients.CLIENT_NAMES_SQL),
-    ("order_item_lines", products.ORDER_ITEM_LINES_SQL),
-    ("order_item_lines_with_returns", products.ORDER_ITEM_LINES_WITH_RETURNS_SQL),
-    ("employment_intervals", workforce.EMPLOYMENT_INTERVALS_SQL),
-    ("daily_order_revenue", finance.DAILY_ORDER_REVENUE_SQL),
-    ("daily_expense_pivot", finance.DAILY_EXPENSE_PIVOT_SQL),
-    ("finance_date_bounds", finance.FINANCE_DATE_BOUNDS_SQL),
-    ("finance_calendar", finance.FINANCE_CALENDAR_SQL),
-    ("daily_payroll", finance.DAILY_PAYROLL_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, sf001, job, sql):
-    df = getattr(jobs, job)(spark, sf001)
-    n = assert_same_rows(df, duck(sf001), sql, job)
-    assert n >= 0
-
-
-@pytest.mark.parametrize("job,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
-def test_marts_equal_reference_sql_on_odd_rows(spark, data_dir, job, sql):
+CASES = {
+    "build_fact_session": sessions.FACT_SESSION_SQL,
+    "build_fact_order": orders.FACT_ORDER_SQL,
+    "build_dim_client": clients.DIM_CLIENT_SQL,
+    "build_dim_sku": products.DIM_SKU_SQL,
+    "build_dim_employee": workforce.DIM_EMPLOYEE_SQL,
+    "build_dim_finance": finance.DIM_FINANCE_SQL,
+    "run_all_marts": marts.RUN_ALL_MARTS_SQL,
+    "test_mart_keys": quality.MART_KEY_TESTS_SQL,
+    "check_source_freshness": quality.SOURCE_FRESHNESS_SQL,
+    "land_raw_sources": landing.LAND_RAW_SOURCES_SQL,
+    "clean_sessions": cleaning.CLEAN_SESSIONS_SQL,
+    "clean_page_views": cleaning.CLEAN_PAGE_VIEWS_SQL,
+    "clean_item_views": cleaning.CLEAN_ITEM_VIEWS_SQL,
+    "clean_orders": sql_text.CLEAN_ORDERS_SQL,
+    "clean_returns": cleaning.CLEAN_RETURNS_SQL,
+    "clean_expenses": sql_text.CLEAN_EXPENSES_SQL,
+    "clean_hr_joins": cleaning.CLEAN_HR_JOINS_SQL,
+    "clean_hr_quits": cleaning.CLEAN_HR_QUITS_SQL,
+    "expose_model_views": marts.EXPOSE_MODEL_VIEWS_SQL,
+    "expense_amount_rejects": cleaning.EXPENSE_AMOUNT_REJECTS_SQL,
+    "canonical_sessions": sessions.CANONICAL_SESSIONS_SQL,
+    "session_page_metrics": sessions.SESSION_PAGE_METRICS_SQL,
+    "session_item_metrics": sessions.SESSION_ITEM_METRICS_SQL,
+    "order_return_status": orders.ORDER_RETURN_STATUS_SQL,
+    "session_baskets": orders.SESSION_BASKETS_SQL,
+    "enriched_order_rows": orders.ENRICHED_ORDER_ROWS_SQL,
+    "session_order_rollup": reports.SESSION_ORDER_ROLLUP_SQL,
+    "order_refund_labels": orders.ORDER_REFUND_LABELS_SQL,
+    "client_session_metrics": clients.CLIENT_SESSION_METRICS_SQL,
+    "client_latest_session": clients.CLIENT_LATEST_SESSION_SQL,
+    "client_order_metrics": clients.CLIENT_ORDER_METRICS_SQL,
+    "client_names": clients.CLIENT_NAMES_SQL,
+    "order_item_lines": products.ORDER_ITEM_LINES_SQL,
+    "order_item_lines_with_returns": products.ORDER_ITEM_LINES_WITH_RETURNS_SQL,
+    "daily_order_revenue": finance.DAILY_ORDER_REVENUE_SQL,
+    "daily_expense_pivot": finance.DAILY_EXPENSE_PIVOT_SQL,
+    "employment_intervals": workforce.EMPLOYMENT_INTERVALS_SQL,
+    "finance_date_bounds": finance.FINANCE_DATE_BOUNDS_SQL,
+    "finance_calendar": finance.FINANCE_CALENDAR_SQL,
+    "daily_payroll": finance.DAILY_PAYROLL_SQL,
+    "unique_key_violations": quality.UNIQUE_KEY_VIOLATIONS_SQL,
+    "null_key_violations": quality.NULL_KEY_VIOLATIONS_SQL,
+    "orphan_rows_report": quality.ORPHAN_ROWS_REPORT_SQL,
+    "unparseable_values_report": quality.UNPARSEABLE_VALUES_REPORT_SQL,
+    "duplicate_rows_report": quality.DUPLICATE_ROWS_REPORT_SQL,
+    "expense_type_audit": quality.EXPENSE_TYPE_AUDIT_SQL,
+    "refund_vocabulary_audit": quality.REFUND_VOCABULARY_AUDIT_SQL,
+    "order_conflict_report": quality.ORDER_CONFLICT_REPORT_SQL,
+    "late_arrivals_by_source": quality.LATE_ARRIVALS_BY_SOURCE_SQL,
+    "active_roster_as_of": reports.ACTIVE_ROSTER_AS_OF_SQL,
+    "daily_session_funnel": reports.DAILY_SESSION_FUNNEL_SQL,
+    "client_cohort_retention": reports.CLIENT_COHORT_RETENTION_SQL,
+    "monthly_pnl": reports.MONTHLY_PNL_SQL,
+    "state_month_revenue": reports.STATE_MONTH_REVENUE_SQL,
+    "payment_method_month_mix": reports.PAYMENT_METHOD_MONTH_MIX_SQL,
+    "top_items_by_net_revenue": reports.TOP_ITEMS_BY_NET_REVENUE_SQL,
+    "item_pair_co_adds": reports.ITEM_PAIR_CO_ADDS_SQL,
+    "return_delay_by_month": reports.RETURN_DELAY_BY_MONTH_SQL,
+    "headcount_by_title_month": reports.HEADCOUNT_BY_TITLE_MONTH_SQL,
+    "finance_running_totals": reports.FINANCE_RUNNING_TOTALS_SQL,
+    "client_order_value": reports.CLIENT_ORDER_VALUE_SQL,
+    "sessions_by_os_day": reports.SESSIONS_BY_OS_DAY_SQL,
+    "cart_abandonment_daily": reports.CART_ABANDONMENT_DAILY_SQL,
+    "payroll_by_city_month": reports.PAYROLL_BY_CITY_MONTH_SQL,
+    "client_lifetime_value": reports.CLIENT_LIFETIME_VALUE_SQL,
+    "session_conversion_by_os": reports.SESSION_CONVERSION_BY_OS_SQL,
+    "incremental_session_upsert": sessions.FACT_SESSION_SQL,
+    "incremental_order_upsert": orders.FACT_ORDER_SQL,
+    "stream_fact_session": sessions.FACT_SESSION_SQL,
+    "stream_fact_order_upsert": orders.FACT_ORDER_SQL,
+    "stream_daily_order_revenue": finance.DAILY_ORDER_REVENUE_SQL,
+    "stream_expense_ingest": finance.DAILY_EXPENSE_PIVOT_SQL,
+    "stream_item_activity_hourly": reports.ITEM_ACTIVITY_HOURLY_SQL,
+}
+MARTS = list(CASES)[:6]
+
+
+@pytest.mark.parametrize("job", list(CASES))
+def test_job_equals_reference_sql(spark, sf001, job):
+    assert_same_rows(getattr(jobs, job)(spark, sf001), duck(sf001), CASES[job], job)
+
+
+@pytest.mark.parametrize("job", MARTS)
+def test_marts_equal_reference_sql_on_odd_rows(spark, data_dir, job):
     odd = f"{data_dir}/odd"
-    assert_same_rows(getattr(jobs, job)(spark, odd), duck(odd), sql, job)
+    assert_same_rows(getattr(jobs, job)(spark, odd), duck(odd), CASES[job], job)
