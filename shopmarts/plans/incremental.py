@@ -1,26 +1,32 @@
 """Keeping stored marts current from increments of their sources.
 
-Arriving source rows are appended to a received store (one folder per
-sequence number), the mart keys they touch are found, those keys are
-recomputed with the same operators that build the mart in batch (over the
-received rows of those keys only), and a new mart version replaces the rows
-of the touched keys.  Because recomputation uses the batch operators on a key
-closed set of rows, after all rows have arrived the mart equals the batch
-build.
-
-Each new mart version carries, in its metadata, the sequence number of the
-last committed increment, the per-source load-time high-water marks and the
-last streaming batch applied.  Received folders above the committed sequence
-are ignored and rewritten by the next run, so a failed run leaves the mart
-and the marks unchanged, and a replayed streaming batch is skipped.
-
-Cost: a run shuffles only the rows of touched keys; it scans the received
-rows (with column pruning) and rewrites the mart version.
+Arriving source rows are appended to a received store, the mart keys they
+touch are found, those keys are recomputed with the same operators that build
+the mart in batch (over the received rows of those keys only), and the rows
+of the touched keys are replaced in the stored mart.  Because recomputation
+uses the batch operators on a key-closed set of rows, after all rows have
+arrived the mart equals the batch build.
+
+Layout, so that an increment costs in proportion to what it touches:
+
+* received rows are partitioned by increment sequence number and by a hash
+  bucket of their routing key (session or order id), so recomputation reads
+  only the buckets of touched keys;
+* the mart is a :class:`~shopmarts.sources.bucketed.BucketedTable`: only the
+  buckets holding touched keys are rewritten, and a manifest commit makes the
+  new rows visible at once.
+
+The manifest's metadata records the last committed increment, the per-source
+load-time high-water marks and the last streaming batch applied.  Received
+folders above the committed sequence are ignored and rewritten by the next
+run, so a failed run leaves mart and marks unchanged, and a replayed streaming
+batch is skipped.
 """
 
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +35,20 @@ from pyspark.sql import types as T
 
 from shopmarts.operators import orders as od
 from shopmarts.operators import sessions as se
+from shopmarts.sources.bucketed import BUCKET, BucketedTable, bucket_of
 from shopmarts.sources.schemas import LOAD_TIME, SOURCE_SCHEMAS
 from shopmarts.sources.store import TableStore, materialize
 
 _SEQ = "seq"
+BUCKETS_CONF = "spark.shopmarts.buckets"
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for incremental state: the session's setting, else its shuffle partition count.
+
+    Both grow with the cluster, so buckets stay a few hundred MB at any scale.
+    """
+    return int(spark.conf.get(BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def feed_tag(location: str) -> str:
@@ -45,72 +61,100 @@ def _semi(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return df.join(keys, df[column].eqNullSafe(keys["k"]), "left_semi")
 
 
-def _anti(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    return df.join(keys, df[column].eqNullSafe(keys["k"]), "left_anti")
+@dataclass
+class Change:
+    """One applied increment: touched keys and the mart rows of those keys before and after."""
+
+    keys: DataFrame
+    before: DataFrame
+    after: DataFrame
 
 
 class IncrementalMart:
     """A stored mart kept current by recomputing the keys that new source rows touch."""
 
-    mart: str = ""
     key: str = ""
     sources: tuple[str, ...] = ()
+    routing: dict[str, str] = {}
 
-    def __init__(self, spark: SparkSession, store: TableStore, table: str):
+    def __init__(self, spark: SparkSession, store: TableStore, table: str, buckets: int | None = None):
         self.spark = spark
         self.store = store
         self.table = table
-        self.received_root = store.folder(f"{table}__received")
+        self.mart = BucketedTable(spark, store.folder(table), "mart", self.key, buckets or default_buckets(spark))
+        self.buckets = self.mart.buckets
+        self.received_root = store.folder(f"{table}/received")
 
     # state -------------------------------------------------------------
 
     def state(self) -> dict:
-        meta = self.store.meta(self.table) or {}
+        meta = self.mart.meta()
         return {"seq": meta.get("seq", 0), "marks": meta.get("marks", {}), "stream_batch": meta.get("stream_batch", -1)}
 
     def _schema(self, source: str) -> T.StructType:
-        return T.StructType(SOURCE_SCHEMAS[source].fields + [T.StructField(_SEQ, T.IntegerType())])
+        extra = [T.StructField(_SEQ, T.IntegerType()), T.StructField(BUCKET, T.IntegerType())]
+        return T.StructType(SOURCE_SCHEMAS[source].fields + extra)
 
-    def received(self, source: str, upto: int) -> DataFrame:
-        """Committed received rows of a source, up to sequence ``upto``."""
+    def received(self, source: str, upto: int, buckets: list[int] | None = None) -> DataFrame:
+        """Committed received rows of a source up to sequence ``upto``, optionally only some buckets."""
         path = f"{self.received_root}/{source}"
         if not self.store.has_data(path):
             return self.spark.createDataFrame([], SOURCE_SCHEMAS[source])
-        rows = self.spark.read.schema(self._schema(source)).parquet(path)
-        return rows.where(F.col(_SEQ) <= upto).drop(_SEQ)
+        rows = self.spark.read.schema(self._schema(source)).parquet(path).where(F.col(_SEQ) <= upto)
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(buckets))
+        return rows.drop(_SEQ, BUCKET)
 
     def _receive(self, seq: int, new_rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
         stored = {}
         for source, rows in new_rows.items():
             path = f"{self.received_root}/{source}/{_SEQ}={seq}"
-            rows.select(*SOURCE_SCHEMAS[source].fieldNames()).write.mode("overwrite").parquet(path)
+            (
+                rows.select(*SOURCE_SCHEMAS[source].fieldNames())
+                .withColumn(BUCKET, bucket_of(self.routing[source], self.buckets))
+                .write.mode("overwrite")
+                .partitionBy(BUCKET)
+                .parquet(path)
+            )
             stored[source] = self.spark.read.schema(SOURCE_SCHEMAS[source]).parquet(path)
         return stored
 
+    def _bucket_ids(self, keys: DataFrame) -> list[int]:
+        """Buckets of the given keys (at most ``buckets`` small integers)."""
+        return [r[0] for r in keys.select(bucket_of("k", self.buckets)).distinct().collect()]
+
     def current(self) -> DataFrame | None:
-        return self.store.read(self.table) if self.store.exists(self.table) else None
+        return self.mart.read()
 
     # work --------------------------------------------------------------
 
-    def touched(self, new: dict[str, DataFrame], received: dict[str, DataFrame]) -> DataFrame:
+    def touched(self, new: dict[str, DataFrame], seq: int) -> DataFrame:
         raise NotImplementedError
 
-    def recompute(self, keys: DataFrame, received: dict[str, DataFrame]) -> DataFrame:
+    def recompute(self, keys: DataFrame, seq: int) -> DataFrame:
         raise NotImplementedError
 
     def mart_keys(self, keys: DataFrame) -> DataFrame:
         """Touched keys in the form of the mart's key column."""
         return keys
 
-    def apply(self, new_rows: dict[str, DataFrame], stream_batch: int | None = None, track_marks: bool = False) -> bool:
-        """Apply one increment; returns False when it is a streaming batch already applied.
+    def apply(
+        self,
+        new_rows: dict[str, DataFrame],
+        stream_batch: int | None = None,
+        track_marks: bool = False,
+        before_commit=None,
+    ) -> Change | None:
+        """Apply one increment; returns None when it is a streaming batch already applied.
 
         With ``track_marks`` each source's high-water mark advances to the
-        newest load time among its new rows.
+        newest load time among its new rows.  ``before_commit(change)`` runs
+        after the new rows are computed and before the mart commit, so that a
+        derived table can be committed first and skip a replayed batch itself.
         """
         st = self.state()
         if stream_batch is not None and stream_batch <= st["stream_batch"]:
-            return False
+            return None
         seq = st["seq"] + 1
         new = self._receive(seq, {s: new_rows[s] for s in self.sources if s in new_rows})
         marks = {}
@@ -121,22 +165,30 @@ class IncrementalMart:
                     marks[s] = newest.isoformat(sep=" ")
         for s in self.sources:
             new.setdefault(s, self.spark.createDataFrame([], SOURCE_SCHEMAS[s]))
-        received = {s: self.received(s, seq) for s in self.sources}
-        keys = materialize(self.spark, self.touched(new, received).select(F.col("k")).distinct(), f"{self.table}-keys")
-        fresh = self.recompute(keys, received)
-        old = self.current()
-        merged = fresh if old is None else _anti(old, self.key, self.mart_keys(keys)).unionByName(fresh)
+        keys = materialize(self.spark, self.touched(new, seq).select(F.col("k")).distinct(), f"{self.table}-keys")
+        mart_keys = self.mart_keys(keys)
+        after = materialize(self.spark, self.recompute(keys, seq), f"{self.table}-after")
+        # Bucket folders are never overwritten, so this lazy read of the old
+        # rows stays valid after the commit below.
+        old = self.mart.read(self._mart_bucket_ids(mart_keys))
+        before = after.limit(0) if old is None else old.join(mart_keys, old[self.key].eqNullSafe(mart_keys["k"]), "left_semi")
         meta = {
             "seq": seq,
             "marks": {**st["marks"], **marks},
             "stream_batch": stream_batch if stream_batch is not None else st["stream_batch"],
         }
-        self.store.publish(self.table, merged, meta)
-        return True
+        change = Change(mart_keys, before, after)
+        if before_commit is not None:
+            before_commit(change)
+        self.mart.upsert(after, mart_keys, meta)
+        return change
+
+    def _mart_bucket_ids(self, mart_keys: DataFrame) -> list[int]:
+        return [r[0] for r in mart_keys.select(bucket_of("k", self.buckets)).distinct().collect()]
 
     # batch increments by load time -------------------------------------
 
-    def run(self, sources: dict[str, DataFrame], upto=None) -> bool:
+    def run(self, sources: dict[str, DataFrame], upto=None) -> Change | None:
         """Read rows loaded after each source's high-water mark (and up to ``upto``) and apply them.
 
         Rows whose load time equals the mark are read again and only those not
@@ -160,15 +212,16 @@ class IncrementalMart:
 class SessionMartUpdater(IncrementalMart):
     """The session mart: a session's row depends only on rows with its session id."""
 
-    mart = "fact_session"
     key = "session_id"
     sources = ("web_sessions", "page_views", "item_views")
+    routing = {"web_sessions": "session_id", "page_views": "session_id", "item_views": "session_id"}
 
-    def touched(self, new, received):
+    def touched(self, new, seq):
         return reduce(DataFrame.unionByName, [new[s].select(F.col("session_id").alias("k")) for s in self.sources])
 
-    def recompute(self, keys, received):
-        rel = {s: _semi(received[s], "session_id", keys) for s in self.sources}
+    def recompute(self, keys, seq):
+        ids = self._bucket_ids(keys)
+        rel = {s: _semi(self.received(s, seq, ids), "session_id", keys) for s in self.sources}
         return se.fact_session(rel["web_sessions"], rel["page_views"], rel["item_views"])
 
     def mart_keys(self, keys):
@@ -178,32 +231,37 @@ class SessionMartUpdater(IncrementalMart):
 class OrderMartUpdater(IncrementalMart):
     """The order mart: an order depends on its versions, their sessions' rows and baskets, and its returns."""
 
-    mart = "fact_order"
     key = "order_id"
     sources = ("web_orders", "web_sessions", "item_views", "order_returns")
+    routing = {"web_orders": "order_id", "order_returns": "order_id", "web_sessions": "session_id", "item_views": "session_id"}
 
-    def touched(self, new, received):
+    def touched(self, new, seq):
         sessions = (
             new["web_sessions"].select(F.col("session_id").alias("k"))
             .unionByName(new["item_views"].select(F.col("session_id").alias("k")))
             .where(F.col("k").isNotNull())
             .distinct()
         )
-        via_sessions = received["web_orders"].join(sessions, received["web_orders"]["session_id"] == sessions["k"], "left_semi")
+        orders = self.received("web_orders", seq)
+        via_sessions = orders.join(sessions, orders["session_id"] == sessions["k"], "left_semi")
         return (
             new["web_orders"].select(F.col("order_id").alias("k"))
             .unionByName(via_sessions.select(F.col("order_id").alias("k")))
             .unionByName(new["order_returns"].select(F.col("order_id").alias("k")))
         )
 
-    def recompute(self, keys, received):
-        orders = _semi(received["web_orders"], "order_id", keys)
+    def recompute(self, keys, seq):
+        order_buckets = self._bucket_ids(keys)
+        orders = materialize(self.spark, _semi(self.received("web_orders", seq, order_buckets), "order_id", keys), f"{self.table}-orders")
         sessions = orders.where(F.col("session_id").isNotNull()).select(F.col("session_id").alias("k")).distinct()
+        session_buckets = self._bucket_ids(sessions)
+        session_rows = self.received("web_sessions", seq, session_buckets)
+        views = self.received("item_views", seq, session_buckets)
         return od.fact_order(
             orders,
-            received["web_sessions"].join(sessions, received["web_sessions"]["session_id"] == sessions["k"], "left_semi"),
-            received["item_views"].join(sessions, received["item_views"]["session_id"] == sessions["k"], "left_semi"),
-            _semi(received["order_returns"], "order_id", keys),
+            session_rows.join(sessions, session_rows["session_id"] == sessions["k"], "left_semi"),
+            views.join(sessions, views["session_id"] == sessions["k"], "left_semi"),
+            _semi(self.received("order_returns", seq, order_buckets), "order_id", keys),
         )
 
 

@@ -509,21 +509,21 @@ def stream_fact_session(spark: SparkSession, source_dir: str) -> DataFrame:
     """Session mart maintained from the three source streams; processes what has arrived, then returns it."""
     store, table, checkpoint = _stream_names(spark, source_dir, "fact_session_stream")
     _drain(streams.maintain_fact_session(spark, source_dir, store, table, checkpoint))
-    return store.read(table)
+    return incremental.SessionMartUpdater(spark, store, table).current()
 
 
 def stream_fact_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order mart upserted from the four source streams."""
     store, table, checkpoint = _stream_names(spark, source_dir, "fact_order_stream")
     _drain(streams.maintain_fact_order(spark, source_dir, store, table, checkpoint))
-    return store.read(table)
+    return incremental.OrderMartUpdater(spark, store, table).current()
 
 
 def stream_daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live daily revenue of the streamed order mart, revised as returns arrive."""
     store, table, checkpoint = _stream_names(spark, source_dir, "daily_revenue_stream")
     _drain(streams.maintain_fact_order(spark, source_dir, store, f"{table}__orders", checkpoint, daily_revenue_table=table))
-    return store.read(table)
+    return streams.daily_revenue_view(store, table)
 
 
 def stream_expense_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

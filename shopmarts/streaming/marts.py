@@ -62,6 +62,35 @@ def maintain_fact_session(
     return _start(stream.writeStream.foreachBatch(each), checkpoint, f"fact_session_{table}", available_now, processing_time)
 
 
+_REVENUE = ("gross_revenue", "refunded_revenue", "net_revenue", "shipping_cost")
+
+
+def revenue_delta(change) -> DataFrame:
+    """Change of daily revenue (and of the order count per day) caused by one applied increment."""
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        gross = F.coalesce(F.col("gross_item_revenue"), F.lit(0))
+        return rows.select(
+            F.col("order_at_ts").cast(T.DateType()).alias("finance_date"),
+            (gross * sign).alias("gross_revenue"),
+            (F.when(F.col("is_refunded_flag") == 1, gross).otherwise(F.lit(0)) * sign).alias("refunded_revenue"),
+            (F.coalesce(F.col("net_item_revenue"), F.lit(0)) * sign).alias("net_revenue"),
+            (F.coalesce(F.col("shipping_cost"), F.lit(0)) * sign).alias("shipping_cost"),
+            F.lit(sign).alias("orders"),
+        )
+
+    return signed(change.after, 1).unionByName(signed(change.before, -1))
+
+
+def _merge_revenue(totals: DataFrame | None, delta: DataFrame) -> DataFrame:
+    rows = delta if totals is None else totals.unionByName(delta)
+    return (
+        rows.groupBy("finance_date")
+        .agg(*[F.sum(c).cast(MONEY).alias(c) for c in _REVENUE], F.sum("orders").cast(T.LongType()).alias("orders"))
+        .where(F.col("orders") != 0)
+    )
+
+
 def maintain_fact_order(
     spark: SparkSession,
     source_dir: str,
@@ -76,19 +105,35 @@ def maintain_fact_order(
     """Keep the order mart current as orders, session rows, cart events and returns stream in.
 
     With ``daily_revenue_table`` the daily revenue of the maintained mart is
-    also stored after every batch, so a late refund revises its order date.
+    kept as well: each batch adds the revenue of the changed orders' new rows
+    and subtracts that of their old rows, so a late refund revises its order
+    date without rescanning the mart.  The stored totals carry an ``orders``
+    count per day; days left without orders are dropped.
     """
     updater = OrderMartUpdater(spark, store, table)
     stream = envelope_stream(spark, source_dir, updater.sources, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        updater.apply(split_envelope(batch, updater.sources), stream_batch=batch_id)
-        if daily_revenue_table and _last_batch(store, daily_revenue_table) < batch_id and updater.current() is not None:
-            store.publish(daily_revenue_table, fin.daily_revenue(updater.current()), {BATCH: batch_id})
+        def revise_revenue(change) -> None:
+            if _last_batch(store, daily_revenue_table) >= batch_id:
+                return
+            totals = store.read(daily_revenue_table) if store.exists(daily_revenue_table) else None
+            store.publish(daily_revenue_table, _merge_revenue(totals, revenue_delta(change)), {BATCH: batch_id})
+
+        updater.apply(
+            split_envelope(batch, updater.sources),
+            stream_batch=batch_id,
+            before_commit=revise_revenue if daily_revenue_table else None,
+        )
 
     return _start(stream.writeStream.foreachBatch(each), checkpoint, f"fact_order_{table}", available_now, processing_time)
 
 
+def daily_revenue_view(store: TableStore, table: str) -> DataFrame:
+    """The maintained daily revenue, without its internal order count."""
+    return store.read(table).drop("orders")
+
+
 _PIVOT_COLUMNS = ("tech_tool_expense", "warehouse_expense", "other_expense", "raw_hr_expense")
 
 

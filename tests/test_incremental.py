@@ -26,12 +26,18 @@ def test_session_and_order_marts_by_increments_equal_batch(spark, data_dir, tmp_
     orders.run(src)  # nothing new: the mart keeps its rows
     assert orders.state()["seq"] == seq + 1
     _same(orders.current(), mart)
+    # Only buckets of touched keys are rewritten: a manifest keeps most bucket folders.
+    before = orders.mart.manifest()["buckets"]
+    one = src["order_returns"].limit(1)
+    orders.apply({"order_returns": one})
+    after = orders.mart.manifest()["buckets"]
+    assert sum(before[b] != after.get(b) for b in before) <= 1
 
 
 def test_replayed_stream_batch_is_skipped(spark, data_dir, tmp_path):
     src = read_sources(spark, os.path.join(data_dir, "odd"))
     store = TableStore(spark, str(tmp_path / "store"), register=False)
     up = incremental.SessionMartUpdater(spark, store, "fs")
-    assert up.apply({s: src[s] for s in up.sources}, stream_batch=0)
-    assert not up.apply({s: src[s] for s in up.sources}, stream_batch=0)
+    assert up.apply({s: src[s] for s in up.sources}, stream_batch=0) is not None
+    assert up.apply({s: src[s] for s in up.sources}, stream_batch=0) is None
     _same(up.current(), fact_session(src["web_sessions"], src["page_views"], src["item_views"]))
