@@ -170,8 +170,8 @@ class IncrementalMart:
         after = materialize(self.spark, self.recompute(keys, seq), f"{self.table}-after")
         # Bucket folders are never overwritten, so this lazy read of the old
         # rows stays valid after the commit below.
-        old = self.mart.read(self._mart_bucket_ids(mart_keys))
-        before = after.limit(0) if old is None else old.join(mart_keys, old[self.key].eqNullSafe(mart_keys["k"]), "left_semi")
+        old = self.mart.read(self.mart.bucket_ids(mart_keys))
+        before = after.limit(0) if old is None else old.join(mart_keys, self.mart.matches(old, mart_keys), "left_semi")
         meta = {
             "seq": seq,
             "marks": {**st["marks"], **marks},
@@ -183,9 +183,6 @@ class IncrementalMart:
         self.mart.upsert(after, mart_keys, meta)
         return change
 
-    def _mart_bucket_ids(self, mart_keys: DataFrame) -> list[int]:
-        return [r[0] for r in mart_keys.select(bucket_of("k", self.buckets)).distinct().collect()]
-
     # batch increments by load time -------------------------------------
 
     def run(self, sources: dict[str, DataFrame], upto=None) -> Change | None:

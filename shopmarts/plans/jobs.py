@@ -537,4 +537,4 @@ def stream_item_activity_hourly(spark: SparkSession, source_dir: str) -> DataFra
     """Hourly product activity maintained from the item-view stream."""
     store, table, checkpoint = _stream_names(spark, source_dir, "item_activity_stream")
     _drain(streams.maintain_item_activity_hourly(spark, source_dir, store, table, checkpoint))
-    return store.read(table)
+    return streams.item_activity_table(spark, store, table).read()

@@ -21,18 +21,23 @@ BUCKET = "bucket"
 
 
 def bucket_of(c, buckets: int) -> Column:
-    """Bucket of a key value; NULL keys share one bucket."""
-    key = F.col(c) if isinstance(c, str) else c
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast(T.IntegerType())
+    """Bucket of a key value (or of several key columns); NULL keys share one bucket."""
+    cols = [c] if isinstance(c, (str, Column)) else list(c)
+    return F.pmod(F.xxhash64(*[F.col(x) if isinstance(x, str) else x for x in cols]), F.lit(buckets)).cast(T.IntegerType())
 
 
 class BucketedTable:
-    """A table hash-bucketed on ``key`` into ``buckets`` buckets, with manifest commits."""
+    """A table hash-bucketed on ``key`` (one column or several) into ``buckets`` buckets, with manifest commits.
 
-    def __init__(self, spark: SparkSession, root: str, name: str, key: str, buckets: int):
+    Touched keys are passed as a DataFrame whose columns are named ``k`` for a
+    single key, or like the key columns for a composite key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, key, buckets: int):
         self.spark = spark
         self.dir = f"{root.rstrip('/')}/{name}"
         self.key = key
+        self.key_cols = [key] if isinstance(key, str) else list(key)
         self.buckets = buckets
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -86,6 +91,22 @@ class BucketedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*wanted.values())
 
+    def _touched_cols(self) -> list[str]:
+        return ["k"] if isinstance(self.key, str) else self.key_cols
+
+    def bucket_ids(self, touched_keys: DataFrame) -> list[int]:
+        """Buckets of the touched keys (at most ``buckets`` small integers)."""
+        return [r[0] for r in touched_keys.select(bucket_of(self._touched_cols(), self.buckets)).distinct().collect()]
+
+    def matches(self, rows: DataFrame, touched_keys: DataFrame) -> Column:
+        """Join condition: a row's key equals a touched key, NULL matching NULL."""
+        pairs = zip(self.key_cols, self._touched_cols())
+        conds = [rows[a].eqNullSafe(touched_keys[b]) for a, b in pairs]
+        out = conds[0]
+        for c in conds[1:]:
+            out = out & c
+        return out
+
     # writing ----------------------------------------------------------------
 
     def upsert(self, changed: DataFrame, touched_keys: DataFrame, meta: dict) -> None:
@@ -94,15 +115,15 @@ class BucketedTable:
         Only the buckets of the touched keys are read and rewritten.
         """
         m = self.manifest() or {"version": 0, "buckets": {}, "schema": changed.schema.jsonValue(), "meta": {}}
-        ids = [r[0] for r in touched_keys.select(bucket_of("k", self.buckets).alias("b")).distinct().collect()]
+        ids = self.bucket_ids(touched_keys)
         old = self.read(ids) if self.manifest() else None
         content = changed
         if old is not None:
-            content = old.join(touched_keys, old[self.key].eqNullSafe(touched_keys["k"]), "left_anti").unionByName(changed)
+            content = old.join(touched_keys, self.matches(old, touched_keys), "left_anti").unionByName(changed)
         stage = f"{self.dir}/data/{uuid.uuid4().hex}"
         # Keys are unique in the table, so clustering by bucket is balanced and
         # gives one file per rewritten bucket.
-        bucketed = content.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        bucketed = content.withColumn(BUCKET, bucket_of(self.key_cols, self.buckets))
         bucketed.repartition(len(ids) or 1, BUCKET).write.partitionBy(BUCKET).parquet(stage)
         written = {}
         for status in self._fs.listStatus(self._Path(stage)):

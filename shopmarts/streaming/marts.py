@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shopmarts.functions.business import MONEY
 from shopmarts.operators import cleaning
 from shopmarts.operators import finance as fin
-from shopmarts.plans.incremental import OrderMartUpdater, SessionMartUpdater
+from shopmarts.plans.incremental import OrderMartUpdater, SessionMartUpdater, default_buckets
+from shopmarts.sources.bucketed import BucketedTable
 from shopmarts.sources.schemas import SOURCE_SCHEMAS
 from shopmarts.sources.store import TableStore
 from shopmarts.streaming.sources import envelope_stream, source_stream, split_envelope
@@ -205,6 +206,14 @@ def hourly_item_activity(item_views: DataFrame) -> DataFrame:
     )
 
 
+ITEM_HOUR_KEY = ("item_name", "hour_start")
+
+
+def item_activity_table(spark: SparkSession, store: TableStore, table: str, buckets: int | None = None) -> BucketedTable:
+    """The stored hourly item activity, bucketed on (item, hour)."""
+    return BucketedTable(spark, store.folder(table), "activity", ITEM_HOUR_KEY, buckets or default_buckets(spark))
+
+
 def maintain_item_activity_hourly(
     spark: SparkSession,
     source_dir: str,
@@ -219,18 +228,16 @@ def maintain_item_activity_hourly(
 
     A stateful streaming aggregation keeps the running totals per (item, hour)
     in Spark's state store; each batch emits the groups it changed (update
-    mode), which replace those keys in the stored table.
+    mode), which replace those groups in the stored table.  The table is
+    bucketed on (item, hour), so a batch rewrites only the buckets it touches.
     """
+    activity = item_activity_table(spark, store, table)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _last_batch(store, table):
+        if batch_id <= activity.meta().get(BATCH, -1):
             return
-        changed = _stage(spark, store, f"{table}__changes", batch, batch_id)
-        if store.exists(table):
-            old = store.read(table)
-            same_key = old["item_name"].eqNullSafe(changed["item_name"]) & (old["hour_start"] == changed["hour_start"])
-            changed = old.join(changed, same_key, "left_anti").unionByName(changed)
-        store.publish(table, changed, {BATCH: batch_id})
+        changed = _stage(spark, store, f"{table}/changes", batch, batch_id)
+        activity.upsert(changed, changed.select(*ITEM_HOUR_KEY), {BATCH: batch_id})
 
     agg = hourly_item_activity(source_stream(spark, source_dir, "item_views", max_files_per_trigger))
     writer = agg.writeStream.outputMode("update").foreachBatch(each)
