@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopmarts.functions import embedded_iso_date, is_blank, plain_decimal, stripped_amount
+from shopmarts.functions.parsing import AMOUNT_STRIP_PATTERN
 from shopmarts.functions.sql_text import stripped_amount_sql
 
 _TEXT = T.StringType()
@@ -89,17 +90,19 @@ def _kept_expenses(raw: DataFrame) -> DataFrame:
     return raw.where(~is_blank("expense_type") & ~is_blank("expense_amount"))
 
 
-def clean_expenses(raw: DataFrame) -> DataFrame:
+def clean_expenses(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Expense rows with a type and an amount, the amount stripped of symbols and typed.
 
     An amount that is not a number once stripped (such as ``N/A``) becomes
-    NULL; :func:`expense_amount_rejects` lists those rows.
+    NULL; :func:`expense_amount_rejects` lists those rows.  With ``strict`` a
+    plain cast is used instead, so such an amount fails the job (under ANSI mode).
     """
-    return _kept_expenses(raw).select(
-        F.col("date").alias("expense_date"),
-        "expense_type",
-        stripped_amount("expense_amount", 10, 2).alias("expense_amount"),
+    amount = (
+        F.regexp_replace(F.col("expense_amount"), AMOUNT_STRIP_PATTERN, "").cast(T.DecimalType(10, 2))
+        if strict
+        else stripped_amount("expense_amount", 10, 2)
     )
+    return _kept_expenses(raw).select(F.col("date").alias("expense_date"), "expense_type", amount.alias("expense_amount"))
 
 
 def expense_amount_rejects(raw: DataFrame) -> DataFrame:

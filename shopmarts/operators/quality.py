@@ -53,6 +53,18 @@ def _key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def unique_violations(df: DataFrame, key: str) -> DataFrame:
+    """Non-null key values found on more than one row, with their row counts."""
+    return _key_counts(df, key).where(F.col("k").isNotNull() & (F.col("n") > 1)).select(
+        F.col("k").alias(key), F.col("n").alias("count")
+    )
+
+
+def not_null_violations(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is NULL."""
+    return df.where(F.col(key).isNull())
+
+
 def key_test_report(marts: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
     """The declared key tests: per mart, 'unique' and 'not_null' failures and a pass/fail status.
 

@@ -80,6 +80,11 @@ def build_marts(src: dict[str, DataFrame], as_of=None) -> dict[str, DataFrame]:
     return marts
 
 
+def publish_marts(marts: dict[str, DataFrame], store: TableStore) -> dict[str, str]:
+    """Store every given mart with all its columns, replacing earlier contents; returns the version paths."""
+    return {name: store.publish(name, df) for name, df in marts.items()}
+
+
 def run_all_marts(spark: SparkSession, src: dict[str, DataFrame], store: TableStore, as_of=None, parallel: bool = True) -> DataFrame:
     """Build and store all six marts; one row per mart with the number of rows stored.
 

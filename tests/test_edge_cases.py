@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopmarts.operators import cleaning
@@ -10,9 +11,10 @@ from shopmarts.operators.clients import client_latest_session
 from shopmarts.operators.finance import daily_payroll, dim_finance, finance_calendar, finance_date_bounds
 from shopmarts.operators.orders import fact_order
 from shopmarts.operators.products import dim_sku
-from shopmarts.operators.quality import source_freshness
+from shopmarts.operators.quality import not_null_violations, source_freshness, unique_violations
 from shopmarts.operators.workforce import dim_employee, employment_intervals
-from shopmarts.sources import SOURCE_NAMES, SOURCE_SCHEMAS
+from shopmarts.plans.marts import publish_marts
+from shopmarts.sources import SOURCE_NAMES, SOURCE_SCHEMAS, TableStore
 
 T = dt.datetime
 SYNC = T(2024, 1, 6)
@@ -121,3 +123,24 @@ def test_freshness_states_and_empty_source(spark):
     assert got["item_views"] == (172800, "warn")
     assert got["web_orders"] == (345600, "error")
     assert got["hr_quits"] == (None, "error")
+
+
+def test_strict_expense_cleaning_fails_on_unparseable_amounts(spark):
+    raw = df(spark, "expenses", [(dt.date(2024, 1, 1), "other", "N/A"), (dt.date(2024, 1, 1), "other", "(12.50)")])
+    lenient = sorted((r.expense_amount for r in cleaning.clean_expenses(raw).collect()), key=lambda v: (v is None, v))
+    assert lenient == [D("12.50"), None]
+    with pytest.raises(Exception):
+        cleaning.clean_expenses(raw, strict=True).collect()
+
+
+def test_single_frame_key_checks(spark):
+    frame = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "k bigint")
+    assert [(r.k, r["count"]) for r in unique_violations(frame, "k").collect()] == [(1, 2)]
+    assert not_null_violations(frame, "k").count() == 2
+
+
+def test_publish_marts_replaces_contents(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), register=False)
+    publish_marts({"a": spark.range(3), "b": spark.range(1)}, store)
+    publish_marts({"a": spark.range(5)}, store)
+    assert (store.read("a").count(), store.read("b").count()) == (5, 1)
