@@ -17,6 +17,7 @@ from shopmarts.plans import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the jobs that take (spark, source_dir)."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -25,6 +26,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="shopmarts", description="Run a retail-mart job on Spark.")
     parser.add_argument("job", nargs="?", help="job name, e.g. run_all_marts")
     parser.add_argument("source_dir", nargs="?", help="folder holding the eight raw sources as <name>.parquet")

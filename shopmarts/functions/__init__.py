@@ -9,7 +9,6 @@ from shopmarts.functions.business import (
     month_start,
     normalized_expense_type,
     refund_word_matches,
-    zero_if_null,
 )
 from shopmarts.functions.parsing import (
     embedded_iso_date,
@@ -35,5 +34,4 @@ __all__ = [
     "refund_word_matches",
     "stripped_amount",
     "whole_text_date",
-    "zero_if_null",
 ]

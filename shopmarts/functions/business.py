@@ -45,15 +45,11 @@ def daily_salary_rate(c) -> Column:
     return F.round(F.coalesce(_col(c), F.lit(0)) / F.lit(DAYS_PER_YEAR), 6)
 
 
-def zero_if_null(c, data_type: T.DataType | None = None) -> Column:
-    out = F.coalesce(_col(c), F.lit(0))
-    return out.cast(data_type) if data_type is not None else out
-
-
 def flag(condition: Column) -> Column:
     """0/1 integer flag."""
     return F.when(condition, F.lit(1)).otherwise(F.lit(0)).cast(T.IntegerType())
 
 
 def month_start(c) -> Column:
+    """First day of the month of a date."""
     return F.trunc(_col(c), "month")

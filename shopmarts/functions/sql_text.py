@@ -16,6 +16,7 @@ from shopmarts.functions.parsing import (
 
 
 def iso_timestamp_sql(expr: str, trim: bool = True) -> str:
+    """SQL form of :func:`~shopmarts.functions.parsing.iso_timestamp`."""
     s = f"trim({expr})" if trim else expr
     p = ISO_DATETIME_PATTERN
     clock = f"regexp_extract({s}, '{p}', 2)"
@@ -26,6 +27,7 @@ def iso_timestamp_sql(expr: str, trim: bool = True) -> str:
 
 
 def whole_text_date_sql(expr: str) -> str:
+    """SQL form of :func:`~shopmarts.functions.parsing.whole_text_date`."""
     return (
         f"coalesce(CAST({iso_timestamp_sql(expr, trim=False)} AS DATE), "
         f"CASE WHEN regexp_matches({expr}, '{US_DATE_PATTERN}') THEN CAST(try_strptime({expr}, '%m/%d/%Y') AS DATE) END, "
@@ -34,10 +36,12 @@ def whole_text_date_sql(expr: str) -> str:
 
 
 def plain_decimal_sql(expr: str) -> str:
+    """SQL form of :func:`~shopmarts.functions.parsing.plain_decimal`."""
     return f"(CASE WHEN regexp_matches({expr}, '{PLAIN_DECIMAL_PATTERN}') THEN TRY_CAST({expr} AS DECIMAL(18,2)) END)"
 
 
 def stripped_amount_sql(expr: str) -> str:
+    """SQL form of :func:`~shopmarts.functions.parsing.stripped_amount`."""
     return f"TRY_CAST(regexp_replace({expr}, '{AMOUNT_STRIP_PATTERN}', '', 'g') AS DECIMAL(10,2))"
 
 

@@ -88,6 +88,7 @@ class IncrementalMart:
     # state -------------------------------------------------------------
 
     def state(self) -> dict:
+        """Committed sequence number, per-source load-time marks and last streaming batch."""
         meta = self.mart.meta()
         return {"seq": meta.get("seq", 0), "marks": meta.get("marks", {}), "stream_batch": meta.get("stream_batch", -1)}
 
@@ -124,14 +125,17 @@ class IncrementalMart:
         return [r[0] for r in keys.select(bucket_of("k", self.buckets)).distinct().collect()]
 
     def current(self) -> DataFrame | None:
+        """The stored mart, or None before its first increment."""
         return self.mart.read()
 
     # work --------------------------------------------------------------
 
     def touched(self, new: dict[str, DataFrame], seq: int) -> DataFrame:
+        """Keys (column ``k``) of the mart rows that the new source rows can change."""
         raise NotImplementedError
 
     def recompute(self, keys: DataFrame, seq: int) -> DataFrame:
+        """Mart rows of the given keys, computed from the received rows with the batch operators."""
         raise NotImplementedError
 
     def mart_keys(self, keys: DataFrame) -> DataFrame:

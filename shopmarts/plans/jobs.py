@@ -35,10 +35,12 @@ from shopmarts.streaming import marts as streams
 
 
 def as_of(spark: SparkSession) -> str:
+    """Calendar cap and roster day of the standard reports: ``spark.shopmarts.asOf`` or the period close."""
     return spark.conf.get("spark.shopmarts.asOf", None) or PERIOD_CLOSE
 
 
 def clock(spark: SparkSession) -> str:
+    """Clock of the freshness check: ``spark.shopmarts.now`` or the standard reading time."""
     return spark.conf.get("spark.shopmarts.now", None) or FRESHNESS_CLOCK
 
 
@@ -60,22 +62,27 @@ def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def clean_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned session rows: the id as text, the start time still text, duplicates kept."""
     return cleaning.clean_sessions(_one(spark, source_dir, "web_sessions"))
 
 
 def clean_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned page-view rows: session id as text and the page name as given."""
     return cleaning.clean_page_views(_one(spark, source_dir, "page_views"))
 
 
 def clean_item_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned item-view rows with typed quantities and prices and the view time renamed."""
     return cleaning.clean_item_views(_one(spark, source_dir, "item_views"))
 
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned, de-duplicated order rows with lenient shipping-cost parsing."""
     return cleaning.clean_orders(_one(spark, source_dir, "web_orders"))
 
 
 def clean_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned return rows: order id, return date and the raw refund word."""
     return cleaning.clean_returns(_one(spark, source_dir, "order_returns"))
 
 
@@ -92,10 +99,12 @@ def expense_amount_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_hr_joins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned hire rows with the hire date taken from the first date-shaped substring."""
     return cleaning.clean_hr_joins(_one(spark, source_dir, "hr_joins"))
 
 
 def clean_hr_quits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned quit rows: employee id and quit date."""
     return cleaning.clean_hr_quits(_one(spark, source_dir, "hr_quits"))
 
 
@@ -103,54 +112,66 @@ def clean_hr_quits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def canonical_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per session with the column-wise smallest client, parsed time, IP and OS."""
     return se.canonical_sessions(_one(spark, source_dir, "web_sessions"))
 
 
 def session_page_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per session id in the page views: view count and distinct page names."""
     return se.session_page_metrics(_one(spark, source_dir, "page_views"))
 
 
 def session_item_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per session id in the item views: views, distinct items, cart quantities and events, view span."""
     return se.session_item_metrics(_one(spark, source_dir, "item_views"))
 
 
 def order_return_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order id in the returns: earliest return date and the refund flag."""
     return od.returns_by_order(_one(spark, source_dir, "order_returns"))
 
 
 def session_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per session: distinct items, units, mean unit price and gross revenue of cart additions."""
     return od.session_baskets(_one(spark, source_dir, "item_views"))
 
 
 def enriched_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders joined to every session row, the basket and the return status, before one row per order is kept."""
     s = _src(spark, source_dir, "web_orders", "web_sessions", "item_views", "order_returns")
     return od.enriched_order_rows(s["web_orders"], s["web_sessions"], s["item_views"], s["order_returns"])
 
 
 def client_session_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client: first and last session time and distinct sessions."""
     return cl.client_session_metrics(_one(spark, source_dir, "web_sessions"))
 
 
 def client_latest_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client: IP and OS of the latest session row."""
     return cl.client_latest_session(_one(spark, source_dir, "web_sessions"))
 
 
 def client_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client: first and last order time and distinct orders, attributed through sessions."""
     s = _src(spark, source_dir, "web_orders", "web_sessions")
     return cl.client_order_metrics(s["web_orders"], s["web_sessions"])
 
 
 def client_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client: the greatest client name on any of their orders."""
     s = _src(spark, source_dir, "web_orders", "web_sessions")
     return cl.client_names(s["web_orders"], s["web_sessions"])
 
 
 def order_item_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines inferred from cart additions: each order with every positive addition of its session."""
     s = _src(spark, source_dir, "web_orders", "item_views")
     return pr.order_item_lines(s["web_orders"], s["item_views"])
 
 
 def order_item_lines_with_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with every return row of their order attached."""
     s = _src(spark, source_dir, "web_orders", "item_views", "order_returns")
     return pr.order_item_lines_with_returns(pr.order_item_lines(s["web_orders"], s["item_views"]), s["order_returns"])
 
@@ -232,20 +253,24 @@ def expose_model_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order date: gross, refunded and net revenue and shipping cost of the order mart."""
     s = _src(spark, source_dir, *_MART_SOURCES["fact_order"])
     return fin.daily_revenue(mt.build_mart("fact_order", s))
 
 
 def daily_expense_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per expense date: cleaned amounts pivoted into tech tool, warehouse, other and HR totals."""
     return fin.daily_expense_pivot(cleaning.clean_expenses(_one(spark, source_dir, "expenses")))
 
 
 def employment_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roster rows with a parseable hire date, as employment intervals with salary."""
     s = _src(spark, source_dir, "hr_joins", "hr_quits")
     return wf.employment_intervals(wf.dim_employee(s["hr_joins"], s["hr_quits"]))
 
 
 def finance_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last day of the finance calendar."""
     revenue, expenses, roster = _finance_inputs(spark, source_dir)
     return fin.bounds_from_daily(revenue, expenses, roster, as_of(spark))
 
@@ -257,15 +282,18 @@ def _calendar(spark: SparkSession, source_dir: str):
 
 
 def finance_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day of the finance calendar, stored once as it is small and read repeatedly."""
     return _calendar(spark, source_dir)[0]
 
 
 def daily_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar day with anyone employed: distinct headcount and estimated payroll."""
     calendar, roster = _calendar(spark, source_dir)
     return fin.daily_payroll(calendar, wf.employment_intervals(roster))
 
 
 def active_roster_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees active on the report day with their active roster rows and daily salary rate."""
     s = _src(spark, source_dir, "hr_joins", "hr_quits")
     return wf.active_roster_as_of(wf.employment_intervals(wf.dim_employee(s["hr_joins"], s["hr_quits"])), as_of(spark))
 
@@ -280,6 +308,7 @@ def land_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
+    """Per source: newest load time, its age and a pass, warn or error status."""
     return qa.source_freshness(read_sources(spark, source_dir), clock(spark))
 
 
@@ -306,45 +335,54 @@ def _lazy_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def unique_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
+    """Every non-null mart key value found on more than one row, with its count."""
     return qa.unique_key_violations(_lazy_marts(spark, source_dir), mt.MART_KEYS)
 
 
 def null_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
+    """Rows with a NULL key in each of the six marts."""
     return qa.null_key_violations(_lazy_marts(spark, source_dir), mt.MART_KEYS)
 
 
 def orphan_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
+    """Per reference: child rows, NULL references and references to no parent row."""
     return qa.orphan_rows_report(read_sources(spark, source_dir))
 
 
 def unparseable_values_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
+    """Per parsed text column: rows, NULL texts and texts that fail to parse."""
     return qa.unparseable_values_report(_src(spark, source_dir, "web_sessions", "web_orders", "expenses", "hr_joins"))
 
 
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
+    """Per source: rows, distinct rows ignoring load time, and exact repeats."""
     return qa.duplicate_rows_report(read_sources(spark, source_dir))
 
 
 def expense_type_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
+    """Per normalized expense type: rows, total, unparsed amounts and whether finance books it."""
     return qa.expense_type_audit(cleaning.clean_expenses(_one(spark, source_dir, "expenses")))
 
 
 def refund_vocabulary_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
+    """Per raw refund word: rows and whether the order and product marts treat it as a refund."""
     return qa.refund_vocabulary_audit(_one(spark, source_dir, "order_returns"))
 
 
 def order_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids with more than one distinct cleaned version."""
     return od.order_conflict_report(_one(spark, source_dir, "web_orders"))
 
 
 def late_arrivals_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
+    """Per event source and load date: rows, rows loaded over a day late, rows without event time."""
     return qa.late_arrivals_by_source(_src(spark, source_dir, "web_sessions", "item_views", "web_orders"))
 
 
@@ -355,18 +393,22 @@ def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def session_order_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per session of the session mart: orders, their span, shipping total and an order flag."""
     return rp.session_order_rollup(_mart(spark, source_dir, "fact_session"), _mart(spark, source_dir, "fact_order"))
 
 
 def order_refund_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's refund flag with its text label."""
     return od.order_refund_labels(_mart(spark, source_dir, "fact_order"))
 
 
 def daily_session_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per session day: sessions reaching a page view, an item view, the cart and an order."""
     return rp.daily_session_funnel(_mart(spark, source_dir, "fact_session"), _mart(spark, source_dir, "fact_order"))
 
 
 def cart_abandonment_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per session day: cart sessions, those without an order and their cart value."""
     s = read_sources(spark, source_dir)
     return rp.cart_abandonment_daily(
         mt.build_mart("fact_session", s), mt.build_mart("fact_order", s), od.session_baskets(s["item_views"])
@@ -385,34 +427,42 @@ def session_conversion_by_os(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sessions_by_os_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions and distinct clients per operating system and day."""
     return rp.sessions_by_os_day(_mart(spark, source_dir, "fact_session"))
 
 
 def client_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly first-session cohorts with active clients per later month."""
     return rp.client_cohort_retention(_mart(spark, source_dir, "fact_session"))
 
 
 def client_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client: orders, gross and net revenue, refunds and order span from the order mart."""
     return rp.client_order_value(_mart(spark, source_dir, "fact_order"))
 
 
 def state_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, net revenue and shipping per shipping state and order month."""
     return rp.state_month_revenue(_mart(spark, source_dir, "fact_order"))
 
 
 def payment_method_month_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and gross revenue per payment method and month, with the method's share."""
     return rp.payment_method_month_mix(_mart(spark, source_dir, "fact_order"))
 
 
 def return_delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month: returned and refunded orders and mean days to the first return."""
     return rp.return_delay_by_month(_mart(spark, source_dir, "fact_order"))
 
 
 def top_items_by_net_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty products with the highest kept revenue."""
     return pr.top_items_by_net_revenue(_mart(spark, source_dir, "dim_sku"))
 
 
 def item_pair_co_adds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products added to the cart in a common session, with the session count."""
     return rp.item_pair_co_adds(_one(spark, source_dir, "item_views"))
 
 
@@ -422,10 +472,12 @@ def _finance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly roll-up of the daily profit and loss statement."""
     return rp.monthly_pnl(_finance_mart(spark, source_dir))
 
 
 def finance_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative net revenue and profits over the finance calendar."""
     return rp.finance_running_totals(_finance_mart(spark, source_dir))
 
 
@@ -439,19 +491,23 @@ def headcount_by_title_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payroll_by_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated payroll and employee-days per work city and month over the finance calendar."""
     calendar, roster = _calendar(spark, source_dir)
     return rp.payroll_by_city_month(calendar, wf.employment_intervals(roster, keep=("city",)))
 
 
 def approx_daily_active_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct clients with a session per day."""
     return rp.approx_daily_active_clients(_one(spark, source_dir, "web_sessions"))
 
 
 def approx_item_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct sessions that viewed each product."""
     return rp.approx_item_reach(_one(spark, source_dir, "item_views"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month: order count and approximate median, 90th and 99th percentile revenue."""
     return rp.approx_order_value_quantiles(_mart(spark, source_dir, "fact_order"))
 
 
@@ -459,6 +515,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def client_session_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients grouped into clusters of those sharing sessions, with cluster size."""
     from_sessions = _one(spark, source_dir, "web_sessions").select("session_id", "client_id")
     return materialize(spark, clusters.client_session_clusters(spark, from_sessions), "client-clusters")
 

@@ -47,6 +47,7 @@ class BucketedTable:
     # manifest ---------------------------------------------------------------
 
     def manifest(self) -> dict | None:
+        """The newest committed manifest, or None before the first commit."""
         folder = self._Path(self._manifests)
         if not self._fs.exists(folder):
             return None
@@ -72,10 +73,12 @@ class BucketedTable:
             raise RuntimeError(f"another writer committed {final} first")
 
     def meta(self) -> dict:
+        """Metadata committed with the newest manifest."""
         m = self.manifest()
         return dict(m["meta"]) if m else {}
 
     def exists(self) -> bool:
+        """True once the table has a committed manifest."""
         return self.manifest() is not None
 
     # reading ----------------------------------------------------------------

@@ -70,13 +70,16 @@ class TableStore:
         return [f"{self._table_dir(name)}/{v}" for v in sorted(found)]
 
     def current(self, name: str) -> str | None:
+        """Path of the newest committed version of ``name``, or None."""
         versions = self.versions(name)
         return versions[-1] if versions else None
 
     def exists(self, name: str) -> bool:
+        """True once ``name`` has a committed version."""
         return self.current(name) is not None
 
     def read(self, name: str) -> DataFrame:
+        """The current version of ``name``."""
         path = self.current(name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {name} under {self.root}")
@@ -124,6 +127,7 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def has_data(self, path: str) -> bool:
+        """True when something exists at ``path``."""
         return self._fs.exists(self._Path(path))
 
     def _point_catalog(self, name: str, path: str) -> None:
