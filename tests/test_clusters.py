@@ -43,6 +43,7 @@ def brute_force(rows):
     return out
 
 
+# Session rows in these tests are made up.
 def _check(spark, rows):
     df = spark.createDataFrame([(s, c, None) for s, c in rows], SCHEMA)
     got = {r.client_id: (r.cluster_id, r.cluster_size) for r in client_session_clusters(spark, df).collect()}

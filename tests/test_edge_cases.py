@@ -20,6 +20,7 @@ T = dt.datetime
 SYNC = T(2024, 1, 6)
 
 
+# Every row below is made up for the test.
 def df(spark, name, rows):
     return spark.createDataFrame([(*r, SYNC) for r in rows], SOURCE_SCHEMAS[name])
 

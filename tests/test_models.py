@@ -10,6 +10,7 @@ from shopmarts.operators.models import daily_revenue_forecast, held_out_auc, ref
 
 
 def test_refund_model_separates_refunds_on_held_out_orders(spark):
+    # Orders made up for the test, with refunds driven by payment method and units.
     rng = random.Random(3)
     rows = []
     for i in range(4000):
