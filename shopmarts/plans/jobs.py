@@ -535,15 +535,23 @@ def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 # Incremental upserts -----------------------------------------------------
 
 
+def _buckets(spark: SparkSession, source_dir: str, names) -> int:
+    return incremental.default_buckets(spark, incremental.input_bytes(spark, [source_path(source_dir, n) for n in names]))
+
+
+def _updater(kind, spark: SparkSession, source_dir: str, table: str):
+    return kind(spark, TableStore(spark), table, _buckets(spark, source_dir, kind.sources))
+
+
 def incremental_session_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Session mart kept by load-time increments: catches up from the stored mark and returns the mart."""
-    updater = incremental.SessionMartUpdater(spark, TableStore(spark), f"fact_session_upserts_{incremental.feed_tag(source_dir)}")
+    updater = _updater(incremental.SessionMartUpdater, spark, source_dir, f"fact_session_upserts_{incremental.feed_tag(source_dir)}")
     return incremental.catch_up(updater, _src(spark, source_dir, *updater.sources))
 
 
 def incremental_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order mart kept by load-time increments merged by order id."""
-    updater = incremental.OrderMartUpdater(spark, TableStore(spark), f"fact_order_upserts_{incremental.feed_tag(source_dir)}")
+    updater = _updater(incremental.OrderMartUpdater, spark, source_dir, f"fact_order_upserts_{incremental.feed_tag(source_dir)}")
     return incremental.catch_up(updater, _src(spark, source_dir, *updater.sources))
 
 
@@ -565,21 +573,28 @@ def _drain(query) -> None:
 def stream_fact_session(spark: SparkSession, source_dir: str) -> DataFrame:
     """Session mart maintained from the three source streams; processes what has arrived, then returns it."""
     store, table, checkpoint = _stream_names(spark, source_dir, "fact_session_stream")
-    _drain(streams.maintain_fact_session(spark, source_dir, store, table, checkpoint))
+    buckets = _buckets(spark, source_dir, incremental.SessionMartUpdater.sources)
+    _drain(streams.maintain_fact_session(spark, source_dir, store, table, checkpoint, buckets=buckets))
     return incremental.SessionMartUpdater(spark, store, table).current()
 
 
 def stream_fact_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order mart upserted from the four source streams."""
     store, table, checkpoint = _stream_names(spark, source_dir, "fact_order_stream")
-    _drain(streams.maintain_fact_order(spark, source_dir, store, table, checkpoint))
+    buckets = _buckets(spark, source_dir, incremental.OrderMartUpdater.sources)
+    _drain(streams.maintain_fact_order(spark, source_dir, store, table, checkpoint, buckets=buckets))
     return incremental.OrderMartUpdater(spark, store, table).current()
 
 
 def stream_daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live daily revenue of the streamed order mart, revised as returns arrive."""
     store, table, checkpoint = _stream_names(spark, source_dir, "daily_revenue_stream")
-    _drain(streams.maintain_fact_order(spark, source_dir, store, f"{table}__orders", checkpoint, daily_revenue_table=table))
+    buckets = _buckets(spark, source_dir, incremental.OrderMartUpdater.sources)
+    _drain(
+        streams.maintain_fact_order(
+            spark, source_dir, store, f"{table}__orders", checkpoint, buckets=buckets, daily_revenue_table=table
+        )
+    )
     return streams.daily_revenue_view(store, table)
 
 
@@ -593,5 +608,6 @@ def stream_expense_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_item_activity_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly product activity maintained from the item-view stream."""
     store, table, checkpoint = _stream_names(spark, source_dir, "item_activity_stream")
-    _drain(streams.maintain_item_activity_hourly(spark, source_dir, store, table, checkpoint))
+    buckets = _buckets(spark, source_dir, ("item_views",))
+    _drain(streams.maintain_item_activity_hourly(spark, source_dir, store, table, checkpoint, buckets=buckets))
     return streams.item_activity_table(spark, store, table).read()

@@ -38,11 +38,13 @@ class BucketedTable:
         self.dir = f"{root.rstrip('/')}/{name}"
         self.key = key
         self.key_cols = [key] if isinstance(key, str) else list(key)
-        self.buckets = buckets
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.dir).getFileSystem(spark._jsc.hadoopConfiguration())
         self._manifests = f"{self.dir}/_manifests"
+        existing = self.manifest()
+        # An existing table keeps the bucket count it was created with.
+        self.buckets = int(existing["bucket_count"]) if existing else buckets
 
     # manifest ---------------------------------------------------------------
 
@@ -117,7 +119,7 @@ class BucketedTable:
 
         Only the buckets of the touched keys are read and rewritten.
         """
-        m = self.manifest() or {"version": 0, "buckets": {}, "schema": changed.schema.jsonValue(), "meta": {}}
+        m = self.manifest() or {"version": 0, "buckets": {}, "schema": changed.schema.jsonValue(), "meta": {}, "bucket_count": self.buckets}
         ids = self.bucket_ids(touched_keys)
         old = self.read(ids) if self.manifest() else None
         content = changed
@@ -136,5 +138,11 @@ class BucketedTable:
         mapping = {b: p for b, p in m["buckets"].items() if int(b) not in ids}
         mapping.update(written)
         self._commit(
-            {"version": m["version"] + 1, "buckets": mapping, "schema": changed.schema.jsonValue(), "meta": meta}
+            {
+                "version": m["version"] + 1,
+                "buckets": mapping,
+                "schema": changed.schema.jsonValue(),
+                "meta": meta,
+                "bucket_count": self.buckets,
+            }
         )

@@ -52,9 +52,10 @@ def maintain_fact_session(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep the session mart current while sessions, page views and item views stream in, in any order."""
-    updater = SessionMartUpdater(spark, store, table)
+    updater = SessionMartUpdater(spark, store, table, buckets)
     stream = envelope_stream(spark, source_dir, updater.sources, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -101,6 +102,7 @@ def maintain_fact_order(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int | None = None,
     daily_revenue_table: str | None = None,
 ) -> StreamingQuery:
     """Keep the order mart current as orders, session rows, cart events and returns stream in.
@@ -111,7 +113,7 @@ def maintain_fact_order(
     date without rescanning the mart.  The stored totals carry an ``orders``
     count per day; days left without orders are dropped.
     """
-    updater = OrderMartUpdater(spark, store, table)
+    updater = OrderMartUpdater(spark, store, table, buckets)
     stream = envelope_stream(spark, source_dir, updater.sources, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -223,6 +225,7 @@ def maintain_item_activity_hourly(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Hourly product activity from the item-view stream, late rows counted in their own hour.
 
@@ -231,7 +234,7 @@ def maintain_item_activity_hourly(
     mode), which replace those groups in the stored table.  The table is
     bucketed on (item, hour), so a batch rewrites only the buckets it touches.
     """
-    activity = item_activity_table(spark, store, table)
+    activity = item_activity_table(spark, store, table, buckets)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= activity.meta().get(BATCH, -1):

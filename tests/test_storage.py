@@ -9,6 +9,7 @@ from shopmarts.operators.orders import fact_order
 from shopmarts.operators.products import dim_sku
 from shopmarts.plans.landing import land_sources
 from shopmarts.sources import TableStore, read_sources
+from shopmarts.sources.bucketed import BucketedTable
 from tests.oracle import rows_of_spark
 
 
@@ -53,3 +54,15 @@ def test_results_do_not_depend_on_partitioning_or_order(spark, sf001):
     a = dim_sku(src["web_orders"], src["item_views"], src["order_returns"])
     b = dim_sku(shuffled["web_orders"], shuffled["item_views"], shuffled["order_returns"])
     assert sorted(map(repr, rows_of_spark(a))) == sorted(map(repr, rows_of_spark(b)))
+
+
+def test_bucketed_table_keeps_its_bucket_count(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "t", "id", 4)
+    rows = spark.range(20).selectExpr("id", "0L AS v")
+    table.upsert(rows, rows.select(rows.id.alias("k")), {"n": 1})
+    reopened = BucketedTable(spark, str(tmp_path), "t", "id", 64)
+    assert reopened.buckets == 4
+    change = spark.createDataFrame([(3, 7)], "id bigint, v bigint")
+    reopened.upsert(change, change.select(change.id.alias("k")), {"n": 2})
+    got = {r.id: r.v for r in reopened.read().collect()}
+    assert len(got) == 20 and got[3] == 7 and reopened.meta() == {"n": 2}
