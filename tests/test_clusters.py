@@ -5,6 +5,7 @@ import random
 from pyspark.sql import types as T
 
 from shopmarts.operators.clusters import client_session_clusters
+from shopmarts.sources import read_sources
 
 SCHEMA = T.StructType(
     [T.StructField("session_id", T.LongType()), T.StructField("client_id", T.LongType()), T.StructField("session_at", T.StringType())]
@@ -61,3 +62,12 @@ def test_random_graph_matches_union_find(spark):
     rows = [(rng.randrange(300), rng.randrange(400)) for _ in range(700)]
     rows += [(s, s) for s in range(50)]  # repeated rows and self-contained sessions
     _check(spark, rows + rows[:50])
+
+
+def test_clusters_of_the_session_table_match_union_find(spark, sf001):
+    sessions = read_sources(spark, sf001, ("web_sessions",))["web_sessions"]
+    rows = [(r.session_id, r.client_id) for r in sessions.select("session_id", "client_id").collect()]
+    got = {r.client_id: (r.cluster_id, r.cluster_size) for r in client_session_clusters(spark, sessions).collect()}
+    want = brute_force(rows)
+    assert got == want
+    assert any(size > 1 for _, size in want.values())
