@@ -199,7 +199,10 @@ class IncrementalMart:
         # Bucket folders are never overwritten, so this lazy read of the old
         # rows stays valid after the commit below.
         old = self.mart.read(self.mart.bucket_ids(mart_keys))
-        before = after.limit(0) if old is None else old.join(mart_keys, self.mart.matches(old, mart_keys), "left_semi")
+        if old is None:
+            before = self.spark.createDataFrame([], after.schema)
+        else:
+            before = old.join(mart_keys, self.mart.matches(old, mart_keys), "left_semi")
         meta = {
             "seq": seq,
             "marks": {**st["marks"], **marks},
