@@ -100,6 +100,9 @@ class IncrementalMart:
     key: str = ""
     sources: tuple[str, ...] = ()
     routing: dict[str, str] = {}
+    # Further copies of a source's received rows, bucketed on another key:
+    # layout name -> (source, routing key).
+    extra_layouts: dict[str, tuple[str, str]] = {}
 
     def __init__(self, spark: SparkSession, store: TableStore, table: str, buckets: int | None = None):
         self.spark = spark
@@ -120,9 +123,12 @@ class IncrementalMart:
         extra = [T.StructField(_SEQ, T.IntegerType()), T.StructField(BUCKET, T.IntegerType())]
         return T.StructType(SOURCE_SCHEMAS[source].fields + extra)
 
-    def received(self, source: str, upto: int, buckets: list[int] | None = None) -> DataFrame:
-        """Committed received rows of a source up to sequence ``upto``, optionally only some buckets."""
-        path = f"{self.received_root}/{source}"
+    def received(self, source: str, upto: int, buckets: list[int] | None = None, layout: str | None = None) -> DataFrame:
+        """Committed received rows of a source up to sequence ``upto``, optionally only some buckets.
+
+        ``layout`` names one of ``extra_layouts`` to read the copy bucketed on its key.
+        """
+        path = f"{self.received_root}/{layout or source}"
         if not self.store.has_data(path):
             return self.spark.createDataFrame([], SOURCE_SCHEMAS[source])
         rows = self.spark.read.schema(self._schema(source)).parquet(path).where(F.col(_SEQ) <= upto)
@@ -130,18 +136,19 @@ class IncrementalMart:
             rows = rows.where(F.col(BUCKET).isin(buckets))
         return rows.drop(_SEQ, BUCKET)
 
+    def _write_received(self, folder: str, seq: int, rows: DataFrame, key: str) -> str:
+        path = f"{self.received_root}/{folder}/{_SEQ}={seq}"
+        rows.withColumn(BUCKET, bucket_of(key, self.buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return path
+
     def _receive(self, seq: int, new_rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
         stored = {}
         for source, rows in new_rows.items():
-            path = f"{self.received_root}/{source}/{_SEQ}={seq}"
-            (
-                rows.select(*SOURCE_SCHEMAS[source].fieldNames())
-                .withColumn(BUCKET, bucket_of(self.routing[source], self.buckets))
-                .write.mode("overwrite")
-                .partitionBy(BUCKET)
-                .parquet(path)
-            )
+            path = self._write_received(source, seq, rows.select(*SOURCE_SCHEMAS[source].fieldNames()), self.routing[source])
             stored[source] = self.spark.read.schema(SOURCE_SCHEMAS[source]).parquet(path)
+        for layout, (source, key) in self.extra_layouts.items():
+            if source in stored:
+                self._write_received(layout, seq, stored[source], key)
         return stored
 
     def _bucket_ids(self, keys: DataFrame) -> list[int]:
@@ -262,15 +269,19 @@ class OrderMartUpdater(IncrementalMart):
     key = "order_id"
     sources = ("web_orders", "web_sessions", "item_views", "order_returns")
     routing = {"web_orders": "order_id", "order_returns": "order_id", "web_sessions": "session_id", "item_views": "session_id"}
+    extra_layouts = {"web_orders_by_session": ("web_orders", "session_id")}
 
     def touched(self, new, seq):
-        sessions = (
+        sessions = materialize(
+            self.spark,
             new["web_sessions"].select(F.col("session_id").alias("k"))
             .unionByName(new["item_views"].select(F.col("session_id").alias("k")))
             .where(F.col("k").isNotNull())
-            .distinct()
+            .distinct(),
+            f"{self.table}-new-sessions",
         )
-        orders = self.received("web_orders", seq)
+        # Orders of those sessions, read only from their session buckets.
+        orders = self.received("web_orders", seq, self._bucket_ids(sessions), layout="web_orders_by_session")
         via_sessions = orders.join(sessions, orders["session_id"] == sessions["k"], "left_semi")
         return (
             new["web_orders"].select(F.col("order_id").alias("k"))
