@@ -237,6 +237,35 @@ def session_conversion_by_os(fact_session_df: DataFrame, fact_order_df: DataFram
     return agg.withColumn("conversion_rate", (F.col("ordering_sessions") / F.col("sessions")).cast(T.DoubleType()))
 
 
+def basket_size_distribution(fact_order_df: DataFrame) -> DataFrame:
+    """Per order month and basket size (distinct items credited to the order): number of orders."""
+    return (
+        fact_order_df.where(F.col("order_at_ts").isNotNull())
+        .groupBy(month_start(F.col("order_at_ts").cast(T.DateType())).alias("month"), F.col("unique_items_ordered").alias("basket_items"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+
+
+def refund_rate_by_item(fact_order_df: DataFrame, item_views: DataFrame) -> DataFrame:
+    """Per product: orders whose basket holds it, how many of them the order mart counts as refunded, and the rate.
+
+    Baskets are reduced to distinct (session, item) pairs before joining the
+    orders of each session, so the join yields one row per (order, item).
+    """
+    items = (
+        item_views.where((F.col("add_to_cart_quantity") > 0) & F.col("session_id").isNotNull())
+        .select(F.col("session_id").cast(T.StringType()).alias("session_id"), "item_name")
+        .distinct()
+    )
+    orders = fact_order_df.where(F.col("session_id").isNotNull()).select("session_id", "order_id", "is_refunded_flag")
+    return (
+        orders.join(items, "session_id")
+        .groupBy("item_name")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("is_refunded_flag") == 1).alias("refunded_orders"))
+        .withColumn("refund_rate", (F.col("refunded_orders") / F.col("orders")).cast(T.DoubleType()))
+    )
+
+
 def _month_index(day: F.Column, first_month: F.Column) -> F.Column:
     return ((F.year(day) - F.year(first_month)) * 12 + F.month(day) - F.month(first_month)).cast(T.IntegerType())
 
@@ -525,3 +554,19 @@ SELECT lower(trim(os)) AS os, CAST(date_trunc('month', CAST(session_at_ts AS DAT
        CAST(count(*) FILTER (WHERE session_id IN (SELECT session_id FROM {_FO} AS o WHERE session_id IS NOT NULL)) AS DOUBLE) / count(*) AS conversion_rate
 FROM {_FS} AS s WHERE session_at_ts IS NOT NULL GROUP BY 1, 2
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT CAST(date_trunc('month', CAST(order_at_ts AS DATE)) AS DATE) AS month, unique_items_ordered AS basket_items, count(*) AS orders
+FROM {_FO} AS o WHERE order_at_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+REFUND_RATE_BY_ITEM_SQL = f"""
+WITH items AS (
+    SELECT DISTINCT CAST(session_id AS VARCHAR) AS session_id, item_name FROM item_views
+    WHERE add_to_cart_quantity > 0 AND session_id IS NOT NULL
+)
+SELECT i.item_name, count(*) AS orders, count(*) FILTER (WHERE o.is_refunded_flag = 1) AS refunded_orders,
+       CAST(count(*) FILTER (WHERE o.is_refunded_flag = 1) AS DOUBLE) / count(*) AS refund_rate
+FROM {_FO} AS o JOIN items AS i ON o.session_id = i.session_id
+GROUP BY i.item_name
+"""

@@ -426,6 +426,17 @@ def session_conversion_by_os(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.session_conversion_by_os(mt.build_mart("fact_session", s), mt.build_mart("fact_order", s))
 
 
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per month by the number of distinct items in their basket."""
+    return rp.basket_size_distribution(_mart(spark, source_dir, "fact_order"))
+
+
+def refund_rate_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: orders holding it, refunded ones among them and the refund rate."""
+    s = _src(spark, source_dir, *_MART_SOURCES["fact_order"])
+    return rp.refund_rate_by_item(mt.build_mart("fact_order", s), s["item_views"])
+
+
 def sessions_by_os_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions and distinct clients per operating system and day."""
     return rp.sessions_by_os_day(_mart(spark, source_dir, "fact_session"))

@@ -79,6 +79,8 @@ CASES = {
     "payroll_by_city_month": reports.PAYROLL_BY_CITY_MONTH_SQL,
     "client_lifetime_value": reports.CLIENT_LIFETIME_VALUE_SQL,
     "session_conversion_by_os": reports.SESSION_CONVERSION_BY_OS_SQL,
+    "basket_size_distribution": reports.BASKET_SIZE_DISTRIBUTION_SQL,
+    "refund_rate_by_item": reports.REFUND_RATE_BY_ITEM_SQL,
     "incremental_session_upsert": sessions.FACT_SESSION_SQL,
     "incremental_order_upsert": orders.FACT_ORDER_SQL,
     "stream_fact_session": sessions.FACT_SESSION_SQL,
