@@ -89,15 +89,13 @@ CASES = {
     "stream_expense_ingest": finance.DAILY_EXPENSE_PIVOT_SQL,
     "stream_item_activity_hourly": reports.ITEM_ACTIVITY_HOURLY_SQL,
 }
-MARTS = list(CASES)[:6]
-
-
 @pytest.mark.parametrize("job", list(CASES))
 def test_job_equals_reference_sql(spark, sf001, job):
     assert_same_rows(getattr(jobs, job)(spark, sf001), duck(sf001), CASES[job], job)
 
 
-@pytest.mark.parametrize("job", MARTS)
-def test_marts_equal_reference_sql_on_odd_rows(spark, data_dir, job):
+@pytest.mark.parametrize("job", list(CASES))
+def test_job_equals_reference_sql_on_odd_rows(spark, data_dir, job):
+    """The odd tables hold NULLs, repeated rows and repeated keys."""
     odd = f"{data_dir}/odd"
     assert_same_rows(getattr(jobs, job)(spark, odd), duck(odd), CASES[job], job)
