@@ -2,8 +2,9 @@
 
 Each report reads one or two marts and is a grouped aggregate, a join of
 aggregates or an ordered pass over the finance calendar (which holds at most
-10,000 days).  None of them materialises (row × day) or (item × item × session)
-products except :func:`item_pair_co_adds`, whose output is the pairs themselves.
+10,000 days).  None of them materialises (row × day), (order × item) or
+(item × item × session) products except :func:`item_pair_co_adds`, whose
+output is the pairs themselves.
 """
 
 from __future__ import annotations
@@ -249,19 +250,24 @@ def basket_size_distribution(fact_order_df: DataFrame) -> DataFrame:
 def refund_rate_by_item(fact_order_df: DataFrame, item_views: DataFrame) -> DataFrame:
     """Per product: orders whose basket holds it, how many of them the order mart counts as refunded, and the rate.
 
-    Baskets are reduced to distinct (session, item) pairs before joining the
-    orders of each session, so the join yields one row per (order, item).
+    Orders are first counted per session (all, and refunded), and baskets
+    reduced to distinct (session, item) pairs, so the join yields one row per
+    (session, item) however many orders a session holds.
     """
     items = (
         item_views.where((F.col("add_to_cart_quantity") > 0) & F.col("session_id").isNotNull())
         .select(F.col("session_id").cast(T.StringType()).alias("session_id"), "item_name")
         .distinct()
     )
-    orders = fact_order_df.where(F.col("session_id").isNotNull()).select("session_id", "order_id", "is_refunded_flag")
+    per_session = (
+        fact_order_df.where(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("is_refunded_flag") == 1).alias("n_refunded"))
+    )
     return (
-        orders.join(items, "session_id")
+        per_session.join(items, "session_id")
         .groupBy("item_name")
-        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("is_refunded_flag") == 1).alias("refunded_orders"))
+        .agg(F.sum("n_orders").cast(T.LongType()).alias("orders"), F.sum("n_refunded").cast(T.LongType()).alias("refunded_orders"))
         .withColumn("refund_rate", (F.col("refunded_orders") / F.col("orders")).cast(T.DoubleType()))
     )
 
