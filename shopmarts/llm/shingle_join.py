@@ -10,14 +10,13 @@ least 0.8. The join is exact and never compares all pairs:
   many, so they are indexed in combinations: they are dealt into small token classes, and
   every pair within one counts. The prefix is extended until a link would have to show as
   a shared rare shingle or a shared pair.
-* In a crowded index entry only a few members are first compared with all the others.
-  Once those links are joined into components, the entry's members from different
-  components are compared as well. So all links that matter to a component are found
-  without comparing the copies in a large group with each other.
+* Candidates that hang together form a cluster. Its sets are sent to where they are compared,
+  in parts of bounded size, and only enough links to connect them come back. So a large
+  group of copies is never written out in pairs.
 
 Texts stay where they are read. What is shuffled are hashes of prefixes, packed in
-binary, and the shingle sets of candidates. Words and shingles are compared by 64-bit
-hashes.
+binary, and the shingle sets of candidates. Words, shingles and whole sets are told apart by
+64-bit hashes; two candidates are compared by 32 bits of each shingle.
 """
 
 from __future__ import annotations
@@ -36,10 +35,12 @@ from shopmarts.sources.store import materialize
 SHINGLE_WORDS = 5
 PERCENT = 80
 #: A shingle is frequent if it recurs within a batch of texts and in so many documents of such batches.
-RECURS, FREQUENT, MOST_FREQUENT = 3, 40, 1 << 20
-CROWDED = 8  # members of an index entry that are still compared in all pairs
+RECURS, FREQUENT, MOST_FREQUENT = 2, 6, 1 << 20
+CROWDED = 8  # sets in an index entry from which on they are not paired one by one
+PART_SETS = 200  # of a cluster's sets, how many make up a part that is compared with others in one task
 BUCKET_ROWS = 500_000
 FILTER_BITS = 25
+SIZE_BITS = np.uint64(24)  # of a packed signature, for the size of its set
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -65,9 +66,14 @@ def least_overlap(n: np.ndarray | int, percent: int = PERCENT) -> np.ndarray | i
     return -(-percent * n // 100)
 
 
+def _size_step(n: np.ndarray | int, percent: int) -> np.ndarray:
+    """The step of a set's size on a scale where sets that may link are at most one step apart."""
+    return np.floor(np.log(np.maximum(n, 1)) / np.log(100 / percent) + 1e-9).astype(np.uint64)
+
+
 def _schemes(n: int, percent: int) -> tuple[int, int]:
     """Numbers of token classes for a set's size, so that two sets that may link have one in common."""
-    step = int(np.floor(np.log(n) / np.log(100 / percent) + 1e-9))
+    step = int(_size_step(n, percent))
     return tuple(max(1, int(0.3 * (100 / percent) ** s)) for s in (step, step + 1))
 
 
@@ -76,7 +82,9 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCEN
     needed = len(shingles) - int(least_overlap(len(shingles), percent)) + 1
     if len(shingles) < 2:
         return shingles[:0]  # links only with equal sets
-    is_frequent = np.isin(shingles, frequent, assume_unique=True)
+    is_frequent = np.zeros(len(shingles), bool)
+    if len(frequent):
+        is_frequent = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
     rare = shingles[~is_frequent]
     if len(rare) >= needed:
         return rare[:needed]
@@ -130,7 +138,7 @@ def _frequent_shingles(described: DataFrame) -> np.ndarray:
 
 
 def _entries(docs: DataFrame, frequent: np.ndarray, buckets: int, percent: int) -> DataFrame:
-    """Index entries of all sets as packed pairs of signature and set id, dealt into buckets by signature."""
+    """Index entries of all sets as packed pairs of signature, with the set's size, and set id, dealt into buckets by signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,10 +146,11 @@ def _entries(docs: DataFrame, frequent: np.ndarray, buckets: int, percent: int)
             for shingles in shingle_sets(batch.column(0)):
                 own = set_id(shingles)
                 if own not in seen:
-                    seen[own] = signatures(shingles, frequent, percent)
+                    size = np.uint64(min(len(shingles), (1 << int(SIZE_BITS)) - 1))
+                    seen[own] = signatures(shingles, frequent, percent) >> SIZE_BITS << SIZE_BITS | size
             marks = np.concatenate([*seen.values(), np.zeros(0, np.uint64)])
             owners = np.repeat(np.fromiter(seen.keys(), np.int64, len(seen)), [len(s) for s in seen.values()])
-            bucket = (mix(marks) % np.uint64(buckets)).astype(np.int64)
+            bucket = (mix(marks >> SIZE_BITS) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             pairs = np.column_stack([marks.view(np.int64), owners])[order]
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
@@ -151,79 +160,92 @@ def _entries(docs: DataFrame, frequent: np.ndarray, buckets: int, percent: int)
     return docs.mapInArrow(run, "bucket int, entries binary")
 
 
-def _candidates(table: pa.Table) -> pa.Table:
-    """Pairs to compare in one bucket (entry null), and the members of its crowded entries (v null)."""
-    entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), np.int64).reshape(-1, 2)
-    entries = entries[np.lexsort((entries[:, 1], entries[:, 0]))]
-    same = np.ones(len(entries), bool)
-    same[1:] = (entries[1:] != entries[:-1]).any(axis=1)
-    mark, owner = entries[same].T
-    starts = np.flatnonzero(np.append(True, mark[1:] != mark[:-1]))
-    sizes = np.diff(np.append(starts, len(mark)))
-    group = np.repeat(np.arange(len(starts)), sizes)
-    crowded = sizes[group] > CROWDED
-    pairs = [np.zeros((0, 2), np.int64)]
-    few = np.flatnonzero(~crowded & (sizes[group] > 1))
-    for apart in range(1, CROWDED):
-        a = few[few + apart < len(mark)]
-        a = a[group[a] == group[a + apart]]
-        pairs.append(np.column_stack([owner[a], owner[a + apart]]))
-    # Each crowded entry has a centre, chosen in one of four orders so that a set meets several.
-    many = np.flatnonzero(crowded)
-    place = mix(owner[many].view(np.uint64) + (mark[many].view(np.uint64) % np.uint64(4)))
-    order = np.lexsort((place, group[many]))
-    first = np.append(True, np.diff(group[many][order]) != 0)[: len(many)]
-    centre = owner[many][order][np.flatnonzero(first)[np.cumsum(first) - 1]] if len(many) else owner[:0]
-    pairs.append(np.column_stack([centre, owner[many][order]]))
-    found = np.concatenate(pairs)
-    found = np.unique(np.sort(found[found[:, 0] != found[:, 1]], axis=1), axis=0)
-    return pa.table(
-        {
-            "u": pa.array(np.append(found[:, 0], owner[many])),
-            "v": pa.concat_arrays([pa.array(found[:, 1]), pa.nulls(len(many), pa.int64())]),
-            "entry": pa.concat_arrays([pa.nulls(len(found), pa.int64()), pa.array(mark[many])]),
-        }
-    )
+def _grouped(mark: np.ndarray, *rest: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows in order of their mark, then of the other columns; with the number and the size of each row's group."""
+    order = np.lexsort((*reversed(rest), mark))
+    mark = mark[order]
+    group = np.cumsum(np.append(True, mark[1:] != mark[:-1])[: len(mark)]) - 1
+    return mark, *(r[order] for r in rest), group, np.bincount(group)[group] if len(group) else group
+
+
+def _candidates(percent: int):
+    """Pairs of sets in one bucket of the index that may link, or that tie others which may."""
+
+    def run(table: pa.Table) -> pa.Table:
+        entries = np.unique(np.frombuffer(b"".join(table.column("entries").to_pylist()), np.uint64).reshape(-1, 2), axis=0)
+        mark, size, owner = entries[:, 0] >> SIZE_BITS, (entries[:, 0] & ((np.uint64(1) << SIZE_BITS) - np.uint64(1))).astype(np.int64), entries[:, 1].view(np.int64)
+        mark, size, owner, _, members = _grouped(mark, size, owner)
+        # Only sets of similar size can link. A large entry is split by size, with every set in two neighbouring parts.
+        large = members > CROWDED
+        step = _size_step(size[large], percent)
+        parts = [mix(mark[large] + mix(step + i)) for i in (np.uint64(0), np.uint64(1))]
+        mark = np.concatenate([mark[~large], *parts])
+        size, owner = (np.concatenate([x[~large], x[large], x[large]]) for x in (size, owner))
+        mark, size, owner, group, members = _grouped(mark, size, owner)
+
+        pairs = [np.zeros((0, 2), np.int64)]
+        few = np.flatnonzero((members > 1) & (members <= CROWDED))
+        for apart in range(1, CROWDED):
+            a = few[few + apart < len(mark)]
+            a = a[(group[a] == group[a + apart]) & (100 * size[a] >= percent * size[np.minimum(a + apart, len(size) - 1)])]
+            pairs.append(np.column_stack([owner[a], owner[a + apart]]))
+        # The sets of a crowded entry are only tied to one of them, its centre: that puts them in one cluster.
+        many = np.flatnonzero(members > CROWDED)
+        order = np.lexsort((owner[many], group[many]))
+        first = np.append(True, np.diff(group[many][order]) != 0)[: len(many)]
+        centre = many[order][np.flatnonzero(first)[np.cumsum(first) - 1]] if len(many) else many
+        pairs.append(np.column_stack([owner[centre], owner[many[order]]]))
+        found = np.concatenate(pairs)
+        found = np.unique(np.sort(found[found[:, 0] != found[:, 1]], axis=1), axis=0)
+        return pa.table({"u": found[:, 0], "v": found[:, 1]})
+
+    return run
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Set id and shingles of the documents whose ids are listed. A small filter of bits keeps others from being moved."""
+    """Set id and packed shingles of the documents whose ids are listed, and of a few others that a small filter of bits lets pass."""
     bits = ids.select((F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS)) / 8).cast("int").alias("byte"), F.pmod(F.xxhash64("id"), F.lit(8)).cast("int").alias("bit"))
-    filled = bits.groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("bits")).toPandas()  # at most 2**22 bytes
+    filled = bits.groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("bits")).toPandas()  # at most 2**22 rows
     held = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     held[filled["byte"].to_numpy(int)] = filled["bits"].to_numpy(int)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            rows = batch.filter(pa.array((held[at // 8] >> (at % 8)) & 1 == 1))
-            sets = list(shingle_sets(rows.column(1)))
-            columns = [rows.column(0), pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "set_id", "shingles"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    marked = docs.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS)))
-    return marked.mapInArrow(run, f"id {kind}, set_id long, shingles binary").join(ids, "id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "shingles")
-
+            at = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            texts = batch.column(0).filter(pa.array((held[at // 8] >> (at % 8)) & 1 == 1))
+            sets = list(shingle_sets(texts))
+            packed = [np.sort((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array(packed, pa.binary())], ["set_id", "shingles"])
+
+    return docs.select("text", F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS))).mapInArrow(run, "set_id long, shingles binary")
+
+
+def _link_clusters(percent: int):
+    """Compares all sets of each cluster in a bucket, and links each to the smallest that it is connected with."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, clusters = (table.column(c).to_numpy() for c in ("set_id", "cluster"))
+        packed = table.column("shingles").to_pylist()
+        order = np.lexsort((ids, clusters))
+        found = ids.copy()
+        for rows in np.split(order, np.flatnonzero(np.diff(clusters[order])) + 1):
+            sets = [np.frombuffer(packed[r], np.uint32) for r in rows]
+            sizes = np.array([len(s) for s in sets])
+            _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
+            starts = np.cumsum(sizes) - sizes
+            root = np.arange(len(rows))
+            for i in range(1, len(rows)):
+                own = np.zeros(len(tokens), np.int32)
+                own[tokens[starts[i] : starts[i] + sizes[i]]] = 1
+                shared = np.add.reduceat(own[tokens[: starts[i]]], starts[:i])
+                near = 100 * shared >= percent * (sizes[:i] + sizes[i] - shared)
+                if near.any():
+                    joined = np.append(np.unique(root[:i][near]), i)
+                    root[np.isin(root, joined)] = joined[0]
+            found[rows] = ids[rows[root]]  # ids ascend within a cluster, so the first member is the smallest
+        return pa.table({"u": ids, "v": found}).filter(pa.array(ids != found))
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) of set ids whose sets reach the similarity."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                small, large = (a, b) if len(a) < len(b) else (b, a)
-                shared = 0
-                if 100 * len(small) >= percent * len(large):
-                    at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                    shared = int((large[at] == small).sum())
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    joined = pairs.join(sets.toDF("v", "b"), "v").join(sets.toDF("u", "a"), "u")
-    return joined.select("u", "v", "a", "b").mapInArrow(run, "u long, v long")
+    return run
 
 
 def group_near_documents(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -241,23 +263,18 @@ def group_near_documents(spark: SparkSession, docs: DataFrame, percent: int = PE
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 64 + total // 4 // BUCKET_ROWS
     entries = _entries(docs.select("text"), _frequent_shingles(described), buckets, percent)
-    found = materialize(spark, entries.groupBy("bucket").applyInArrow(_candidates, "u long, v long, entry long"), "shingle-candidates")
-    pairs = materialize(spark, found.where("entry is null").select("u", "v").distinct(), "shingle-pairs")
-    crowded = found.where("entry is not null").select(F.col("u").alias("set_id"), "entry")
-
-    members = pairs.select("u").union(pairs.select("v")).union(crowded.select("set_id")).distinct().toDF("set_id")
-    sets = materialize(spark, _sets_of(docs, materialize(spark, classes.join(members, "set_id").select(F.col("first").alias("id")), "shingle-members")), "shingle-members")
-    links = materialize(spark, _linked(pairs, sets, percent), "shingle-links")
-    components = connected_components(spark, links)
-
-    # Crowded entries whose members are in several components: only those may still be joined.
-    placed = materialize(spark, crowded.join(components, crowded["set_id"] == components["node"], "left").select("entry", "set_id", F.coalesce("component", "set_id").alias("component")), "shingle-crowded")
-    split = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("entry")
-    open_entries = materialize(spark, placed.join(split, "entry"), "shingle-open")
-    across = open_entries.toDF("entry", "u", "a").join(open_entries.toDF("entry", "v", "b"), "entry").where("a < b").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    more = materialize(spark, _linked(across.join(pairs, ["u", "v"], "left_anti"), sets, percent), "shingle-links")
-    if not more.isEmpty():
-        components = connected_components(spark, links.unionByName(more))
+    pairs = materialize(spark, entries.groupBy("bucket").applyInArrow(_candidates(percent), "u long, v long").distinct(), "shingle-pairs")
+
+    # Sets that such pairs connect form clusters. Each cluster's sets are compared in parts: every part with itself and the others.
+    clusters = materialize(spark, connected_components(spark, pairs), "shingle-clusters")
+    parts = materialize(spark, clusters.groupBy("component").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts")), "shingle-parts")
+    members = classes.join(clusters, classes["set_id"] == clusters["node"]).join(parts, "component").select("set_id", F.col("first").alias("id"), "component", "parts")
+    members = materialize(spark, members, "shingle-members")
+    own, other = F.pmod(F.xxhash64("set_id"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    sets = _sets_of(docs, members.select("id")).join(members.drop("id"), "set_id").select("set_id", "shingles", "component", own.alias("own"), other.alias("other"))
+    sets = sets.select("set_id", "shingles", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cluster"))
+    linked = sets.withColumn("bucket", F.pmod("cluster", F.lit(4 * buckets))).groupBy("bucket").applyInArrow(_link_clusters(percent), "u long, v long")
+    components = connected_components(spark, linked)
 
     placed = classes.join(components, classes["set_id"] == components["node"], "left").select("set_id", "first", F.coalesce("component", "set_id").alias("component"))
     placed = materialize(spark, placed, "shingle-placed")
