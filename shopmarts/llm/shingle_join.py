@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm.words import mix, window_hashes, word_batches
+from shopmarts.llm.words import few_rows, mix, window_hashes, word_batches
 from shopmarts.operators.clusters import connected_components
 from shopmarts.sources.store import materialize
 
@@ -110,7 +110,7 @@ def _describe(id_column: str, schema: pa.DataType):
     """Per document its size and class; per batch, in a row without a document, the shingles that recur in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = list(shingle_sets(batch.column(1)))
             sizes, ids = pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64())
             names = [id_column, "n_shingles", "set_id", "recurring", "counts"]
@@ -141,7 +141,7 @@ def _entries(docs: DataFrame, frequent: np.ndarray, buckets: int, percent: int)
     """Index entries of all sets as packed pairs of signature, with the set's size, and set id, dealt into buckets by signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             seen: dict[int, np.ndarray] = {}
             for shingles in shingle_sets(batch.column(0)):
                 own = set_id(shingles)
@@ -210,7 +210,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     held[filled["byte"].to_numpy(int)] = filled["bits"].to_numpy(int)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             at = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             texts = batch.column(0).filter(pa.array((held[at // 8] >> (at % 8)) & 1 == 1))
             sets = list(shingle_sets(texts))

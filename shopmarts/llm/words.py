@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _random = np.random.default_rng(20240229)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -39,7 +39,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The base's powers below n, and those of its inverse modulo 2**64."""
     inverse = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -49,7 +49,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(CHUNK_BYTES.bit_length(), int(n + 1).bit_length()))
+    return _powers(max(CHUNK_BYTES, 1 << int(n).bit_length()))
 
 
 @dataclass
@@ -72,6 +72,13 @@ class WordBatch:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], most: int = 2500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that keeps something of each text until its batch is done."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, most):
+            yield batch.slice(first, most)
+
+
 def chunks_of_text(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Cuts a column of texts into runs of rows of about `most` bytes; a longer text is a run by itself.
 
