@@ -14,15 +14,15 @@ from pyspark.sql import types as T
 # optional seconds with up to six fraction digits) and an ignored zone suffix.
 ISO_DATETIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 # First date-shaped substring, as used when hire dates carry surrounding words.
 DATE_SUBSTRING_PATTERN = r"\d{4}-\d{2}-\d{2}"
 # US month/day/year and day-month-abbreviation-year forms accepted for hire dates.
-US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
-DAY_MONTH_NAME_PATTERN = r"^\d{2}-[A-Za-z]{3}-\d{4}$"
+US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+DAY_MONTH_NAME_PATTERN = r"^\d{2}-[A-Za-z]{3}-\d{4}\z"
 # A plain signed decimal number: digits with an optional point, nothing else.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 # Characters kept from an expense amount before it is read as a number.
 AMOUNT_STRIP_PATTERN = r"[^0-9.-]"
 

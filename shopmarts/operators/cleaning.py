@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from shopmarts.functions import embedded_iso_date, is_blank, plain_decimal, stripped_amount
 from shopmarts.functions.parsing import AMOUNT_STRIP_PATTERN
-from shopmarts.functions.sql_text import stripped_amount_sql
 
 _TEXT = T.StringType()
 
@@ -122,26 +121,3 @@ def clean_hr_joins(raw: DataFrame) -> DataFrame:
 def clean_hr_quits(raw: DataFrame) -> DataFrame:
     """Quit rows: employee id and quit date, placeholder dates included."""
     return raw.select("employee_id", F.col("quit_date").cast(T.DateType()).alias("quit_date"))
-
-
-# Reference SQL (DuckDB, raw tables registered under their names).
-CLEAN_SESSIONS_SQL = "SELECT client_id, ip, os, session_at, CAST(session_id AS VARCHAR) AS session_id FROM web_sessions"
-CLEAN_PAGE_VIEWS_SQL = "SELECT CAST(session_id AS VARCHAR) AS session_id, page_name FROM page_views"
-CLEAN_ITEM_VIEWS_SQL = """
-SELECT CAST(session_id AS VARCHAR) AS session_id, item_name, item_view_at AS item_view_at_ts,
-       add_to_cart_quantity, remove_from_cart_quantity, price_per_unit
-FROM item_views
-"""
-CLEAN_RETURNS_SQL = "SELECT order_id, returned_at AS returned_date, is_refunded FROM order_returns"
-CLEAN_HR_JOINS_SQL = """
-SELECT employee_id, TRY_CAST(regexp_extract(hire_date, '\\d{4}-\\d{2}-\\d{2}') AS DATE) AS hire_date,
-       city, annual_salary, title
-FROM hr_joins
-"""
-CLEAN_HR_QUITS_SQL = "SELECT employee_id, quit_date FROM hr_quits"
-EXPENSE_AMOUNT_REJECTS_SQL = f"""
-SELECT "date" AS expense_date, expense_type, expense_amount
-FROM expenses
-WHERE nullif(trim(expense_type), '') IS NOT NULL AND nullif(trim(expense_amount), '') IS NOT NULL
-  AND {stripped_amount_sql('expense_amount')} IS NULL
-"""

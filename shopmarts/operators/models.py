@@ -104,21 +104,19 @@ def _time_features(df: DataFrame, origin) -> DataFrame:
 _TIME_INPUTS = ["t", *[f"dow_{k}" for k in range(2, 8)]]
 
 
-def daily_revenue_forecast(
-    dim_finance_df: DataFrame, horizon_days: int = 28, history_days: int = 365, value: str = "net_revenue"
-) -> DataFrame:
+def daily_revenue_forecast(dim_finance_df: DataFrame, horizon_days: int = 28, half_life_days: int = 180, value: str = "net_revenue") -> DataFrame:
     """Forecast a daily measure for ``horizon_days`` days after the calendar.
 
-    A linear trend plus day-of-week effects is fitted by least squares on
-    the last ``history_days`` calendar days, then evaluated on the following
-    days.  Returns (finance_date, horizon_day, predicted_net_revenue).
+    A linear trend plus day-of-week effects is fitted by least squares on the
+    whole calendar, then evaluated on the following days.  A day's weight halves
+    with every ``half_life_days`` of age.  Returns (finance_date, horizon_day, predicted_net_revenue).
     """
     last = dim_finance_df.agg(F.max("finance_date").alias("last_day"))
     origin = last.scalar()
-    history = dim_finance_df.where(F.col("finance_date") > F.date_sub(origin, history_days))
-    train = _time_features(history, origin).select(*_TIME_INPUTS, F.col(value).cast(T.DoubleType()).alias("y"))
+    weight = F.pow(F.lit(2.0), F.col("t") / half_life_days)
+    train = _time_features(dim_finance_df, origin).select(*_TIME_INPUTS, F.col(value).cast(T.DoubleType()).alias("y"), weight.alias("weight"))
     assembler = VectorAssembler(inputCols=_TIME_INPUTS, outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="y", regParam=0.0, solver="normal").fit(assembler.transform(train))
+    model = LinearRegression(featuresCol="features", labelCol="y", weightCol="weight", regParam=0.0, solver="normal").fit(assembler.transform(train))
     future = last.select(
         "last_day", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon_day")
     ).withColumn("finance_date", F.date_add(F.col("last_day"), F.col("horizon_day")))

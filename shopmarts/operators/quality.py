@@ -26,21 +26,6 @@ from shopmarts.functions import (
     whole_text_date,
 )
 from shopmarts.functions.business import MONEY
-from shopmarts.functions.sql_text import (
-    CLEAN_EXPENSES_SQL,
-    CLEAN_ORDERS_SQL,
-    iso_timestamp_sql,
-    plain_decimal_sql,
-    stripped_amount_sql,
-    whole_text_date_sql,
-)
-from shopmarts.operators.clients import DIM_CLIENT_SQL
-from shopmarts.operators.finance import DIM_FINANCE_SQL
-from shopmarts.operators.orders import FACT_ORDER_SQL
-from shopmarts.operators.products import DIM_SKU_SQL
-from shopmarts.operators.sessions import FACT_SESSION_SQL
-from shopmarts.operators.workforce import DIM_EMPLOYEE_SQL
-from shopmarts.reporting import FRESHNESS_CLOCK
 from shopmarts.sources.schemas import FRESHNESS_DAYS, LOAD_TIME, SOURCE_SCHEMAS
 
 
@@ -134,8 +119,8 @@ def source_freshness(sources: dict[str, DataFrame], now, thresholds: dict[str, t
             ).withColumn(
                 "status",
                 F.when(F.col("max_loaded_at").isNull(), "error")
-                .when(F.col("age_seconds") > error_days * 86400, "error")
-                .when(F.col("age_seconds") > warn_days * 86400, "warn")
+                .when(F.col("max_loaded_at") < clock - F.expr(f"interval {error_days} days"), "error")
+                .when(F.col("max_loaded_at") < clock - F.expr(f"interval {warn_days} days"), "warn")
                 .otherwise("pass"),
             )
         )
@@ -260,113 +245,4 @@ def late_arrivals_by_source(sources: dict[str, DataFrame], lateness_hours: int =
     return _union(frames)
 
 
-# Reference SQL (DuckDB, raw tables registered under their names).
-_MART_SQL = {
-    "fact_session": (FACT_SESSION_SQL, "session_id"),
-    "fact_order": (FACT_ORDER_SQL, "order_id"),
-    "dim_client": (DIM_CLIENT_SQL, "client_id"),
-    "dim_sku": (DIM_SKU_SQL, "item_name"),
-    "dim_employee": (DIM_EMPLOYEE_SQL, "employee_id"),
-    "dim_finance": (DIM_FINANCE_SQL, "finance_date"),
-}
-
-MART_KEY_TESTS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{mart}' AS mart, '{key}' AS key_column, t.test, t.failures,
-       CASE WHEN t.failures = 0 THEN 'pass' ELSE 'fail' END AS status
-FROM (
-    SELECT 'unique' AS test, (SELECT count(*) FROM (SELECT {key} FROM ({sql}) AS m WHERE {key} IS NOT NULL
-                                                    GROUP BY {key} HAVING count(*) > 1) AS d) AS failures
-    UNION ALL
-    SELECT 'not_null', (SELECT count(*) FROM ({sql}) AS m WHERE {key} IS NULL)
-) AS t"""
-    for mart, (sql, key) in _MART_SQL.items()
-)
-
-UNIQUE_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{mart}' AS mart, CAST({key} AS VARCHAR) AS key_value, count(*) AS occurrences
-FROM ({sql}) AS m WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"""
-    for mart, (sql, key) in _MART_SQL.items()
-)
-
-NULL_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{mart}' AS mart, count(*) FILTER (WHERE {key} IS NULL) AS null_rows FROM ({sql}) AS m"
-    for mart, (sql, key) in _MART_SQL.items()
-)
-
-SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{name}' AS source, max(_fivetran_synced) AS max_loaded_at,
-       (epoch_us(TIMESTAMP '{FRESHNESS_CLOCK}') - epoch_us(max(_fivetran_synced))) // 1000000 AS age_seconds,
-       CASE WHEN max(_fivetran_synced) IS NULL THEN 'error'
-            WHEN (epoch_us(TIMESTAMP '{FRESHNESS_CLOCK}') - epoch_us(max(_fivetran_synced))) // 1000000 > {error} * 86400 THEN 'error'
-            WHEN (epoch_us(TIMESTAMP '{FRESHNESS_CLOCK}') - epoch_us(max(_fivetran_synced))) // 1000000 > {warn} * 86400 THEN 'warn'
-            ELSE 'pass' END AS status
-FROM {name}"""
-    for name, (warn, error) in FRESHNESS_DAYS.items()
-)
-
-ORPHAN_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{relation}' AS relation, count(*) AS total_rows, count(*) FILTER (WHERE c.{ref} IS NULL) AS null_rows,
-       count(*) FILTER (WHERE c.{ref} IS NOT NULL AND c.{ref} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS orphan_rows
-FROM {child} AS c"""
-    for relation, child, ref, parent, key in REFERENCES
-)
-
-UNPARSEABLE_VALUES_REPORT_SQL = f"""
-SELECT 'web_sessions.session_at' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE session_at IS NULL) AS null_values,
-       count(*) FILTER (WHERE session_at IS NOT NULL AND {iso_timestamp_sql('session_at')} IS NULL) AS bad_values
-FROM web_sessions
-UNION ALL
-SELECT 'web_orders.shipping_cost', count(*), count(*) FILTER (WHERE shipping_cost IS NULL),
-       count(*) FILTER (WHERE shipping_cost IS NOT NULL AND {plain_decimal_sql('shipping_cost')} IS NULL)
-FROM web_orders
-UNION ALL
-SELECT 'expenses.expense_amount', count(*), count(*) FILTER (WHERE expense_amount IS NULL),
-       count(*) FILTER (WHERE expense_amount IS NOT NULL AND {stripped_amount_sql('expense_amount')} IS NULL)
-FROM expenses
-WHERE nullif(trim(expense_type), '') IS NOT NULL AND nullif(trim(expense_amount), '') IS NOT NULL
-UNION ALL
-SELECT 'hr_joins.hire_date', count(*), count(*) FILTER (WHERE hire_date IS NULL),
-       count(*) FILTER (WHERE hire_date IS NOT NULL AND {whole_text_date_sql('hire_date')} IS NULL)
-FROM hr_joins
-"""
-
 _DATA_COLUMNS = {name: [f for f in schema.fieldNames() if f != LOAD_TIME] for name, schema in SOURCE_SCHEMAS.items()}
-
-DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{name}' AS source, (SELECT count(*) FROM {name}) AS total_rows,
-       (SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {name}) AS d) AS distinct_rows,
-       (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {name}) AS d) AS repeated_rows"""
-    for name, cols in _DATA_COLUMNS.items()
-)
-
-EXPENSE_TYPE_AUDIT_SQL = f"""
-SELECT lower(trim(expense_type)) AS type_normalized, count(*) AS rows,
-       CAST(sum(coalesce(expense_amount, 0)) AS DECIMAL(38,2)) AS amount_total,
-       count(*) FILTER (WHERE expense_amount IS NULL) AS unparsed_rows,
-       coalesce(lower(trim(expense_type)) IN ('tech tool', 'warehouse', 'other', 'hr'), false) AS in_finance
-FROM ({CLEAN_EXPENSES_SQL}) AS e GROUP BY 1
-"""
-
-REFUND_VOCABULARY_AUDIT_SQL = """
-SELECT is_refunded, count(*) AS rows,
-       CAST(CASE WHEN lower(is_refunded) = 'yes' THEN 1 ELSE 0 END AS INTEGER) AS refund_for_orders,
-       CAST(CASE WHEN lower(is_refunded) = 'true' THEN 1 ELSE 0 END AS INTEGER) AS refund_for_products
-FROM order_returns GROUP BY is_refunded
-"""
-
-ORDER_CONFLICT_REPORT_SQL = f"""
-SELECT order_id, count(*) AS versions, count(DISTINCT session_id) AS sessions
-FROM ({CLEAN_ORDERS_SQL}) AS o WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2
-"""
-
-LATE_ARRIVALS_BY_SOURCE_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{name}' AS source, CAST(_fivetran_synced AS DATE) AS load_date, count(*) AS rows,
-       count(*) FILTER (WHERE {event} IS NOT NULL AND _fivetran_synced > {event} + INTERVAL 24 HOUR) AS late_rows,
-       count(*) FILTER (WHERE {event} IS NULL) AS no_event_time
-FROM {name} GROUP BY 2"""
-    for name, event in (
-        ("web_sessions", iso_timestamp_sql("session_at")),
-        ("item_views", "item_view_at"),
-        ("web_orders", "order_at"),
-    )
-)

@@ -15,13 +15,6 @@ from pyspark.sql import types as T
 
 from shopmarts.functions import daily_salary_rate, iso_timestamp, month_start
 from shopmarts.functions.business import MONEY, MONEY6
-from shopmarts.functions.sql_text import daily_rate_sql, whole_text_date_sql
-from shopmarts.operators.finance import DIM_FINANCE_SQL, FINANCE_CALENDAR_SQL
-from shopmarts.operators.orders import FACT_ORDER_SQL, SESSION_BASKETS_SQL
-from shopmarts.operators.products import DIM_SKU_SQL
-from shopmarts.operators.sessions import FACT_SESSION_SQL
-from shopmarts.operators.workforce import DIM_EMPLOYEE_SQL, EMPLOYMENT_INTERVALS_SQL
-from shopmarts.reporting import PERIOD_CLOSE
 
 
 def _order_sessions(fact_order_df: DataFrame) -> DataFrame:
@@ -368,211 +361,3 @@ def approx_order_value_quantiles(fact_order_df: DataFrame, accuracy: int = 10_00
         .agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
         .select("month", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
-
-
-# Reference SQL (DuckDB, raw tables registered under their names), each
-# report written directly over the reference SQL of the marts it reads.
-_FS = f"({FACT_SESSION_SQL})"
-_FO = f"({FACT_ORDER_SQL})"
-_FIN = f"({DIM_FINANCE_SQL})"
-
-SESSION_ORDER_ROLLUP_SQL = f"""
-SELECT s.session_id, CAST(count(o.session_id) AS BIGINT) AS total_orders,
-       min(o.order_at_ts) AS first_order_at, max(o.order_at_ts) AS last_order_at,
-       CAST(coalesce(sum(coalesce(o.shipping_cost, 0)), 0) AS DECIMAL(38,2)) AS total_shipping_cost,
-       CAST(CASE WHEN count(o.session_id) > 0 THEN 1 ELSE 0 END AS INTEGER) AS has_order
-FROM {_FS} AS s LEFT JOIN {_FO} AS o ON s.session_id = o.session_id
-GROUP BY s.session_id
-"""
-
-DAILY_SESSION_FUNNEL_SQL = f"""
-SELECT CAST(session_at_ts AS DATE) AS session_date, count(*) AS sessions,
-       count(*) FILTER (WHERE has_page_view = 1) AS sessions_with_page_view,
-       count(*) FILTER (WHERE has_item_view = 1) AS sessions_with_item_view,
-       count(*) FILTER (WHERE has_add_to_cart = 1) AS sessions_with_cart,
-       count(*) FILTER (WHERE session_id IN (SELECT session_id FROM {_FO} AS o WHERE session_id IS NOT NULL)) AS sessions_with_order
-FROM {_FS} AS s
-WHERE session_at_ts IS NOT NULL
-GROUP BY 1
-"""
-
-CART_ABANDONMENT_DAILY_SQL = f"""
-WITH carts AS (
-    SELECT s.session_id, CAST(s.session_at_ts AS DATE) AS session_date,
-           s.session_id IN (SELECT session_id FROM {_FO} AS o WHERE session_id IS NOT NULL) AS ordered
-    FROM {_FS} AS s
-    WHERE s.session_at_ts IS NOT NULL AND s.has_add_to_cart = 1
-)
-SELECT c.session_date, count(*) AS cart_sessions, count(*) FILTER (WHERE NOT c.ordered) AS abandoned_sessions,
-       CAST(coalesce(sum(CASE WHEN NOT c.ordered THEN coalesce(b.gross_item_revenue, 0) ELSE 0 END), 0) AS DECIMAL(38,2)) AS abandoned_value
-FROM carts AS c LEFT JOIN ({SESSION_BASKETS_SQL}) AS b ON c.session_id = b.session_id
-GROUP BY c.session_date
-"""
-
-SESSIONS_BY_OS_DAY_SQL = f"""
-SELECT os, CAST(session_at_ts AS DATE) AS session_date, count(*) AS sessions, count(DISTINCT client_id) AS clients
-FROM {_FS} AS s WHERE session_at_ts IS NOT NULL GROUP BY 1, 2
-"""
-
-CLIENT_COHORT_RETENTION_SQL = f"""
-WITH active AS (
-    SELECT DISTINCT client_id, CAST(date_trunc('month', CAST(session_at_ts AS DATE)) AS DATE) AS active_month
-    FROM {_FS} AS s WHERE client_id IS NOT NULL AND session_at_ts IS NOT NULL
-), cohorts AS (
-    SELECT client_id, min(active_month) AS cohort_month FROM active GROUP BY client_id
-), sizes AS (
-    SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month
-)
-SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.active_month) AS INTEGER) AS month_offset,
-       count(*) AS active_clients, any_value(z.cohort_size) AS cohort_size
-FROM active AS a JOIN cohorts AS c USING (client_id) JOIN sizes AS z ON z.cohort_month = c.cohort_month
-GROUP BY 1, 2
-"""
-
-CLIENT_ORDER_VALUE_SQL = f"""
-SELECT client_id, count(*) AS orders, CAST(sum(gross_item_revenue) AS DECIMAL(38,2)) AS gross_revenue,
-       CAST(sum(net_item_revenue) AS DECIMAL(38,2)) AS net_revenue,
-       count(*) FILTER (WHERE is_refunded_flag = 1) AS refunded_orders,
-       min(order_at_ts) AS first_order_at, max(order_at_ts) AS last_order_at
-FROM {_FO} AS o GROUP BY client_id
-"""
-
-STATE_MONTH_REVENUE_SQL = f"""
-SELECT state, CAST(date_trunc('month', CAST(order_at_ts AS DATE)) AS DATE) AS month, count(*) AS orders,
-       CAST(sum(net_item_revenue) AS DECIMAL(38,2)) AS net_revenue,
-       CAST(sum(coalesce(shipping_cost, 0)) AS DECIMAL(38,2)) AS shipping_cost
-FROM {_FO} AS o GROUP BY 1, 2
-"""
-
-PAYMENT_METHOD_MONTH_MIX_SQL = f"""
-WITH m AS (
-    SELECT payment_method, CAST(date_trunc('month', CAST(order_at_ts AS DATE)) AS DATE) AS month, count(*) AS orders,
-           CAST(sum(gross_item_revenue) AS DECIMAL(38,2)) AS gross_revenue
-    FROM {_FO} AS o WHERE order_at_ts IS NOT NULL GROUP BY 1, 2
-)
-SELECT payment_method, month, orders, gross_revenue,
-       CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY month) AS order_share
-FROM m
-"""
-
-RETURN_DELAY_BY_MONTH_SQL = f"""
-SELECT CAST(date_trunc('month', CAST(order_at_ts AS DATE)) AS DATE) AS month, count(*) AS returned_orders,
-       count(*) FILTER (WHERE is_refunded_flag = 1) AS refunded_orders,
-       avg(CAST(returned_date - CAST(order_at_ts AS DATE) AS DOUBLE)) AS avg_days_to_return
-FROM {_FO} AS o WHERE returned_date IS NOT NULL AND order_at_ts IS NOT NULL GROUP BY 1
-"""
-
-MONTHLY_PNL_SQL = f"""
-SELECT CAST(date_trunc('month', finance_date) AS DATE) AS month, count(*) AS days,
-       CAST(sum(gross_revenue) AS DECIMAL(38,2)) AS gross_revenue, CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue,
-       CAST(sum(total_costs_booked) AS DECIMAL(38,2)) AS total_costs_booked,
-       CAST(sum(total_costs_estimated) AS DECIMAL(38,6)) AS total_costs_estimated,
-       CAST(sum(booked_profit) AS DECIMAL(38,2)) AS booked_profit, CAST(sum(estimated_profit) AS DECIMAL(38,6)) AS estimated_profit,
-       count(*) FILTER (WHERE active_employee_count > 0) AS payroll_days
-FROM {_FIN} AS f GROUP BY 1
-"""
-
-FINANCE_RUNNING_TOTALS_SQL = f"""
-SELECT finance_date,
-       CAST(sum(net_revenue) OVER w AS DECIMAL(38,2)) AS cumulative_net_revenue,
-       CAST(sum(booked_profit) OVER w AS DECIMAL(38,2)) AS cumulative_booked_profit,
-       CAST(sum(estimated_profit) OVER w AS DECIMAL(38,6)) AS cumulative_estimated_profit
-FROM {_FIN} AS f
-WINDOW w AS (ORDER BY finance_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-"""
-
-TOP_ITEMS_BY_NET_REVENUE_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY net_revenue DESC, item_name ASC) AS INTEGER) AS rank,
-       item_name, net_revenue, net_units_sold
-FROM ({DIM_SKU_SQL}) AS s
-WHERE net_revenue IS NOT NULL AND item_name IS NOT NULL
-ORDER BY net_revenue DESC, item_name ASC
-LIMIT 20
-"""
-
-ITEM_PAIR_CO_ADDS_SQL = """
-WITH adds AS (
-    SELECT DISTINCT session_id, item_name FROM item_views
-    WHERE session_id IS NOT NULL AND item_name IS NOT NULL AND add_to_cart_quantity > 0
-)
-SELECT a.item_name AS item_a, b.item_name AS item_b, count(*) AS sessions
-FROM adds AS a JOIN adds AS b ON a.session_id = b.session_id AND a.item_name < b.item_name
-GROUP BY 1, 2
-"""
-
-HEADCOUNT_BY_TITLE_MONTH_SQL = f"""
-WITH months AS (
-    SELECT CAST(last_day(DATE '{PERIOD_CLOSE}' - INTERVAL (23 - m) MONTH) AS DATE) AS month_end FROM range(24) AS r(m)
-)
-SELECT m.month_end, e.title, count(DISTINCT e.employee_id) AS active_employees
-FROM months AS m
-JOIN (
-    SELECT employee_id, {whole_text_date_sql('hire_date')} AS hire_date, quit_date, title
-    FROM ({DIM_EMPLOYEE_SQL}) AS d
-    WHERE {whole_text_date_sql('hire_date')} IS NOT NULL
-) AS e ON e.hire_date <= m.month_end AND (e.quit_date IS NULL OR m.month_end <= e.quit_date)
-GROUP BY 1, 2
-"""
-
-PAYROLL_BY_CITY_MONTH_SQL = f"""
-SELECT e.city, CAST(date_trunc('month', d.finance_date) AS DATE) AS month,
-       CAST(sum({daily_rate_sql('e.annual_salary')}) AS DECIMAL(38,6)) AS payroll, count(*) AS employee_days
-FROM ({FINANCE_CALENDAR_SQL}) AS d
-JOIN (
-    SELECT {whole_text_date_sql('hire_date')} AS hire_date, quit_date, city, annual_salary
-    FROM ({DIM_EMPLOYEE_SQL}) AS x
-    WHERE {whole_text_date_sql('hire_date')} IS NOT NULL
-) AS e ON d.finance_date >= e.hire_date AND (e.quit_date IS NULL OR d.finance_date <= e.quit_date)
-GROUP BY 1, 2
-"""
-
-ACTIVE_ROSTER_AS_OF_SQL = f"""
-SELECT employee_id, count(*) AS active_rows, CAST(sum({daily_rate_sql('annual_salary')}) AS DECIMAL(38,6)) AS daily_rate
-FROM ({EMPLOYMENT_INTERVALS_SQL}) AS e
-WHERE hire_date <= DATE '{PERIOD_CLOSE}' AND (quit_date IS NULL OR quit_date >= DATE '{PERIOD_CLOSE}')
-GROUP BY employee_id
-"""
-
-ITEM_ACTIVITY_HOURLY_SQL = """
-SELECT item_name, date_trunc('hour', item_view_at) AS hour_start, count(*) AS views,
-       count(*) FILTER (WHERE add_to_cart_quantity > 0) AS add_events,
-       CAST(sum(CASE WHEN add_to_cart_quantity > 0 THEN add_to_cart_quantity ELSE 0 END) AS BIGINT) AS units_added
-FROM item_views WHERE item_view_at IS NOT NULL GROUP BY 1, 2
-"""
-
-CLIENT_LIFETIME_VALUE_SQL = f"""
-WITH monthly AS (
-    SELECT client_id, CAST(date_trunc('month', CAST(order_at_ts AS DATE)) AS DATE) AS order_month, count(*) AS orders,
-           CAST(sum(net_item_revenue) AS DECIMAL(38,2)) AS net_revenue
-    FROM {_FO} AS o WHERE client_id IS NOT NULL AND order_at_ts IS NOT NULL GROUP BY 1, 2
-)
-SELECT client_id, min(order_month) OVER (PARTITION BY client_id) AS first_order_month,
-       CAST(datediff('month', min(order_month) OVER (PARTITION BY client_id), order_month) AS INTEGER) AS month_offset,
-       orders, net_revenue,
-       CAST(sum(net_revenue) OVER (PARTITION BY client_id ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS cumulative_net_revenue
-FROM monthly
-"""
-
-SESSION_CONVERSION_BY_OS_SQL = f"""
-SELECT lower(trim(os)) AS os, CAST(date_trunc('month', CAST(session_at_ts AS DATE)) AS DATE) AS month, count(*) AS sessions,
-       count(*) FILTER (WHERE has_add_to_cart = 1) AS cart_sessions,
-       count(*) FILTER (WHERE session_id IN (SELECT session_id FROM {_FO} AS o WHERE session_id IS NOT NULL)) AS ordering_sessions,
-       CAST(count(*) FILTER (WHERE session_id IN (SELECT session_id FROM {_FO} AS o WHERE session_id IS NOT NULL)) AS DOUBLE) / count(*) AS conversion_rate
-FROM {_FS} AS s WHERE session_at_ts IS NOT NULL GROUP BY 1, 2
-"""
-
-BASKET_SIZE_DISTRIBUTION_SQL = f"""
-SELECT CAST(date_trunc('month', CAST(order_at_ts AS DATE)) AS DATE) AS month, unique_items_ordered AS basket_items, count(*) AS orders
-FROM {_FO} AS o WHERE order_at_ts IS NOT NULL GROUP BY 1, 2
-"""
-
-REFUND_RATE_BY_ITEM_SQL = f"""
-WITH items AS (
-    SELECT DISTINCT CAST(session_id AS VARCHAR) AS session_id, item_name FROM item_views
-    WHERE add_to_cart_quantity > 0 AND session_id IS NOT NULL
-)
-SELECT i.item_name, count(*) AS orders, count(*) FILTER (WHERE o.is_refunded_flag = 1) AS refunded_orders,
-       CAST(count(*) FILTER (WHERE o.is_refunded_flag = 1) AS DOUBLE) / count(*) AS refund_rate
-FROM {_FO} AS o JOIN items AS i ON o.session_id = i.session_id
-GROUP BY i.item_name
-"""

@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from shopmarts.functions import daily_salary_rate, whole_text_date
 from shopmarts.functions.business import MONEY6
-from shopmarts.functions.sql_text import whole_text_date_sql
 
 DIM_EMPLOYEE_COLUMNS = ("employee_id", "hire_date", "quit_date", "city", "annual_salary", "title")
 
@@ -57,17 +56,3 @@ def active_roster_as_of(intervals: DataFrame, as_of) -> DataFrame:
             F.sum(daily_salary_rate("annual_salary")).cast(MONEY6).alias("daily_rate"),
         )
     )
-
-
-# Reference SQL (DuckDB, raw tables registered under their names).
-DIM_EMPLOYEE_SQL = """
-SELECT j.employee_id, j.hire_date, q.quit_date, j.city, j.annual_salary, j.title
-FROM hr_joins AS j
-LEFT JOIN hr_quits AS q ON j.employee_id = q.employee_id
-"""
-
-EMPLOYMENT_INTERVALS_SQL = f"""
-SELECT employee_id, annual_salary, {whole_text_date_sql('hire_date')} AS hire_date, quit_date
-FROM ({DIM_EMPLOYEE_SQL}) AS e
-WHERE {whole_text_date_sql('hire_date')} IS NOT NULL
-"""

@@ -43,36 +43,12 @@ _SEQ = "seq"
 BUCKETS_CONF = "spark.shopmarts.buckets"
 
 
-TARGET_BUCKET_BYTES = 256 * 1024 * 1024
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for new incremental state: ``spark.shopmarts.buckets``, else the session's shuffle partitions.
 
-
-def default_buckets(spark: SparkSession, input_bytes: int | None = None) -> int:
-    """Bucket count for new incremental state.
-
-    The session's ``spark.shopmarts.buckets`` if set; otherwise about one
-    bucket per 256 MB of input when its size is known, at most the session's
-    shuffle partition count (which grows with the cluster).  A table keeps the
-    count it was created with.
+    It does not depend on the first input, which may be empty; a table keeps the count it was created with.
     """
-    configured = spark.conf.get(BUCKETS_CONF, None)
-    if configured:
-        return int(configured)
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if input_bytes is None:
-        return cap
-    return max(1, min(cap, -(-input_bytes // TARGET_BUCKET_BYTES)))
-
-
-def input_bytes(spark: SparkSession, paths) -> int:
-    """Total size of the files under the given paths."""
-    Path = spark._jvm.org.apache.hadoop.fs.Path
-    total = 0
-    for p in paths:
-        path = Path(p)
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if fs.exists(path):
-            total += fs.getContentSummary(path).getLength()
-    return total
+    return int(spark.conf.get(BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def feed_tag(location: str) -> str:

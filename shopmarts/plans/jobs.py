@@ -546,12 +546,8 @@ def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 # Incremental upserts -----------------------------------------------------
 
 
-def _buckets(spark: SparkSession, source_dir: str, names) -> int:
-    return incremental.default_buckets(spark, incremental.input_bytes(spark, [source_path(source_dir, n) for n in names]))
-
-
 def _updater(kind, spark: SparkSession, source_dir: str, table: str):
-    return kind(spark, TableStore(spark), table, _buckets(spark, source_dir, kind.sources))
+    return kind(spark, TableStore(spark), table)
 
 
 def incremental_session_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -584,26 +580,23 @@ def _drain(query) -> None:
 def stream_fact_session(spark: SparkSession, source_dir: str) -> DataFrame:
     """Session mart maintained from the three source streams; processes what has arrived, then returns it."""
     store, table, checkpoint = _stream_names(spark, source_dir, "fact_session_stream")
-    buckets = _buckets(spark, source_dir, incremental.SessionMartUpdater.sources)
-    _drain(streams.maintain_fact_session(spark, source_dir, store, table, checkpoint, buckets=buckets))
+    _drain(streams.maintain_fact_session(spark, source_dir, store, table, checkpoint))
     return incremental.SessionMartUpdater(spark, store, table).current()
 
 
 def stream_fact_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order mart upserted from the four source streams."""
     store, table, checkpoint = _stream_names(spark, source_dir, "fact_order_stream")
-    buckets = _buckets(spark, source_dir, incremental.OrderMartUpdater.sources)
-    _drain(streams.maintain_fact_order(spark, source_dir, store, table, checkpoint, buckets=buckets))
+    _drain(streams.maintain_fact_order(spark, source_dir, store, table, checkpoint))
     return incremental.OrderMartUpdater(spark, store, table).current()
 
 
 def stream_daily_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live daily revenue of the streamed order mart, revised as returns arrive."""
     store, table, checkpoint = _stream_names(spark, source_dir, "daily_revenue_stream")
-    buckets = _buckets(spark, source_dir, incremental.OrderMartUpdater.sources)
     _drain(
         streams.maintain_fact_order(
-            spark, source_dir, store, f"{table}__orders", checkpoint, buckets=buckets, daily_revenue_table=table
+            spark, source_dir, store, f"{table}__orders", checkpoint, daily_revenue_table=table
         )
     )
     return streams.daily_revenue_view(store, table)
@@ -619,6 +612,5 @@ def stream_expense_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_item_activity_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly product activity maintained from the item-view stream."""
     store, table, checkpoint = _stream_names(spark, source_dir, "item_activity_stream")
-    buckets = _buckets(spark, source_dir, ("item_views",))
-    _drain(streams.maintain_item_activity_hourly(spark, source_dir, store, table, checkpoint, buckets=buckets))
+    _drain(streams.maintain_item_activity_hourly(spark, source_dir, store, table, checkpoint))
     return streams.item_activity_table(spark, store, table).read()

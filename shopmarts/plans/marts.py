@@ -13,20 +13,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shopmarts.functions.sql_text import CLEAN_EXPENSES_SQL, CLEAN_ORDERS_SQL
 from shopmarts.operators import cleaning
-from shopmarts.operators.clients import DIM_CLIENT_SQL, dim_client
-from shopmarts.operators.finance import (
-    DEFAULT_MAX_DAYS,
-    DIM_FINANCE_SQL,
-    daily_expense_pivot,
-    daily_revenue,
-    dim_finance_from_daily,
-)
-from shopmarts.operators.orders import FACT_ORDER_SQL, fact_order
-from shopmarts.operators.products import DIM_SKU_SQL, dim_sku
-from shopmarts.operators.sessions import FACT_SESSION_SQL, fact_session
-from shopmarts.operators.workforce import DIM_EMPLOYEE_SQL, dim_employee
+from shopmarts.operators.clients import dim_client
+from shopmarts.operators.finance import DEFAULT_MAX_DAYS, daily_expense_pivot, daily_revenue, dim_finance_from_daily
+from shopmarts.operators.orders import fact_order
+from shopmarts.operators.products import dim_sku
+from shopmarts.operators.sessions import fact_session
+from shopmarts.operators.workforce import dim_employee
 from shopmarts.sources.store import TableStore, materialize
 
 MART_KEYS: dict[str, str] = {
@@ -143,38 +136,3 @@ def register_views(src: dict[str, DataFrame], as_of=None) -> list[str]:
         marts[mart].createOrReplaceTempView(view)
         names.append(view)
     return names
-
-
-# Reference SQL (DuckDB, raw tables registered under their names): the stored
-# row count of each mart, and the row count of each exposed view.
-RUN_ALL_MARTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS mart, count(*) AS row_count FROM ({sql}) AS m"
-    for name, sql in (
-        ("fact_session", FACT_SESSION_SQL),
-        ("fact_order", FACT_ORDER_SQL),
-        ("dim_client", DIM_CLIENT_SQL),
-        ("dim_sku", DIM_SKU_SQL),
-        ("dim_employee", DIM_EMPLOYEE_SQL),
-        ("dim_finance", DIM_FINANCE_SQL),
-    )
-)
-
-EXPOSE_MODEL_VIEWS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{view}' AS view_name, count(*) AS row_count FROM ({sql}) AS v"
-    for view, sql in (
-        ("base_sessions", cleaning.CLEAN_SESSIONS_SQL),
-        ("base_page_views", cleaning.CLEAN_PAGE_VIEWS_SQL),
-        ("base_item_view", cleaning.CLEAN_ITEM_VIEWS_SQL),
-        ("base_orders", CLEAN_ORDERS_SQL),
-        ("base_returns", cleaning.CLEAN_RETURNS_SQL),
-        ("base_expenses", CLEAN_EXPENSES_SQL),
-        ("base_hr_joins", cleaning.CLEAN_HR_JOINS_SQL),
-        ("base_hr_quits", cleaning.CLEAN_HR_QUITS_SQL),
-        ("int_session", FACT_SESSION_SQL),
-        ("int_order", FACT_ORDER_SQL),
-        ("int_client", DIM_CLIENT_SQL),
-        ("int_sku", DIM_SKU_SQL),
-        ("int_employee", DIM_EMPLOYEE_SQL),
-        ("int_finance", DIM_FINANCE_SQL),
-    )
-)

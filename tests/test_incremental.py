@@ -6,7 +6,7 @@ from shopmarts.operators.orders import fact_order
 from shopmarts.operators.sessions import fact_session
 from shopmarts.plans import incremental
 from shopmarts.sources import TableStore, read_sources
-from tests.oracle import rows_of_spark
+from tests.rows import rows_of_spark
 
 
 def _same(a, b):

@@ -1,66 +1,39 @@
-"""The Spark parsing expressions and their SQL statements agree on tricky text."""
-
-import duckdb
-import pytest
-from pyspark.sql import functions as F
-
-from shopmarts.functions import embedded_iso_date, iso_timestamp, plain_decimal, stripped_amount, whole_text_date
-from shopmarts.functions.sql_text import iso_timestamp_sql, plain_decimal_sql, stripped_amount_sql, whole_text_date_sql
-
-TEXTS = [
-    "2024-01-05 10:00:00",
-    "2024-01-05T10:00:00.123456+02:00",
-    "2024-01-05",
-    "01/05/2024 10:00",
-    "1/5/2024",
-    "05-Mar-2024",
-    "2024",
-    "2024-02-30 10:00:00",
-    " 2024-01-05 10:00 ",
-    "2024-01-05T10:00Z",
-    "2024-01-05 10:00:00+0530",
-    "2024-01-05T25:00:00",
-    "2024-01-05 10:00:00.1234567",
-    "hired 2024-03-05",
-    "2024-03-05 (start)",
-    "n/a",
-    "",
-    None,
-]
-AMOUNTS = ["4.99", "USD 4.99", "1,250.00", "$1,234.56", "(12.50)", "-$3.00", "N/A", "", "free", "-.5", "1.005", "99999999.999", None]
+"""The parsing expressions accept exactly the forms they name."""
 
+from datetime import date, datetime
+from decimal import Decimal
 
-@pytest.fixture(scope="module")
-def con():
-    return duckdb.connect()
-
-
-def _spark(spark, values, expr):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
-    return [r.v for r in df.select("i", expr(F.col("s")).alias("v")).orderBy("i").collect()]
-
+from pyspark.sql import functions as F
 
-def _duck(con, values, sql):
-    out = []
-    for v in values:
-        lit = "NULL::VARCHAR" if v is None else "'" + v.replace("'", "''") + "'"
-        out.append(con.execute(f"SELECT {sql(lit)}").fetchone()[0])
-    return out
+from shopmarts.functions import iso_timestamp, plain_decimal, stripped_amount, whole_text_date
 
 
-def test_timestamps_agree(spark, con):
-    assert _spark(spark, TEXTS, iso_timestamp) == _duck(con, TEXTS, iso_timestamp_sql)
+def _check(spark, expression, expected):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(expected)], "i int, s string")
+    got = [r.v for r in df.select("i", expression(F.col("s")).alias("v")).orderBy("i").collect()]
+    assert dict(zip(expected, got, strict=True)) == expected
 
 
-def test_whole_text_dates_agree(spark, con):
-    assert _spark(spark, TEXTS, whole_text_date) == _duck(con, TEXTS, whole_text_date_sql)
+def test_iso_timestamp(spark):
+    ten = datetime(2024, 1, 5, 10)
+    expected = {
+        "2024-01-05 10:00:00": ten,
+        "2024-01-05T10:00:00.123456+02:00": ten.replace(microsecond=123456),
+        "2024-01-05": datetime(2024, 1, 5),
+        " 2024-01-05 10:00 ": ten,
+        "2024-01-05T10:00Z": ten,
+    }
+    bad = ["2024-01-05\n", "01/05/2024 10:00", "2024", "2024-02-30 10:00:00", "2024-01-05T25:00:00", "hired 2024-03-05", "n/a", "", None]
+    _check(spark, iso_timestamp, expected | dict.fromkeys(bad))
 
 
-def test_embedded_dates(spark):
-    got = _spark(spark, ["hired 2024-03-05", "2024-03-05 09:00:00", "03/05/2024", "2024-02-30", None], embedded_iso_date)
-    assert [str(v) if v else None for v in got] == ["2024-03-05", "2024-03-05", None, None, None]
+def test_whole_text_date(spark):
+    expected = {"2024-01-05": date(2024, 1, 5), "1/5/2024": date(2024, 1, 5), "05-Mar-2024": date(2024, 3, 5), "2024-01-05 10:00:00": date(2024, 1, 5)}
+    _check(spark, whole_text_date, expected | dict.fromkeys(["1/5/2024\n", "2024-02-30", "2024-03-05 (start)", "unknown", None]))
 
 
-def test_amounts_agree(spark, con):
-    assert _spark(spark, AMOUNTS, plain_decimal) == _duck(con, AMOUNTS, plain_decimal_sql)
-    assert _spark(spark, AMOUNTS, stripped_amount) == _duck(con, AMOUNTS, stripped_amount_sql)
+def test_amounts(spark):
+    plain = {"4.99": Decimal("4.99"), "-.5": Decimal("-0.50"), "1.005": Decimal("1.01")}
+    _check(spark, plain_decimal, plain | dict.fromkeys(["4.99\n", "USD 4.99", "1,250.00", "free", "", None]))
+    stripped = {"USD 4.99": Decimal("4.99"), "$1,234.56": Decimal("1234.56"), "(12.50)": Decimal("12.50"), "-$3.00": Decimal("-3.00")}
+    _check(spark, stripped_amount, stripped | dict.fromkeys(["N/A", "", None]))

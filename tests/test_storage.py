@@ -10,7 +10,7 @@ from shopmarts.operators.products import dim_sku
 from shopmarts.plans.landing import land_sources
 from shopmarts.sources import TableStore, read_sources
 from shopmarts.sources.bucketed import BucketedTable
-from tests.oracle import rows_of_spark
+from tests.rows import rows_of_spark
 
 
 def test_partial_version_is_never_read(spark, tmp_path):
