@@ -31,6 +31,7 @@ from shopmarts.sources.store import materialize
 SHAPES, SINGLES = 32, 31  # classes by shape, the end of a text among them, and classes of one word
 CLASSES = SHAPES + SINGLES + 1
 FEATURES = 1 << 14
+PARTS = 96  # in which changes of the weights are added up
 MOST_FREQUENT = 1 << 19
 DOCS_PER_BUCKET = 50_000
 ROUNDS, ONE_IN, STEP_TOKENS, RATE = 2, 8, 8192, 0.2
@@ -159,20 +160,21 @@ def _train(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.
                             own[i][rows] -= RATE * total / np.sqrt(squares[i][rows])
                         seen += len(gradient)
             if seen:
-                change = (own - common) * seen
-                yield pa.RecordBatch.from_arrays([pa.array(range(3), pa.int32()), pa.array([c.tobytes() for c in change], pa.binary()), pa.array([seen] * 3)], ["part", "change", "seen"])
+                change = ((own - common) * seen).reshape(PARTS, -1)
+                yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([c.tobytes() for c in change], pa.binary()), pa.array([seen] * PARTS)], ["part", "change", "seen"])
 
         def add(table: pa.Table) -> pa.Table:
-            total = np.zeros(FEATURES * CLASSES, np.float32)
+            total = np.zeros(3 * FEATURES * CLASSES // PARTS, np.float32)
             for change in table.column("change"):
                 total += np.frombuffer(change.as_buffer(), np.float32)
             total /= sum(table.column("seen").to_pylist())
             return pa.table({"part": table.column("part")[:1], "change": pa.array([total.tobytes()], pa.binary())})
 
         changes = training.select("text").mapInArrow(step, "part int, change binary, seen long").groupBy("part").applyInArrow(add, "part int, change binary").collect()
-        weights = weights.copy()
+        learned = weights.reshape(PARTS, -1).copy()
         for row in changes:
-            weights[row["part"]] += np.frombuffer(row["change"], np.float32).reshape(FEATURES, CLASSES)
+            learned[row["part"]] += np.frombuffer(row["change"], np.float32)
+        weights = learned.reshape(weights.shape)
     return weights, bias
 
 
@@ -220,8 +222,8 @@ def _look_up(asked: pa.Table, counts: pa.Table) -> pa.Table:
         place = np.minimum(np.searchsorted(known, ids), len(known) - 1)
         found = np.where(known[place] == ids, times[place], 0)
     row, at = np.unique(rows, return_inverse=True)
-    sums = (np.bincount(at, x, minlength=len(row)) for x in (found > 0, np.log10(found + 1.0)))
-    return pa.table({"row": row, "more_known": next(sums).astype(np.int64), "more_counted": next(sums)})
+    more_known, more_counted = (np.bincount(at, x, minlength=len(row)) for x in (found > 0, np.log10(found + 1.0)))
+    return pa.table({"row": row, "more_known": more_known.astype(np.int64), "more_counted": more_counted.astype(np.float64)})
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -112,7 +112,7 @@ def randomness(string: Column) -> Column:
     serial = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - middle) * (p["b"] - middle)) / variance / F.sqrt(n - 1)
     half = -(F.log(_upper_tail(uneven)) + F.log(2 * _upper_tail(F.abs(runs))) + F.log(2 * _upper_tail(F.abs(serial))))
     half = F.greatest(half, F.lit(0.0))
-    return F.exp(-half) * (1 + half + half * half / 2)
+    return F.when(letters.isNotNull(), F.exp(-half) * (1 + half + half * half / 2))
 
 
 def _length_class(string: Column) -> Column:
