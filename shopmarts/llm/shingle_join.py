@@ -258,7 +258,7 @@ def group_near_documents(spark: SparkSession, docs: DataFrame, percent: int = PE
     described = docs.mapInArrow(_describe("id", pa.int64() if kind.simpleString() == "bigint" else pa.string()), f"id {kind.simpleString()}, n_shingles long, set_id long, recurring binary, counts binary")
     described = materialize(spark, described, "shingle-sets")
     sizes = described.where("recurring is null").select("id", "n_shingles", "set_id")
-    classes = materialize(spark, sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first")), "shingle-classes")
+    classes = materialize(spark, sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first"), F.min("n_shingles").alias("n")), "shingle-classes")
 
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 64 + total // 4 // BUCKET_ROWS
@@ -267,12 +267,18 @@ def group_near_documents(spark: SparkSession, docs: DataFrame, percent: int = PE
 
     # Sets that such pairs connect form clusters. Each cluster's sets are compared in parts: every part with itself and the others.
     clusters = materialize(spark, connected_components(spark, pairs), "shingle-clusters")
-    parts = materialize(spark, clusters.groupBy("component").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts")), "shingle-parts")
-    members = classes.join(clusters, classes["set_id"] == clusters["node"]).join(parts, "component").select("set_id", F.col("first").alias("id"), "component", "parts")
-    members = materialize(spark, members, "shingle-members")
+    # Only sets of similar size can link, so a cluster is split by size, with every set in two neighbouring steps.
+    step = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + 1e-9)
+    members = materialize(spark, classes.join(clusters, classes["set_id"] == clusters["node"]).select("set_id", F.col("first").alias("id"), "component", step.alias("step")), "shingle-members")
+    both_steps = F.explode(F.array(F.col("step"), F.col("step") + 1))
+    stepped = members.withColumn("step", both_steps)
+    counted = stepped.groupBy("component", "step").agg(F.count("*").alias("sets"))
+    parts = materialize(spark, counted.where("sets > 1").withColumn("parts", F.ceil(F.col("sets") / PART_SETS).cast("int")).drop("sets"), "shingle-parts")
+    places = stepped.join(parts, ["component", "step"])
     own, other = F.pmod(F.xxhash64("set_id"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    sets = _sets_of(docs, members.select("id")).join(members.drop("id"), "set_id").select("set_id", "shingles", "component", own.alias("own"), other.alias("other"))
-    sets = sets.select("set_id", "shingles", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cluster"))
+    places = places.select("set_id", "component", "step", own.alias("own"), other.alias("other"))
+    places = materialize(spark, places.select("set_id", F.xxhash64("component", "step", F.least("own", "other"), F.greatest("own", "other")).alias("cluster")), "shingle-places")
+    sets = _sets_of(docs, members.select("id")).join(places, "set_id").select("set_id", "shingles", "cluster")
     linked = sets.withColumn("bucket", F.pmod("cluster", F.lit(4 * buckets))).groupBy("bucket").applyInArrow(_link_clusters(percent), "u long, v long")
     components = connected_components(spark, linked)
 
