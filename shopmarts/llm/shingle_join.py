@@ -10,8 +10,10 @@ least 0.8. The join is exact and never compares all pairs:
   many, so they are indexed in combinations: they are dealt into small token classes, and
   every pair within one counts. The prefix is extended until a link would have to show as
   a shared rare shingle or a shared pair.
-* Candidates that hang together form a cluster. Its sets are sent to where they are compared,
-  in parts of bounded size, and only enough links to connect them come back. So a large
+* Candidates that hang together form a cluster. A large one is dealt into parts, and each part
+  is compared within itself and with a few sets that all parts get. That connects groups of
+  near copies, however large. Then the sets outside a cluster's largest group are compared
+  with all others of the cluster. Only enough links to connect the sets come back, so a
   group of copies is never written out in pairs.
 
 Texts stay where they are read. What is shuffled are hashes of prefixes, packed in
@@ -37,7 +39,8 @@ PERCENT = 80
 #: A shingle is frequent if it recurs within a batch of texts and in so many documents of such batches.
 RECURS, FREQUENT, MOST_FREQUENT = 2, 6, 1 << 20
 CROWDED = 8  # sets in an index entry from which on they are not paired one by one
-PART_SETS = 200  # of a cluster's sets, how many make up a part that is compared with others in one task
+PART_SETS, PART_SHINGLES = 400, 1_000_000  # how much of a cluster is compared within one part
+SHARED_SETS = 16  # about how many sets of a large cluster go to all of its parts
 BUCKET_ROWS = 500_000
 FILTER_BITS = 25
 SIZE_BITS = np.uint64(24)  # of a packed signature, for the size of its set
@@ -221,33 +224,75 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _link_clusters(percent: int):
-    """Compares all sets of each cluster in a bucket, and links each to the smallest that it is connected with."""
+    """Connects the sets of each cluster in a bucket, comparing those that are not known to be in one group yet."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, clusters = (table.column(c).to_numpy() for c in ("set_id", "cluster"))
+        ids, clusters, known = (table.column(c).to_numpy() for c in ("set_id", "cluster", "known"))
         packed = table.column("shingles").to_pylist()
-        order = np.lexsort((ids, clusters))
+        lengths = np.array([len(p) // 4 for p in packed], np.int64)
+        order = np.lexsort((ids, lengths, clusters))
         found = ids.copy()
         for rows in np.split(order, np.flatnonzero(np.diff(clusters[order])) + 1):
-            sets = [np.frombuffer(packed[r], np.uint32) for r in rows]
-            sizes = np.array([len(s) for s in sets])
-            _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-            starts = np.cumsum(sizes) - sizes
-            root = np.arange(len(rows))
-            for i in range(1, len(rows)):
-                own = np.zeros(len(tokens), np.int32)
-                own[tokens[starts[i] : starts[i] + sizes[i]]] = 1
-                shared = np.add.reduceat(own[tokens[: starts[i]]], starts[:i])
-                near = 100 * shared >= percent * (sizes[:i] + sizes[i] - shared)
-                if near.any():
-                    joined = np.append(np.unique(root[:i][near]), i)
-                    root[np.isin(root, joined)] = joined[0]
-            found[rows] = ids[rows[root]]  # ids ascend within a cluster, so the first member is the smallest
+            sizes = lengths[rows]
+            values, tokens = np.unique(np.concatenate([np.frombuffer(packed[r], np.uint32) for r in rows]), return_inverse=True)
+            tokens = np.split(tokens, np.cumsum(sizes)[:-1])
+            root = np.unique(known[rows], return_inverse=True)[1]
+            own = np.zeros(len(values), np.int32)
+            for i in range(len(rows)):
+                end = int(np.searchsorted(sizes, 100 * sizes[i] // percent, "right"))  # larger sets cannot link
+                others = i + 1 + np.flatnonzero(root[i + 1 : end] != root[i])
+                if len(others):
+                    own[tokens[i]] = 1
+                    shared = np.add.reduceat(own[np.concatenate([tokens[j] for j in others])], np.cumsum(sizes[others]) - sizes[others])
+                    own[tokens[i]] = 0
+                    near = others[100 * shared >= percent * (sizes[others] + sizes[i] - shared)]
+                    root[np.isin(root, root[near])] = root[i]
+            _, first, group = np.unique(root, return_index=True, return_inverse=True)
+            found[rows] = ids[rows[first[group]]]
         return pa.table({"u": ids, "v": found}).filter(pa.array(ids != found))
 
     return run
 
 
+def _compare(spark: SparkSession, docs: DataFrame, places: DataFrame, buckets: int, percent: int) -> DataFrame:
+    """Links within the clusters that `places` sends sets to; it has set_id, id, cluster and known, the group a set is in."""
+    places = materialize(spark, places.select("set_id", "id", "cluster", "known").distinct(), "shingle-places")
+    sets = _sets_of(docs, places.select("id").distinct()).join(places, "set_id").select("set_id", "shingles", "cluster", "known")
+    linked = sets.withColumn("bucket", F.pmod("cluster", F.lit(4 * buckets))).groupBy("bucket").applyInArrow(_link_clusters(percent), "u long, v long")
+    return materialize(spark, linked, "shingle-links")
+
+
+def _connect_candidates(spark: SparkSession, docs: DataFrame, members: DataFrame, buckets: int, percent: int) -> DataFrame:
+    """Enough links to connect all sets that links connect. `members` has each set's id, first document, size and cluster."""
+    # Only sets of similar size can link, so a cluster is split by size, with every set in two neighbouring steps.
+    step = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + 1e-9)
+    stepped = members.withColumn("step", F.explode(F.array(step, step + 1)))
+    parts = F.ceil(F.greatest(F.col("sets") / PART_SETS, F.col("shingles") / PART_SHINGLES)).cast("int")
+    counted = stepped.groupBy("component", "step").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles")).where("sets > 1")
+    stepped = materialize(spark, stepped.join(counted.withColumn("parts", parts), ["component", "step"]), "shingle-members")
+
+    own, every = F.pmod(F.xxhash64("set_id"), "parts").cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    to_all = F.pmod(F.xxhash64("set_id", F.lit(1)), "sets") < SHARED_SETS
+    placed = stepped.withColumn("part", F.explode(F.when(to_all, every).otherwise(F.array(own))))
+    links = _compare(spark, docs, placed.withColumns({"cluster": F.xxhash64("component", "step", "part"), "known": F.col("set_id")}), buckets, percent)
+
+    # Large clusters: what is not in the largest group yet meets all others.
+    groups = connected_components(spark, links).select(F.col("node").alias("set_id"), F.col("component").alias("linked"))
+    large = stepped.where("parts > 1").join(groups, "set_id", "left").withColumn("known", F.coalesce("linked", "set_id")).drop("linked")
+    large = materialize(spark, large, "shingle-large")
+    sizes = large.groupBy("component", "step", "known").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("component", "step").agg(F.max(F.struct("size", "known")).alias("top"), F.sum("size").alias("all"))
+    open_clusters = largest.where("top.size < all").select("component", "step", F.col("top.known").alias("top"), F.ceil((F.col("all") - F.col("top.size")) / PART_SETS).cast("int").alias("blocks"))
+    rest = materialize(spark, large.join(open_clusters, ["component", "step"]), "shingle-rest")
+    if rest.isEmpty():
+        return links
+    block = F.pmod(F.xxhash64("set_id", F.lit(2)), "blocks").cast("int")
+    outside = rest.where("known != top").withColumn("block", block).withColumn("part", F.explode(every))
+    everyone = rest.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("part", own)
+    again = outside.unionByName(everyone).withColumn("cluster", F.xxhash64("component", "step", "part", "block"))
+    return links.union(_compare(spark, docs, again, buckets, percent))
+
+
 def group_near_documents(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: its id, n_shingles and component_id, the smallest id that links lead to, itself included.
 
@@ -265,22 +310,10 @@ def group_near_documents(spark: SparkSession, docs: DataFrame, percent: int = PE
     entries = _entries(docs.select("text"), _frequent_shingles(described), buckets, percent)
     pairs = materialize(spark, entries.groupBy("bucket").applyInArrow(_candidates(percent), "u long, v long").distinct(), "shingle-pairs")
 
-    # Sets that such pairs connect form clusters. Each cluster's sets are compared in parts: every part with itself and the others.
+    # Sets that such pairs connect form clusters, and only sets of one cluster can link.
     clusters = materialize(spark, connected_components(spark, pairs), "shingle-clusters")
-    # Only sets of similar size can link, so a cluster is split by size, with every set in two neighbouring steps.
-    step = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + 1e-9)
-    members = materialize(spark, classes.join(clusters, classes["set_id"] == clusters["node"]).select("set_id", F.col("first").alias("id"), "component", step.alias("step")), "shingle-members")
-    both_steps = F.explode(F.array(F.col("step"), F.col("step") + 1))
-    stepped = members.withColumn("step", both_steps)
-    counted = stepped.groupBy("component", "step").agg(F.count("*").alias("sets"))
-    parts = materialize(spark, counted.where("sets > 1").withColumn("parts", F.ceil(F.col("sets") / PART_SETS).cast("int")).drop("sets"), "shingle-parts")
-    places = stepped.join(parts, ["component", "step"])
-    own, other = F.pmod(F.xxhash64("set_id"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    places = places.select("set_id", "component", "step", own.alias("own"), other.alias("other"))
-    places = materialize(spark, places.select("set_id", F.xxhash64("component", "step", F.least("own", "other"), F.greatest("own", "other")).alias("cluster")), "shingle-places")
-    sets = _sets_of(docs, members.select("id")).join(places, "set_id").select("set_id", "shingles", "cluster")
-    linked = sets.withColumn("bucket", F.pmod("cluster", F.lit(4 * buckets))).groupBy("bucket").applyInArrow(_link_clusters(percent), "u long, v long")
-    components = connected_components(spark, linked)
+    members = classes.join(clusters, classes["set_id"] == clusters["node"]).select("set_id", F.col("first").alias("id"), "n", "component")
+    components = connected_components(spark, _connect_candidates(spark, docs, members, buckets, percent))
 
     placed = classes.join(components, classes["set_id"] == components["node"], "left").select("set_id", "first", F.coalesce("component", "set_id").alias("component"))
     placed = materialize(spark, placed, "shingle-placed")
