@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -29,6 +29,7 @@ _NUMERIC = (
     "hour",
 )
 _CATEGORIES = ("payment", "region", "weekday")
+_HASHED_FEATURES = 1 << 12
 
 
 def order_features(fact_order_df: DataFrame, holdout_buckets: int = 5) -> DataFrame:
@@ -60,14 +61,14 @@ def order_features(fact_order_df: DataFrame, holdout_buckets: int = 5) -> DataFr
 
 
 def fit_refund_model(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Logistic regression on the training split: indexed and one-hot categories plus numeric features."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in _CATEGORIES]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in _CATEGORIES], outputCols=[f"{c}_vec" for c in _CATEGORIES], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[*_NUMERIC, *[f"{c}_vec" for c in _CATEGORIES]], outputCol="features")
+    """Logistic regression on the training split: hashed categories plus numeric features.
+
+    Hashing needs no list of the spellings found, and scores those not seen in training.
+    """
+    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=_HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=[*_NUMERIC, "categories"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, standardization=True, maxIter=100)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(features.where(~F.col("held_out")))
+    return Pipeline(stages=[hasher, assembler, lr]).fit(features.where(~F.col("held_out")))
 
 
 def score_refund_propensity(model: PipelineModel, features: DataFrame) -> DataFrame:

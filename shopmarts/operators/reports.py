@@ -109,6 +109,81 @@ def client_order_value(fact_order_df: DataFrame) -> DataFrame:
     )
 
 
+def _score_starts(clients: DataFrame, value: str, width: int) -> list:
+    """The smallest values that score 2, 3, 4 and 5; None where no client does.
+
+    A value scores by the share of clients below it. Clients are counted per value, and values
+    are ranked within ranges of ``width``, so neither a common value nor the whole table
+    has to be sorted in one task.
+    """
+    counts = clients.groupBy(value).agg(F.count(F.lit(1)).alias("n")).withColumn("range", F.floor(F.col(value) / width))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("range").agg(F.sum("n").alias("n")).select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("lower"))
+    within = Window.partitionBy("range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = counts.withColumn("within", F.coalesce(F.sum("n").over(within), F.lit(0))).join(ranges, "range")
+    step = 5 * (F.col("lower") + F.col("within"))
+    total = clients.count()
+    return list(below.agg(*[F.min(F.when(step >= k * total, F.col(value))) for k in range(1, 5)]).first())
+
+
+def client_rfm_scores(client_order_value_df: DataFrame) -> DataFrame:
+    """Per client, scores from 1 to 5 for how recently, how often and for how much they bought.
+
+    A score is 1 plus a fifth of the clients below, rounded down, so equal values score alike.
+    No order time counts as the earliest. Reads its input several times, so pass a stored table.
+    """
+    epoch = F.lit("1970-01-01").cast(T.TimestampNTZType())
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("last_order_at").cast(T.TimestampNTZType()))
+    clients = client_order_value_df.where(F.col("client_id").isNotNull()).select(
+        "client_id",
+        F.coalesce(micros, F.lit(-(2**63))).alias("recency"),
+        F.col("orders").alias("frequency"),
+        F.coalesce("net_revenue", F.lit(0)).cast(MONEY).alias("monetary"),
+    )
+    widths = {"recency": 86_400_000_000, "frequency": 1, "monetary": 1}  # a day, an order, a dollar
+    scores = []
+    for value, width in widths.items():
+        starts = [s for s in _score_starts(clients, value, width) if s is not None]
+        reached = [(F.col(value) >= F.lit(s)).cast(T.IntegerType()) for s in starts]
+        scores.append(sum(reached, F.lit(1)).cast(T.IntegerType()).alias(f"{value}_score"))
+    return clients.select("client_id", *scores)
+
+
+def repeat_purchase_interval(fact_order_df: DataFrame) -> DataFrame:
+    """Per month of the earlier order: intervals between consecutive orders of a client, in days.
+
+    Orders are counted per client and day first, so a busy client is no more than one row a day.
+    """
+    day = F.col("order_at_ts").cast(T.DateType())
+    days = fact_order_df.where(F.col("client_id").isNotNull() & day.isNotNull()).groupBy("client_id", day.alias("day")).agg(F.count(F.lit(1)).alias("orders"))
+    following = F.datediff(F.lead("day").over(Window.partitionBy("client_id").orderBy("day")), "day")
+    same_day = F.struct(F.lit(0).alias("days"), (F.col("orders") - 1).alias("n"))
+    next_day = F.struct(following.alias("days"), F.when(following.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast(T.LongType()).alias("n"))
+    intervals = days.select("client_id", month_start("day").alias("month"), F.array(same_day, next_day).alias("both"))
+    intervals = intervals.select("client_id", "month", F.inline("both")).where("n > 0")
+    return intervals.groupBy("month").agg(
+        F.sum("n").alias("intervals"),
+        F.count_distinct("client_id").alias("clients"),
+        (F.sum(F.col("days") * F.col("n")) / F.sum("n")).alias("avg_days"),
+        F.percentile("days", F.lit(0.5), F.col("n")).alias("median_days"),
+    )
+
+
+def expense_budget_variance(expenses: DataFrame, expense_budgets: DataFrame) -> DataFrame:
+    """Per month and expense type, lower-cased without outer spaces: booked, budgeted, and booked minus budgeted.
+
+    ``expenses`` are cleaned. Rows without a date form a month of their own, and missing amounts count as 0.
+    """
+    kind, none = F.lower(F.trim("expense_type")).alias("expense_type"), F.lit(0).cast(MONEY)
+    booked = expenses.select(month_start("expense_date").alias("month"), kind, F.col("expense_amount").cast(MONEY).alias("booked"), none.alias("budgeted"))
+    planned = expense_budgets.where(F.trim("expense_type") != "").select(
+        month_start("budget_month").alias("month"), kind, none.alias("booked"), F.col("budget_amount").cast(MONEY).alias("budgeted")
+    )
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(f"{c}_expense") for c in ("booked", "budgeted")]
+    both = booked.unionByName(planned).groupBy("month", "expense_type").agg(*sums)
+    return both.withColumn("variance", (F.col("booked_expense") - F.col("budgeted_expense")).cast(MONEY))
+
+
 def state_month_revenue(fact_order_df: DataFrame) -> DataFrame:
     """Orders, net revenue and shipping per shipping state (as written) and order month."""
     return fact_order_df.groupBy("state", month_start(F.col("order_at_ts").cast(T.DateType())).alias("month")).agg(

@@ -5,16 +5,17 @@ store results write them through :class:`~shopmarts.sources.store.TableStore`
 under the session's store root and return the stored rows; the others return
 a lazy DataFrame.
 
-Reporting parameters default to the close of the reporting period and can be
-set per session: ``spark.shopmarts.asOf`` (calendar cap and roster day) and
-``spark.shopmarts.now`` (the clock used by freshness checks).
+Reports run up to today, and freshness is judged now. Another day or time can be
+given as an argument, or for a whole session as ``spark.shopmarts.asOf`` (calendar
+cap and roster day) and ``spark.shopmarts.now`` (the freshness clock).
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmarts.operators import cleaning, clusters, models
 from shopmarts.operators import clients as cl
@@ -28,20 +29,23 @@ from shopmarts.operators import workforce as wf
 from shopmarts.plans import incremental
 from shopmarts.plans import marts as mt
 from shopmarts.plans.landing import land_sources
-from shopmarts.reporting import FRESHNESS_CLOCK, PERIOD_CLOSE
 from shopmarts.sources import read_source, read_sources, source_path
 from shopmarts.sources.store import TableStore, materialize
 from shopmarts.streaming import marts as streams
 
 
-def as_of(spark: SparkSession) -> str:
-    """Calendar cap and roster day of the standard reports: ``spark.shopmarts.asOf`` or the period close."""
-    return spark.conf.get("spark.shopmarts.asOf", None) or PERIOD_CLOSE
+def report_day(spark: SparkSession, as_of: str | None = None) -> str:
+    """Calendar cap and roster day: the one given, that of the session's settings, or today."""
+    return as_of or spark.conf.get("spark.shopmarts.asOf", None) or _evaluate(spark, F.current_date())
 
 
-def clock(spark: SparkSession) -> str:
-    """Clock of the freshness check: ``spark.shopmarts.now`` or the standard reading time."""
-    return spark.conf.get("spark.shopmarts.now", None) or FRESHNESS_CLOCK
+def clock(spark: SparkSession, now: str | None = None) -> str:
+    """Time at which freshness is judged: the one given, that of the session's settings, or now."""
+    return now or spark.conf.get("spark.shopmarts.now", None) or _evaluate(spark, F.localtimestamp())
+
+
+def _evaluate(spark: SparkSession, value: Column) -> str:
+    return spark.range(1).select(value.cast("string")).first()[0]
 
 
 def _src(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -231,20 +235,20 @@ def _finance_inputs(spark: SparkSession, source_dir: str):
     return revenue, expenses, mt.build_mart("dim_employee", s)
 
 
-def build_dim_finance(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_dim_finance(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Daily profit and loss mart, stored as table ``dim_finance``."""
     revenue, expenses, roster = _finance_inputs(spark, source_dir)
-    return _publish(spark, "dim_finance", fin.dim_finance_from_daily(revenue, expenses, roster, as_of(spark)))
+    return _publish(spark, "dim_finance", fin.dim_finance_from_daily(revenue, expenses, roster, report_day(spark, as_of)))
 
 
-def run_all_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_all_marts(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Build and store all six marts; returns the stored row count of each."""
-    return mt.run_all_marts(spark, read_sources(spark, source_dir), TableStore(spark), as_of(spark))
+    return mt.run_all_marts(spark, read_sources(spark, source_dir), TableStore(spark), report_day(spark, as_of))
 
 
-def expose_model_views(spark: SparkSession, source_dir: str) -> DataFrame:
+def expose_model_views(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Register the cleaned and intermediate views; returns each view's row count through SQL."""
-    names = mt.register_views(read_sources(spark, source_dir), as_of(spark))
+    names = mt.register_views(read_sources(spark, source_dir), report_day(spark, as_of))
     counts = [(n, spark.sql(f"SELECT count(*) FROM {n}").first()[0]) for n in names]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
@@ -269,33 +273,33 @@ def employment_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return wf.employment_intervals(wf.dim_employee(s["hr_joins"], s["hr_quits"]))
 
 
-def finance_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+def finance_date_bounds(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """First and last day of the finance calendar."""
     revenue, expenses, roster = _finance_inputs(spark, source_dir)
-    return fin.bounds_from_daily(revenue, expenses, roster, as_of(spark))
+    return fin.bounds_from_daily(revenue, expenses, roster, report_day(spark, as_of))
 
 
-def _calendar(spark: SparkSession, source_dir: str):
+def _calendar(spark: SparkSession, source_dir: str, as_of: str | None = None):
     revenue, expenses, roster = _finance_inputs(spark, source_dir)
-    calendar = fin.finance_calendar(fin.bounds_from_daily(revenue, expenses, roster, as_of(spark)))
+    calendar = fin.finance_calendar(fin.bounds_from_daily(revenue, expenses, roster, report_day(spark, as_of)))
     return materialize(spark, calendar, "calendar"), roster
 
 
-def finance_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+def finance_calendar(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Every day of the finance calendar, stored once as it is small and read repeatedly."""
-    return _calendar(spark, source_dir)[0]
+    return _calendar(spark, source_dir, as_of)[0]
 
 
-def daily_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_payroll(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Per calendar day with anyone employed: distinct headcount and estimated payroll."""
-    calendar, roster = _calendar(spark, source_dir)
+    calendar, roster = _calendar(spark, source_dir, as_of)
     return fin.daily_payroll(calendar, wf.employment_intervals(roster))
 
 
-def active_roster_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+def active_roster_as_of(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Employees active on the report day with their active roster rows and daily salary rate."""
     s = _src(spark, source_dir, "hr_joins", "hr_quits")
-    return wf.active_roster_as_of(wf.employment_intervals(wf.dim_employee(s["hr_joins"], s["hr_quits"])), as_of(spark))
+    return wf.active_roster_as_of(wf.employment_intervals(wf.dim_employee(s["hr_joins"], s["hr_quits"])), report_day(spark, as_of))
 
 
 # Sources, checks and quality reports ---------------------------------------
@@ -306,71 +310,63 @@ def land_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_sources(spark, source_dir, TableStore(spark))
 
 
-def check_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-
+def check_source_freshness(spark: SparkSession, source_dir: str, now: str | None = None) -> DataFrame:
     """Per source: newest load time, its age and a pass, warn or error status."""
-    return qa.source_freshness(read_sources(spark, source_dir), clock(spark))
+    return qa.source_freshness(read_sources(spark, source_dir), clock(spark, now))
 
 
-def _stored_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _stored_marts(spark: SparkSession, source_dir: str, as_of: str | None = None) -> dict[str, DataFrame]:
     """Build and store all marts, then read them back as stored."""
     store = TableStore(spark)
-    mt.run_all_marts(spark, read_sources(spark, source_dir), store, as_of(spark))
+    mt.run_all_marts(spark, read_sources(spark, source_dir), store, report_day(spark, as_of))
     return {name: store.read(name) for name in mt.MART_NAMES}
 
 
-def test_mart_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def test_mart_keys(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """The twelve declared key tests on the six stored marts."""
 
-    return qa.key_test_report(_stored_marts(spark, source_dir), mt.MART_KEYS)
+    return qa.key_test_report(_stored_marts(spark, source_dir, as_of), mt.MART_KEYS)
 
 
-def _lazy_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _lazy_marts(spark: SparkSession, source_dir: str, as_of: str | None = None) -> dict[str, DataFrame]:
     s = read_sources(spark, source_dir)
     marts = {n: mt.build_mart(n, s) for n in mt.MART_NAMES if n != "dim_finance"}
     daily = materialize(spark, fin.daily_revenue(marts["fact_order"]), "daily-revenue")
-    marts["dim_finance"] = mt.build_mart("dim_finance", s, as_of(spark), {**marts, "daily_revenue": daily})
+    marts["dim_finance"] = mt.build_mart("dim_finance", s, report_day(spark, as_of), {**marts, "daily_revenue": daily})
     return marts
 
 
-def unique_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-
+def unique_key_violations(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Every non-null mart key value found on more than one row, with its count."""
-    return qa.unique_key_violations(_lazy_marts(spark, source_dir), mt.MART_KEYS)
-
+    return qa.unique_key_violations(_lazy_marts(spark, source_dir, as_of), mt.MART_KEYS)
 
-def null_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
+def null_key_violations(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Rows with a NULL key in each of the six marts."""
-    return qa.null_key_violations(_lazy_marts(spark, source_dir), mt.MART_KEYS)
+    return qa.null_key_violations(_lazy_marts(spark, source_dir, as_of), mt.MART_KEYS)
 
 
 def orphan_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
-
     """Per reference: child rows, NULL references and references to no parent row."""
     return qa.orphan_rows_report(read_sources(spark, source_dir))
 
 
 def unparseable_values_report(spark: SparkSession, source_dir: str) -> DataFrame:
-
     """Per parsed text column: rows, NULL texts and texts that fail to parse."""
     return qa.unparseable_values_report(_src(spark, source_dir, "web_sessions", "web_orders", "expenses", "hr_joins"))
 
 
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
-
     """Per source: rows, distinct rows ignoring load time, and exact repeats."""
     return qa.duplicate_rows_report(read_sources(spark, source_dir))
 
 
 def expense_type_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-
     """Per normalized expense type: rows, total, unparsed amounts and whether finance books it."""
     return qa.expense_type_audit(cleaning.clean_expenses(_one(spark, source_dir, "expenses")))
 
 
 def refund_vocabulary_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-
     """Per raw refund word: rows and whether the order and product marts treat it as a refund."""
     return qa.refund_vocabulary_audit(_one(spark, source_dir, "order_returns"))
 
@@ -381,7 +377,6 @@ def order_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arrivals_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-
     """Per event source and load date: rows, rows loaded over a day late, rows without event time."""
     return qa.late_arrivals_by_source(_src(spark, source_dir, "web_sessions", "item_views", "web_orders"))
 
@@ -452,6 +447,22 @@ def client_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.client_order_value(_mart(spark, source_dir, "fact_order"))
 
 
+def client_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client segments for marketing: scores from 1 to 5 for recency, frequency and value of orders."""
+    clients = rp.client_order_value(_mart(spark, source_dir, "fact_order"))
+    return rp.client_rfm_scores(materialize(spark, clients, "client-order-value"))
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: days until a client's next order, as a mean and a median."""
+    return rp.repeat_purchase_interval(_mart(spark, source_dir, "fact_order"))
+
+
+def expense_budget_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and expense type: booked expenses, the budget and the difference."""
+    return rp.expense_budget_variance(cleaning.clean_expenses(_one(spark, source_dir, "expenses")), _one(spark, source_dir, "expense_budgets"))
+
+
 def state_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, net revenue and shipping per shipping state and order month."""
     return rp.state_month_revenue(_mart(spark, source_dir, "fact_order"))
@@ -477,33 +488,33 @@ def item_pair_co_adds(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.item_pair_co_adds(_one(spark, source_dir, "item_views"))
 
 
-def _finance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+def _finance_mart(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     revenue, expenses, roster = _finance_inputs(spark, source_dir)
-    return fin.dim_finance_from_daily(revenue, expenses, roster, as_of(spark))
+    return fin.dim_finance_from_daily(revenue, expenses, roster, report_day(spark, as_of))
 
 
-def monthly_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_pnl(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Monthly roll-up of the daily profit and loss statement."""
-    return rp.monthly_pnl(_finance_mart(spark, source_dir))
+    return rp.monthly_pnl(_finance_mart(spark, source_dir, as_of))
 
 
-def finance_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def finance_running_totals(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Cumulative net revenue and profits over the finance calendar."""
-    return rp.finance_running_totals(_finance_mart(spark, source_dir))
+    return rp.finance_running_totals(_finance_mart(spark, source_dir, as_of))
 
 
-def headcount_by_title_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def headcount_by_title_month(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Active employees per title at each month end of the two years closing with the period."""
-    close = date.fromisoformat(as_of(spark))
+    close = date.fromisoformat(report_day(spark, as_of))
     first = date(close.year - 1, 1, 1)
     s = _src(spark, source_dir, "hr_joins", "hr_quits")
     intervals = wf.employment_intervals(wf.dim_employee(s["hr_joins"], s["hr_quits"]), keep=("title",))
     return rp.headcount_by_title_month(intervals, first.isoformat(), close.isoformat())
 
 
-def payroll_by_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def payroll_by_city_month(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Estimated payroll and employee-days per work city and month over the finance calendar."""
-    calendar, roster = _calendar(spark, source_dir)
+    calendar, roster = _calendar(spark, source_dir, as_of)
     return rp.payroll_by_city_month(calendar, wf.employment_intervals(roster, keep=("city",)))
 
 
@@ -537,9 +548,9 @@ def refund_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.refund_propensity(orders)
 
 
-def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_revenue_forecast(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Net revenue forecast for the four weeks after the finance calendar."""
-    finance = materialize(spark, _finance_mart(spark, source_dir), "dim_finance")
+    finance = materialize(spark, _finance_mart(spark, source_dir, as_of), "dim_finance")
     return models.daily_revenue_forecast(finance)
 
 

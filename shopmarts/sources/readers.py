@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shopmarts.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
+from shopmarts.sources.schemas import PLANNING_SCHEMAS, SOURCE_NAMES, SOURCE_SCHEMAS
+
+_SCHEMAS = SOURCE_SCHEMAS | PLANNING_SCHEMAS
 
 
 class SourceSchemaError(ValueError):
@@ -65,7 +67,7 @@ def check_source_schema(spark: SparkSession, location: str, name: str) -> None:
     key = _fingerprint(spark, location)
     if key in _CHECKED:
         return
-    problems = schema_problems(spark.read.parquet(location).schema, SOURCE_SCHEMAS[name])
+    problems = schema_problems(spark.read.parquet(location).schema, _SCHEMAS[name])
     if problems:
         raise SourceSchemaError(f"{name} at {location}: " + "; ".join(problems))
     _CHECKED.add(key)
@@ -75,7 +77,7 @@ def read_source(spark: SparkSession, location: str, name: str, check: bool = Tru
     """Full scan of one named source with its declared schema, checked first with ``check``."""
     if check:
         check_source_schema(spark, location, name)
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(location)
+    return spark.read.schema(_SCHEMAS[name]).parquet(location)
 
 
 def read_sources(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, check: bool = True) -> dict[str, DataFrame]:

@@ -76,6 +76,16 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_NAMES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
+# Planning sheets: read by single reports, not by the marts.
+PLANNING_SCHEMAS: dict[str, T.StructType] = {
+    "expense_budgets": _schema(
+        ("budget_month", T.DateType()),
+        ("expense_type", T.StringType()),
+        ("city", T.StringType()),
+        ("budget_amount", T.DecimalType(18, 2)),
+    ),
+}
+
 # The four web tables are fed continuously; the sheet tables are synced less often.
 WEB_SOURCES = ("web_sessions", "page_views", "item_views", "web_orders")
 

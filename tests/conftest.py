@@ -14,6 +14,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.shopmarts.asOf", "2025-12-31")
+        .config("spark.shopmarts.now", "2026-01-01 12:00:00")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.shopmarts.storeRoot", os.path.join(scratch, "store"))
         .getOrCreate()
