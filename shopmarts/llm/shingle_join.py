@@ -40,6 +40,7 @@ PERCENT = 80
 RECURS, FREQUENT, MOST_FREQUENT = 2, 6, 1 << 20
 CROWDED = 8  # sets in an index entry from which on they are not paired one by one
 PART_SETS, PART_SHINGLES = 400, 1_000_000  # how much of a cluster is compared within one part
+WIDER = 5  # how many parts are taken together when the rest of a cluster meets all others
 SHARED_SETS = 16  # about how many sets of a large cluster go to all of its parts
 BUCKET_ROWS = 500_000
 FILTER_BITS = 25
@@ -282,8 +283,9 @@ def _connect_candidates(spark: SparkSession, docs: DataFrame, members: DataFrame
     large = materialize(spark, large, "shingle-large")
     sizes = large.groupBy("component", "step", "known").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("component", "step").agg(F.max(F.struct("size", "known")).alias("top"), F.sum("size").alias("all"))
-    open_clusters = largest.where("top.size < all").select("component", "step", F.col("top.known").alias("top"), F.ceil((F.col("all") - F.col("top.size")) / PART_SETS).cast("int").alias("blocks"))
-    rest = materialize(spark, large.join(open_clusters, ["component", "step"]), "shingle-rest")
+    open_clusters = largest.where("top.size < all").select("component", "step", F.col("top.known").alias("top"), F.ceil((F.col("all") - F.col("top.size")) / (WIDER * PART_SETS)).cast("int").alias("blocks"))
+    wider = F.ceil(F.col("parts") / WIDER).cast("int")
+    rest = materialize(spark, large.join(open_clusters, ["component", "step"]).withColumn("parts", wider), "shingle-rest")
     if rest.isEmpty():
         return links
     block = F.pmod(F.xxhash64("set_id", F.lit(2)), "blocks").cast("int")
