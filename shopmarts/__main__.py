@@ -21,7 +21,7 @@ def job_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
     )
 
 
