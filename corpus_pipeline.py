@@ -24,11 +24,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
     return select_good(spark, docs, spark.read.parquet(f"{source_dir}/labels.parquet")).select(*docs.columns)
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Adds `row`, a key made of a row's file and its place there, as ids may repeat or be null."""
+    return docs.withColumn("row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = group_near_documents(spark, docs)
-    dropped = materialize(spark, groups.where("doc_id != component_id").select("doc_id"), "pipeline-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near-duplicates: that with the smallest id, and a null id only where all are null."""
+    rows = _with_row(docs)
+    groups = materialize(spark, group_near_documents(spark, rows, id_column="row").select("row", "component_id"), "pipeline-groups")
+    others = groups.where("row != component_id")
+    members = others.union(others.select(F.col("component_id").alias("row"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), "row")
+    members = materialize(spark, members.join(rows.select("row", order.alias("order")), "row"), "pipeline-members")
+    kept = members.groupBy("component_id").agg(F.min("order")["row"].alias("row"))
+    dropped = materialize(spark, members.join(kept, "row", "left_anti").select("row"), "pipeline-copies")
+    return rows.join(dropped, "row", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -38,8 +49,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Takes each document as often as the mix of sources asks: not at all, once or twice."""
-    copies = materialize(spark, mix_sources(spark, docs).where("copies > 0").select("doc_id", "copies"), "pipeline-mix")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = _with_row(docs)
+    copies = materialize(spark, mix_sources(spark, rows, row_column="row").where("copies > 0").select("row", "copies"), "pipeline-mix")
+    return rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

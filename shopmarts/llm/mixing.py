@@ -29,8 +29,8 @@ RANK_BITS, STEP_BITS = 48, 8
 
 
 def _key() -> Column:
-    """Orders the documents of a source; only repeated rows tie."""
-    return F.struct("rank", "id", "size")
+    """Orders the documents of a source; no two rows tie."""
+    return F.struct("rank", "id", "size", "row")
 
 
 def source_targets(
@@ -70,20 +70,23 @@ def mix_sources(
     text_column: str = "text",
     source_column: str = "source",
     preference_column: str | None = None,
+    row_column: str | None = None,
     seed: int = 7,
     **target_options: object,
 ) -> DataFrame:
     """Per document: id, `size` in words, `source_size`, its source's `target`, and `copies` and `taken` words in the mix.
 
     `preference_column` may make some documents of a source likelier than others (null or negative: 0); without it they
-    are alike. Texts that are null or empty have size 0 and are never taken. Repeated rows are documents of their own;
+    are alike. `row_column` names a key that no two rows share; it stands in the result too, to join by where ids repeat or
+    are null. Texts that are null or empty have size 0 and are never taken. Repeated rows are documents of their own;
     where they tie, one or the other is taken. No document is taken more than `most_copies` times, 2 by default.
     Whole documents never fill a target exactly: one last document, the one nearest in size to what is missing, is
     taken where that comes closer.
     """
     most_copies = int(target_options.get("most_copies", MOST_COPIES))
     preference = F.greatest(F.coalesce(F.col(preference_column).cast("double"), F.lit(0.0)), F.lit(0.0)) if preference_column else F.lit(1.0)
-    draw = (F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
+    drawn_from = F.when(F.col(id_column).isNull(), F.xxhash64(F.col(text_column), F.lit(seed))).otherwise(F.xxhash64(F.col(id_column), F.lit(seed)))
+    draw = (F.pmod(drawn_from, F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
     sized = materialize(
         spark,
         docs.select(
@@ -92,6 +95,7 @@ def mix_sources(
             F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             preference.alias("preference"),
             draw.alias("u"),
+            (F.col(row_column) if row_column else F.monotonically_increasing_id()).alias("row"),
         ),
         "mix-sizes",
     )
@@ -121,7 +125,7 @@ def mix_sources(
     more = F.coalesce(F.col("rank") < F.col("low"), F.lit(False)) | F.coalesce(_key() <= F.col("last_taken"), F.lit(False)) | F.coalesce(_key() == F.col("nearest"), F.lit(False))
     copies = F.when(F.col("size") == 0, 0).otherwise(F.col("whole") + F.coalesce(more, F.lit(False)).cast("int"))
     return _of_source(ranked, cut, "left").select(
-        F.col("id").alias(id_column), "size", "source_size", "target", copies.cast("int").alias("copies"), (copies * F.col("size")).cast("long").alias("taken")
+        F.col("id").alias(id_column), *([F.col("row").alias(row_column)] if row_column else []), "size", "source_size", "target", copies.cast("int").alias("copies"), (copies * F.col("size")).cast("long").alias("taken")
     )
 
 
@@ -147,7 +151,7 @@ def _narrow(ranked: DataFrame, cut: DataFrame, bits: int) -> DataFrame:
 def _last_taken(ranked: DataFrame, cut: DataFrame, bits: int) -> DataFrame:
     """Per source: the last document of the step from `low` that the missing words still cover, and the `rest` after it."""
     step = _of_source(ranked, cut).where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("low") + (1 << bits)))
-    running = F.sum("size").over(W.partitionBy("source").orderBy("rank", "id", "size").rowsBetween(W.unboundedPreceding, 0))
+    running = F.sum("size").over(W.partitionBy("source").orderBy("rank", "id", "size", "row").rowsBetween(W.unboundedPreceding, 0))
     filled = step.withColumn("filled", running).where(F.col("filled") <= F.col("missing"))
     last = filled.groupBy("source").agg(F.max(_key()).alias("last_taken"), F.max("filled").alias("filled"))
     return _of_source(cut, last, "left").select("source", "low", "last_taken", (F.col("missing") - F.coalesce("filled", F.lit(0))).alias("rest"))
