@@ -1,4 +1,4 @@
-"""From raw documents to token digests: the steps that turn a crawl into training data.
+"""From raw documents to token ids: the steps that turn a crawl into training data.
 
 Each stage takes the documents that the one before kept, and is written as Parquet before
 the next one reads it. All but the last return the columns of `documents`.
@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm.byte_bpe import round_trip_digests
+from shopmarts.llm import byte_bpe
 from shopmarts.llm.mixing import mix_sources
 from shopmarts.llm.quality import select_good
 from shopmarts.llm.secrets import redact_secrets
@@ -55,8 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token counts and digests of the encoded texts, which decode to the same bytes."""
-    return round_trip_digests(docs)
+    """Token ids of each text and where the tokens stand in it, with digests to check copies by."""
+    return byte_bpe.encode(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -152,10 +152,16 @@ def _int_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
 
 
+def _digests(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    view, marks = memoryview(values), bounds.tolist()
+    return pa.array([hashlib.sha256(view[a:b]).hexdigest() for a, b in zip(marks, marks[1:])], pa.string())
+
+
 def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", ranks_path: str | None = None) -> DataFrame:
-    """Per row: its id, `token_ids`, and for each token `starts` and `ends` in characters of the text.
+    """Per row: its id, `token_ids`, for each token `starts` and `ends` in characters of the text, and digests.
 
-    A token that holds part of a character counts as touching all of it.
+    A token that holds part of a character counts as touching all of it. `n_tokens` counts the ids, `ids_sha256` is of the
+    ids as little-endian unsigned 32-bit integers, and `decoded_sha256` of the bytes that they decode to.
     """
     path = ranks_path or default_ranks_path()
 
@@ -165,11 +171,13 @@ def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
             for rows, data, offsets in chunks_of_text(batch.column(1)):
                 ids, bounds = bpe.encode(data, offsets)
                 starts, ends = character_offsets(data, offsets, bpe.lengths[ids], bounds)
-                columns = [batch.column(0)[rows], *(_int_lists(x, bounds) for x in (ids, starts, ends))]
-                yield pa.RecordBatch.from_arrays(columns, [id_column, "token_ids", "starts", "ends"])
+                at = np.append(0, np.cumsum(bpe.lengths[ids]))[bounds]
+                digests = [_digests(ids.astype("<u4"), bounds), _digests(bpe.decode(ids), at)]
+                columns = [batch.column(0)[rows], *(_int_lists(x, bounds) for x in (ids, starts, ends)), pa.array(np.diff(bounds)), *digests]
+                yield pa.RecordBatch.from_arrays(columns, [id_column, "token_ids", "starts", "ends", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"`{id_column}` {kind}, token_ids array<int>, starts array<int>, ends array<int>"
+    schema = f"`{id_column}` {kind}, token_ids array<int>, starts array<int>, ends array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return docs.select(id_column, text_column).mapInArrow(run, schema)
 
 
@@ -191,28 +199,8 @@ def decode(encoded: DataFrame, id_column: str = "doc_id", ids_column: str = "tok
 
 
 def round_trip_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", ranks_path: str | None = None) -> DataFrame:
-    """Encodes and decodes every text in one pass and returns digests of both, to compare corpora or tokenizers.
-
-    Per row: its id, `n_tokens`, `ids_sha256` of the ids as little-endian unsigned 32-bit integers, and
-    `decoded_sha256` of the decoded bytes.
-    """
-    path = ranks_path or default_ranks_path()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _vocabulary(path)
-        for batch in batches:
-            for rows, data, offsets in chunks_of_text(batch.column(1)):
-                ids, bounds = bpe.encode(data, offsets)
-                decoded = memoryview(bpe.decode(ids))
-                at = np.append(0, np.cumsum(bpe.lengths[ids]))[bounds].tolist()
-                written, to = memoryview(ids.astype("<u4")), bounds.tolist()
-                digest = lambda view, marks: [hashlib.sha256(view[a:b]).hexdigest() for a, b in zip(marks, marks[1:])]
-                columns = [batch.column(0)[rows], pa.array(np.diff(bounds)), pa.array(digest(written, to), pa.string()), pa.array(digest(decoded, at), pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, [id_column, "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"`{id_column}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select(id_column, text_column).mapInArrow(run, schema)
+    """The counts and digests that `encode` gives, without the tokens, to compare corpora or tokenizers."""
+    return encode(docs, id_column, text_column, ranks_path).select(id_column, "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def token_digests(spark, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import collections
 
 import corpus_pipeline
+from shopmarts.llm import byte_bpe
 from shopmarts.sources.store import materialize
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -27,3 +28,12 @@ def test_mix_takes_no_row_more_than_twice(spark):
     assert len(mixed) == 150  # one source, which is asked for one and a half times its words
     assert all(there[row] <= n <= 2 * there[row] for row, n in taken.items())
     assert taken.keys() == there.keys()
+
+
+def test_last_stage_returns_tokens_that_decode_to_the_texts(spark):
+    texts = ["The cat sat.", "naïve 猫 🙂", ""]
+    encoded = dict(corpus_pipeline.STAGES)["encoding"](spark, stored(spark, list(enumerate(texts))), "")
+    assert {r.doc_id: r.text for r in byte_bpe.decode(encoded).collect()} == dict(enumerate(texts))
+    for row in encoded.collect():
+        assert row.n_tokens == len(row.token_ids) == len(row.starts) == len(row.ends)
+        assert max(row.ends, default=0) == len(texts[row.doc_id])
