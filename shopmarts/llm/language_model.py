@@ -34,7 +34,7 @@ FEATURES = 1 << 14
 PARTS = 96  # in which changes of the weights are added up
 MOST_FREQUENT = 1 << 19
 DOCS_PER_BUCKET = 50_000
-ROUNDS, ONE_IN, STEP_TOKENS, RATE = 2, 8, 8192, 0.2
+ROUNDS, STEP_TOKENS, RATE = 2, 8192, 0.2
 END = np.uint64(0)  # the token after the last word, of shape 0
 _SHAPE_BITS = np.uint64(31)
 
@@ -118,6 +118,12 @@ class Vocabulary:
         return found
 
 
+def count_vocabulary(spark: SparkSession, training: DataFrame, buckets: int) -> tuple[DataFrame, Vocabulary]:
+    """The stored counts of all words by bucket, and what all tasks need of them."""
+    counts = materialize(spark, _count_words(training, buckets), "word-counts")
+    return counts, Vocabulary(counts.select("top_ids", "top_counts", "tokens", "words").collect())
+
+
 def _contexts(tokens: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """Hashed features of each place: the token before, the two before, and the second before."""
     place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
@@ -136,7 +142,7 @@ def _probabilities(weights: np.ndarray, bias: np.ndarray, features: list[np.ndar
 
 
 def _train(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Weights by feature and class. Each round takes another eighth of the places of all training texts."""
+    """Weights by feature and class. Each place of every training text is used in one of the rounds."""
     bias = np.log((vocabulary.class_tokens + 0.5) / (vocabulary.class_tokens.sum() + 0.5 * CLASSES)).astype(np.float32)
     weights = np.zeros((3, FEATURES, CLASSES), np.float32)
     for number in range(ROUNDS):
@@ -146,7 +152,7 @@ def _train(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.
             for batch in batches:
                 for words in word_batches(batch.column(0), lower=True):
                     tokens, bounds = _tokens(words)
-                    chosen = np.flatnonzero(mix(tokens + np.arange(len(tokens), dtype=np.uint64)) % np.uint64(ONE_IN) == number)
+                    chosen = np.flatnonzero(mix(tokens + np.arange(len(tokens), dtype=np.uint64)) % np.uint64(ROUNDS) == number)
                     features, classes = [f[chosen] for f in _contexts(tokens, bounds)], vocabulary.classes(tokens[chosen])
                     for first in range(0, len(chosen), STEP_TOKENS):
                         part = [f[first : first + STEP_TOKENS] for f in features]
@@ -235,8 +241,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, id_c
     """
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     training, buckets = docs.where(~F.col("held_out")), 64 + docs.count() // DOCS_PER_BUCKET
-    counts = materialize(spark, _count_words(training, buckets), "word-counts")
-    vocabulary = Vocabulary(counts.select("top_ids", "top_counts", "tokens", "words").collect())
+    counts, vocabulary = count_vocabulary(spark, training, buckets)
     weights, bias = _train(training, vocabulary)
     scored = materialize(spark, _score(docs, vocabulary, weights, bias, buckets), "word-scores")
     asked = scored.where("bucket is not null").select("bucket", "ids", "rows")

@@ -7,9 +7,11 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopmarts.llm import kd_search, language_model, main_text, mixing, near_embeddings, quality, repeated_passages, secrets, shingle_join
+from shopmarts.llm.words import word_batches
 
 DOCS = "doc_id long, text string"
 ODD = [(9000, None), (9001, ""), (9002, " \n"), (9003, "x"), (9004, "X")]
@@ -155,6 +157,17 @@ def test_language_model(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_learns_from_every_place(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(40)) for _ in range(20)]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    vocabulary = language_model.count_vocabulary(spark, training, 4)[1]
+    weights = language_model._train(training, vocabulary)[0]
+    for words in word_batches(pa.array(texts), lower=True):
+        for i, features in enumerate(language_model._contexts(*language_model._tokens(words))):
+            assert weights[i][features].any(axis=1).all()
+
+
 def test_main_text():
     long = "lorem ipsum " * 20
     # Made-up pages: one with semantic tags and unclosed paragraphs, one known only by names and density.
