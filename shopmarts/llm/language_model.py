@@ -1,14 +1,16 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-The probability of a token is that of its class, given the tokens before it, times its
-share of the class:
+The probability of a token is that of its class, given the tokens before it, times that of
+its part of the class, given the class and the tokens before it, times its share of the part:
 
 * The class follows a softmax over weights of hashed features: the word before, the pair
   of words before, and the word before that pair's last, which skips one. Each task takes
   gradient steps on its own texts from common weights, and the changes are averaged.
-* A class is one very frequent word, or the words of one shape: how they begin and end. Its
-  words share it by their counts in all training texts, with one more for each, and one
-  for words not seen.
+* A class is one very frequent word, or the words of one shape: how they begin and end.
+* The words of a shape are dealt over 64 parts by their hash. The part follows a softmax of
+  its own, over the same features joined with the class.
+* The words of a part share it by their counts in all training texts, with one more for
+  each, and one for words not seen. Here the tokens before a word have no say.
 
 Counts are exact for every word. A table of bounded size with the most frequent words
 goes to all tasks; other words are looked up by a join, packed by bucket. Each document's
@@ -30,13 +32,15 @@ from shopmarts.sources.store import materialize
 
 SHAPES, SINGLES = 32, 31  # classes by shape, the end of a text among them, and classes of one word
 CLASSES = SHAPES + SINGLES + 1
+SPLITS = CLASSES  # parts of a shape; as many as classes, so that both softmaxes have weights of one form
+GROUPS = SHAPES * SPLITS  # a word's group, in the low bits of its id, is its part and its shape
 FEATURES = 1 << 14
 PARTS = 96  # in which changes of the weights are added up
 MOST_FREQUENT = 1 << 19
 DOCS_PER_BUCKET = 50_000
 ROUNDS, STEP_TOKENS, RATE = 2, 8192, 0.2
 END = np.uint64(0)  # the token after the last word, of shape 0
-_SHAPE_BITS = np.uint64(31)
+_SHAPE_BITS, _GROUP_BITS = np.uint64(SHAPES - 1), np.uint64(GROUPS - 1)
 
 
 def _tokens(batch: WordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -79,36 +83,39 @@ def _count_words(training: DataFrame, buckets: int) -> DataFrame:
         ids, at = np.unique(np.frombuffer(b"".join(table.column("ids").to_pylist()), np.uint64), return_inverse=True)
         counts = np.bincount(at, np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64)).astype(np.int64)
         top = np.sort(np.lexsort((ids, -counts))[: MOST_FREQUENT // buckets])
-        shape = (ids & _SHAPE_BITS).astype(int)
-        sizes = [np.bincount(shape, weights, minlength=SHAPES).astype(np.int64) for weights in (counts, None)]
-        columns = {"ids": ids, "counts": counts, "top_ids": ids[top], "top_counts": counts[top], "tokens": sizes[0], "words": sizes[1]}
-        return pa.table({"bucket": table.column("bucket")[:1], **{k: pa.array([v.tobytes()], pa.binary()) for k, v in columns.items()}})
+        group = (ids & _GROUP_BITS).astype(int)
+        sizes = {name: pa.array([np.bincount(group, weights, minlength=GROUPS).astype(np.int64)]) for name, weights in (("tokens", counts), ("words", None))}
+        columns = {"ids": ids, "counts": counts, "top_ids": ids[top], "top_counts": counts[top]}
+        return pa.table({"bucket": table.column("bucket")[:1], **{k: pa.array([v.tobytes()], pa.binary()) for k, v in columns.items()}, **sizes})
 
     packed = training.select("text").mapInArrow(deal, "bucket int, ids binary, counts binary")
-    return packed.groupBy("bucket").applyInArrow(add, "bucket int, ids binary, counts binary, top_ids binary, top_counts binary, tokens binary, words binary")
+    return packed.groupBy("bucket").applyInArrow(add, "bucket int, ids binary, counts binary, top_ids binary, top_counts binary, tokens array<long>, words array<long>")
 
 
 class Vocabulary:
-    """The most frequent words with their counts, and the size of every class."""
+    """The most frequent words with their counts, and the size of every class and group."""
 
-    def __init__(self, rows: list):
+    def __init__(self, rows: list, sizes: list):
         read = lambda name, kind: np.concatenate([np.zeros(0, kind), *(np.frombuffer(r[name], kind) for r in rows)])
         ids, counts = read("top_ids", np.uint64), read("top_counts", np.int64)
         order = np.argsort(ids)
         self.ids, self.counts = ids[order], counts[order]
-        tokens, words = (read(name, np.int64).reshape(-1, SHAPES).sum(axis=0) for name in ("tokens", "words"))
+        tokens, words = np.zeros(GROUPS + SINGLES + 1), np.zeros(GROUPS + SINGLES + 1)  # by group, then by single word
+        for row in sizes:
+            tokens[row["group"]], words[row["group"]] = row["tokens"], row["words"]
         self.tokens, self.words = int(tokens.sum()), int(words.sum())
         single = [i for i in np.lexsort((self.ids, -self.counts)).tolist() if self.ids[i] != END][:SINGLES]
         self.single_ids = np.sort(self.ids[single])
         at = np.searchsorted(self.ids, self.single_ids)
-        class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
-        class_tokens[:SHAPES], class_words[:SHAPES] = tokens, words
         for i, place in enumerate(at.tolist()):
-            shape = int(self.ids[place] & _SHAPE_BITS)
-            class_tokens[[shape, SHAPES + i]] += np.array([-1, 1]) * self.counts[place]
-            class_words[[shape, SHAPES + i]] += np.array([-1, 1])
-        self.class_tokens = class_tokens
-        self.log_sizes = np.log10(class_tokens + class_words + 1)
+            group = int(self.ids[place] & _GROUP_BITS)
+            tokens[[group, GROUPS + i]] += np.array([-1, 1]) * self.counts[place]
+            words[[group, GROUPS + i]] += np.array([-1, 1])
+        self.log_sizes = np.log10(tokens + words + 1)
+        by_shape = tokens[:GROUPS].reshape(SPLITS, SHAPES).T
+        # Log shares without context: of the classes, then of the parts of each shape.
+        shares = np.vstack([np.append(by_shape.sum(axis=1), tokens[GROUPS:]), by_shape]) + 0.5
+        self.bias = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def classes(self, tokens: np.ndarray) -> np.ndarray:
         found = (tokens & _SHAPE_BITS).astype(np.int64)
@@ -117,15 +124,30 @@ class Vocabulary:
             found = np.where(self.single_ids[at] == tokens, SHAPES + at, found)
         return found
 
+    def choices(self, tokens: np.ndarray, features: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For the class and then the part: which places have to choose, their features, what they chose, and their row of `bias`."""
+        classes = self.classes(tokens)
+        yield np.arange(len(tokens)), features, classes, np.zeros(len(tokens), np.int64)
+        split = np.flatnonzero((classes > 0) & (classes < SHAPES))  # the end of a text and single words have no parts
+        own = classes[split]
+        joined = [(mix((f[split] * CLASSES + own).astype(np.uint64)) % np.uint64(FEATURES)).astype(np.int64) for f in features]
+        yield split, joined, ((tokens[split] & _GROUP_BITS) // np.uint64(SHAPES)).astype(np.int64), own + 1
+
+    def log_shares(self, tokens: np.ndarray) -> np.ndarray:
+        """What to add to the log10 of a word's count for its share of its group, or of its class if it is a single word."""
+        classes = self.classes(tokens)
+        return -self.log_sizes[np.where(classes < SHAPES, (tokens & _GROUP_BITS).astype(np.int64), classes - SHAPES + GROUPS)]
+
 
 def count_vocabulary(spark: SparkSession, training: DataFrame, buckets: int) -> tuple[DataFrame, Vocabulary]:
     """The stored counts of all words by bucket, and what all tasks need of them."""
     counts = materialize(spark, _count_words(training, buckets), "word-counts")
-    return counts, Vocabulary(counts.select("top_ids", "top_counts", "tokens", "words").collect())
+    sizes = counts.select(F.posexplode(F.arrays_zip("tokens", "words")).alias("group", "size")).groupBy("group").agg(F.sum("size.tokens").alias("tokens"), F.sum("size.words").alias("words"))
+    return counts, Vocabulary(counts.select("top_ids", "top_counts").collect(), sizes.collect())  # one row for each group
 
 
 def _contexts(tokens: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """Hashed features of each place: the token before, the two before, and the second before."""
+    """Features of each place: the token before, the two before, and the second before."""
     place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
     one = np.where(place > 0, np.roll(tokens, 1), np.uint64(1))
     two = np.where(place > 1, np.roll(tokens, 2), np.uint64(1))
@@ -141,10 +163,9 @@ def _probabilities(weights: np.ndarray, bias: np.ndarray, features: list[np.ndar
     return scores
 
 
-def _train(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Weights by feature and class. Each place of every training text is used in one of the rounds."""
-    bias = np.log((vocabulary.class_tokens + 0.5) / (vocabulary.class_tokens.sum() + 0.5 * CLASSES)).astype(np.float32)
-    weights = np.zeros((3, FEATURES, CLASSES), np.float32)
+def _train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Weights by feature and class, and by feature and part. Each place of every training text is used in one of the rounds."""
+    weights = np.zeros((2, 3, FEATURES, CLASSES), np.float32)
     for number in range(ROUNDS):
 
         def step(batches: Iterator[pa.RecordBatch], common: np.ndarray = weights, number: int = number) -> Iterator[pa.RecordBatch]:
@@ -153,24 +174,25 @@ def _train(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.
                 for words in word_batches(batch.column(0), lower=True):
                     tokens, bounds = _tokens(words)
                     chosen = np.flatnonzero(mix(tokens + np.arange(len(tokens), dtype=np.uint64)) % np.uint64(ROUNDS) == number)
-                    features, classes = [f[chosen] for f in _contexts(tokens, bounds)], vocabulary.classes(tokens[chosen])
-                    for first in range(0, len(chosen), STEP_TOKENS):
-                        part = [f[first : first + STEP_TOKENS] for f in features]
-                        gradient = _probabilities(own, bias, part)
-                        gradient[np.arange(len(gradient)), classes[first : first + STEP_TOKENS]] -= 1
-                        for i, feature in enumerate(part):
-                            order = np.argsort(feature)
-                            rows, begin = np.unique(feature[order], return_index=True)
-                            total = np.add.reduceat(gradient[order], begin, axis=0)
-                            squares[i][rows] += total**2
-                            own[i][rows] -= RATE * total / np.sqrt(squares[i][rows])
-                        seen += len(gradient)
+                    choices = vocabulary.choices(tokens[chosen], [f[chosen] for f in _contexts(tokens, bounds)])
+                    for table, square, (_, features, right, prior) in zip(own, squares, choices, strict=True):
+                        for first in range(0, len(right), STEP_TOKENS):
+                            some = slice(first, first + STEP_TOKENS)
+                            gradient = _probabilities(table, vocabulary.bias[prior[some]], [f[some] for f in features])
+                            gradient[np.arange(len(gradient)), right[some]] -= 1
+                            for i, feature in enumerate(features):
+                                order = np.argsort(feature[some])
+                                rows, begin = np.unique(feature[some][order], return_index=True)
+                                total = np.add.reduceat(gradient[order], begin, axis=0)
+                                square[i][rows] += total**2
+                                table[i][rows] -= RATE * total / np.sqrt(square[i][rows])
+                    seen += len(chosen)
             if seen:
                 change = ((own - common) * seen).reshape(PARTS, -1)
                 yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([c.tobytes() for c in change], pa.binary()), pa.array([seen] * PARTS)], ["part", "change", "seen"])
 
         def add(table: pa.Table) -> pa.Table:
-            total = np.zeros(3 * FEATURES * CLASSES // PARTS, np.float32)
+            total = np.zeros(weights.size // PARTS, np.float32)
             for change in table.column("change"):
                 total += np.frombuffer(change.as_buffer(), np.float32)
             total /= sum(table.column("seen").to_pylist())
@@ -181,10 +203,10 @@ def _train(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.
         for row in changes:
             learned[row["part"]] += np.frombuffer(row["change"], np.float32)
         weights = learned.reshape(weights.shape)
-    return weights, bias
+    return weights
 
 
-def _score(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, bias: np.ndarray, buckets: int) -> DataFrame:
+def _score(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, buckets: int) -> DataFrame:
     """A row for each document with what its frequent words give, and packed rows of the other words, by bucket."""
     names = ["id", "held_out", "row", "n_tokens", "n_known", "counted", "classed", "bucket", "ids", "rows"]
     logs = np.log10(vocabulary.counts + 1.0)
@@ -199,12 +221,12 @@ def _score(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, bias: n
                 place = np.minimum(np.searchsorted(vocabulary.ids, ids), max(len(vocabulary.ids) - 1, 0))
                 frequent = vocabulary.ids[place] == ids if len(vocabulary.ids) else np.zeros(len(ids), bool)
                 counted = np.where(frequent, logs[place], 0.0)[at] if len(logs) else np.zeros(len(tokens))
-                classes, features = vocabulary.classes(tokens), _contexts(tokens, bounds)
-                classed = -vocabulary.log_sizes[classes]
-                for first in range(0, len(tokens), STEP_TOKENS):
-                    part = slice(first, first + STEP_TOKENS)
-                    chance = _probabilities(weights, bias, [f[part] for f in features])
-                    classed[part] += np.log10(np.maximum(chance[np.arange(len(chance)), classes[part]], 1e-30))
+                classed = vocabulary.log_shares(tokens)
+                for table, (places, features, right, prior) in zip(weights, vocabulary.choices(tokens, _contexts(tokens, bounds)), strict=True):
+                    for first in range(0, len(right), STEP_TOKENS):
+                        some = slice(first, first + STEP_TOKENS)
+                        chance = _probabilities(table, vocabulary.bias[prior[some]], [f[some] for f in features])
+                        classed[places[some]] += np.log10(np.maximum(chance[np.arange(len(chance)), right[some]], 1e-30))
                 add = lambda x: np.add.reduceat(x, bounds[:-1])
                 own = [batch.column(0)[words.rows], batch.column(1)[words.rows], row, np.diff(bounds), add(frequent[at].astype(np.int64)), add(counted), add(classed)]
                 yield pa.RecordBatch.from_arrays([*(pa.array(x) if isinstance(x, np.ndarray) else x for x in own), pa.nulls(len(row), pa.int32()), *[pa.nulls(len(row), pa.binary())] * 2], names)
@@ -242,8 +264,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, id_c
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     training, buckets = docs.where(~F.col("held_out")), 64 + docs.count() // DOCS_PER_BUCKET
     counts, vocabulary = count_vocabulary(spark, training, buckets)
-    weights, bias = _train(training, vocabulary)
-    scored = materialize(spark, _score(docs, vocabulary, weights, bias, buckets), "word-scores")
+    weights = _train(training, vocabulary)
+    scored = materialize(spark, _score(docs, vocabulary, weights, buckets), "word-scores")
     asked = scored.where("bucket is not null").select("bucket", "ids", "rows")
     more = asked.groupBy("bucket").cogroup(counts.select("bucket", "ids", "counts").groupBy("bucket")).applyInArrow(_look_up, "row long, more_known long, more_counted double")
     more = materialize(spark, more.groupBy("row").agg(F.sum("more_known").alias("more_known"), F.sum("more_counted").alias("more_counted")), "word-scores")

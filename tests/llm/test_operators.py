@@ -162,10 +162,19 @@ def test_language_model_learns_from_every_place(spark):
     texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(40)) for _ in range(20)]
     training = spark.createDataFrame([(t,) for t in texts], "text string")
     vocabulary = language_model.count_vocabulary(spark, training, 4)[1]
-    weights = language_model._train(training, vocabulary)[0]
+    weights = language_model._train(training, vocabulary)
     for words in word_batches(pa.array(texts), lower=True):
         for i, features in enumerate(language_model._contexts(*language_model._tokens(words))):
-            assert weights[i][features].any(axis=1).all()
+            assert weights[0][i][features].any(axis=1).all()
+
+
+def test_language_model_tells_rare_words_of_one_shape_apart(spark):
+    frequent = " ".join(f"f{i}" for i in range(40))
+    rows = [(i, f"{frequent} {frequent} k{i % 20}y v{i % 20}x") for i in range(800)]
+    rows += [(1000 + i, f"k{i}y v{i}x") for i in range(20)] + [(2000 + i, f"k{i}y v{(i + 7) % 20}x") for i in range(20)]
+    found = language_model.score_documents(spark, spark.createDataFrame(rows, DOCS), F.col("doc_id") >= 1000).collect()
+    seen, swapped = (sum(r.score for r in found if r.doc_id // 1000 == k) / 20 for k in (1, 2))
+    assert seen > swapped + 0.3
 
 
 def test_main_text():
