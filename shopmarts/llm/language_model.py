@@ -20,6 +20,7 @@ score adds up what both give.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -163,12 +164,22 @@ def _probabilities(weights: np.ndarray, bias: np.ndarray, features: list[np.ndar
     return scores
 
 
+def _pack(weights: np.ndarray) -> bytes:
+    """Weights as they go to all tasks: in half precision, and most of those for features never seen take no room."""
+    return zlib.compress(weights.astype(np.float16).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.float16).astype(np.float32).reshape(2, 3, FEATURES, CLASSES)
+
+
 def _train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Weights by feature and class, and by feature and part. Each place of every training text is used in one of the rounds."""
     weights = np.zeros((2, 3, FEATURES, CLASSES), np.float32)
     for number in range(ROUNDS):
 
-        def step(batches: Iterator[pa.RecordBatch], common: np.ndarray = weights, number: int = number) -> Iterator[pa.RecordBatch]:
+        def step(batches: Iterator[pa.RecordBatch], packed: bytes = _pack(weights), number: int = number) -> Iterator[pa.RecordBatch]:
+            common = _unpack(packed)
             own, squares, seen = common.copy(), np.full(common.shape, 1e-2, np.float32), 0
             for batch in batches:
                 for words in word_batches(batch.column(0), lower=True):
@@ -188,14 +199,14 @@ def _train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
                                 table[i][rows] -= RATE * total / np.sqrt(square[i][rows])
                     seen += len(chosen)
             if seen:
-                change = ((own - common) * seen).reshape(PARTS, -1)
+                change = (own - common).astype(np.float16).reshape(PARTS, -1)
                 yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([c.tobytes() for c in change], pa.binary()), pa.array([seen] * PARTS)], ["part", "change", "seen"])
 
         def add(table: pa.Table) -> pa.Table:
-            total = np.zeros(weights.size // PARTS, np.float32)
-            for change in table.column("change"):
-                total += np.frombuffer(change.as_buffer(), np.float32)
-            total /= sum(table.column("seen").to_pylist())
+            total = np.zeros(2 * 3 * FEATURES * CLASSES // PARTS, np.float32)
+            seen = table.column("seen").to_pylist()
+            for change, places in zip(table.column("change"), seen, strict=True):
+                total += np.frombuffer(change.as_buffer(), np.float16) * np.float32(places / sum(seen))
             return pa.table({"part": table.column("part")[:1], "change": pa.array([total.tobytes()], pa.binary())})
 
         changes = training.select("text").mapInArrow(step, "part int, change binary, seen long").groupBy("part").applyInArrow(add, "part int, change binary").collect()
@@ -209,9 +220,10 @@ def _train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 def _score(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, buckets: int) -> DataFrame:
     """A row for each document with what its frequent words give, and packed rows of the other words, by bucket."""
     names = ["id", "held_out", "row", "n_tokens", "n_known", "counted", "classed", "bucket", "ids", "rows"]
-    logs = np.log10(vocabulary.counts + 1.0)
+    logs, packed_weights = np.log10(vocabulary.counts + 1.0), _pack(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = _unpack(packed_weights)
         numbers = np.random.default_rng()  # any numbers will do to tell the rows apart: they are stored with their words
         for batch in batches:
             for words in word_batches(batch.column(2), lower=True):

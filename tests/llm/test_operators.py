@@ -174,7 +174,7 @@ def test_language_model_tells_rare_words_of_one_shape_apart(spark):
     rows += [(1000 + i, f"k{i}y v{i}x") for i in range(20)] + [(2000 + i, f"k{i}y v{(i + 7) % 20}x") for i in range(20)]
     found = language_model.score_documents(spark, spark.createDataFrame(rows, DOCS), F.col("doc_id") >= 1000).collect()
     seen, swapped = (sum(r.score for r in found if r.doc_id // 1000 == k) / 20 for k in (1, 2))
-    assert seen > swapped + 0.3
+    assert seen > swapped + 0.6, (seen, swapped)
 
 
 def test_main_text():
