@@ -36,6 +36,7 @@ CANDIDATE = rf"[A-Za-z0-9+/_-]{{{LEAST_RANDOM},}}"
 ALPHABETS = {
     "hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
@@ -80,13 +81,20 @@ def base_spans(text: Column) -> Column:
 
 
 def _alphabet(string: Column) -> Column:
-    """The characters of the string's encoding; null for plain words and numbers, which no test can tell from keys."""
-    mixed = string.rlike("[0-9]") & string.rlike("[A-Z]")
+    """The characters of the string's encoding.
+
+    Null for strings of letters only, which these tests can't tell from long words, for numbers, for paths and names in one
+    case, and for lower-case hexadecimal runs, which are a known format.
+    """
+    mixed = string.rlike("[0-9]") & string.rlike("[A-Za-z]") & ~string.rlike("^[0-9a-f]+$")
     return (
         F.when(~mixed, None)
         .when(string.rlike("^[0-9A-F]+$"), F.lit(ALPHABETS["hex"]))
         .when(string.rlike("^[A-Z2-7]+$"), F.lit(ALPHABETS["base32"]))
-        .when(~string.rlike("[a-z]"), None)
+        .when(string.rlike("^[A-Z0-9]+$"), F.lit(ALPHABETS["base36"]))
+        .when(string.rlike("^[a-z2-7]+$"), F.lit(ALPHABETS["base32"].lower()))
+        .when(string.rlike("^[a-z0-9]+$"), F.lit(ALPHABETS["base36"].lower()))
+        .when(~string.rlike("[a-z]") | ~string.rlike("[A-Z]"), None)
         .when(string.rlike("^[A-Za-z0-9+/]+$"), F.lit(ALPHABETS["base64"]))
         .when(string.rlike("^[A-Za-z0-9_-]+$"), F.lit(ALPHABETS["base64url"]))
     )
@@ -99,9 +107,13 @@ def _upper_tail(z: Column) -> Column:
 
 def randomness(string: Column) -> Column:
     """Joint p-value of the three tests that the string is random in its encoding; null where it has none."""
-    letters = F.length(_alphabet(string)).cast("double")
+    return F.transform(F.array(_alphabet(string)), lambda alphabet: _joint_p_value(string, alphabet))[0]  # finds the alphabet once
+
+
+def _joint_p_value(string: Column, alphabet: Column) -> Column:
+    letters = F.length(alphabet).cast("double")
     n = F.length(string).cast("double")
-    at = F.transform(F.split(string, ""), lambda c: F.instr(_alphabet(string), c) - 1)
+    at = F.transform(F.split(string, ""), lambda c: F.instr(alphabet, c) - 1)
     # The squares of all letters' counts add up to the sum, over the characters, of how often each occurs.
     squares = F.aggregate(F.split(string, ""), F.lit(0.0), lambda a, c: a + n - F.length(F.replace(string, c, F.lit(""))))
     uneven = (squares * letters / n - n - (letters - 1)) / F.sqrt(2 * (letters - 1) * (n - 1) / n)

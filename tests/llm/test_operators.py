@@ -114,6 +114,18 @@ def test_secrets(spark):
     assert hidden == {0: 'é [secret]" [secret]', 1: rows[1][1], 2: "[secret]", 3: None}
 
 
+def test_secrets_in_one_case(spark):
+    rng = random.Random(10)
+    # All keys are made up for this test.
+    letters = [string.ascii_lowercase + string.digits, string.ascii_lowercase + "234567", string.ascii_uppercase + string.digits]
+    rows = [(i, f"x {''.join(rng.choice(letters[i % 3]) for _ in range(40))} y") for i in range(180)]
+    rows += [(1000 + i, f"x {w} y") for i, w in enumerate(["donaudampfschifffahrtsgesellschaft", "some/long/path/to/a/file/v2/of/text", "1" * 15, "a1" * 20])]
+    found = {r.doc_id: [(secrets.KINDS[s.kind], s.start, s.end) for s in r.secrets] for r in secrets.scan_secrets(spark.createDataFrame(rows, DOCS)).collect()}
+    for kind in range(3):
+        assert sum(found[i] == [("random", 2, 42)] for i in range(kind, 180, 3)) > 50
+    assert [found[1000 + i] for i in range(4)] == [[], [], [], [("hex", 2, 42)]]
+
+
 def test_mix(spark):
     rng = random.Random(6)
     rows = [(i, "a " * rng.randrange(1, 60), ["a", "b", "c", None][min(i % 7, 3)]) for i in range(900)] + [(9000, None, "a"), (9001, "", "d")]
