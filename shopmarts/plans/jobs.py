@@ -23,10 +23,11 @@ from shopmarts.operators import finance as fin
 from shopmarts.operators import orders as od
 from shopmarts.operators import products as pr
 from shopmarts.operators import quality as qa
+from shopmarts.operators import recommendations as rc
 from shopmarts.operators import reports as rp
 from shopmarts.operators import sessions as se
 from shopmarts.operators import workforce as wf
-from shopmarts.plans import incremental
+from shopmarts.plans import catalog, incremental
 from shopmarts.plans import marts as mt
 from shopmarts.plans.landing import land_sources
 from shopmarts.sources import read_source, read_sources, source_path
@@ -542,6 +543,12 @@ def client_session_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(spark, clusters.client_session_clusters(spark, from_sessions), "client-clusters")
 
 
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each client the ten products, not yet in a cart of theirs, that go best with those that were."""
+    s = _src(spark, source_dir, "item_views", "web_sessions")
+    return rc.recommend_products(spark, s["item_views"], se.canonical_sessions_by_id(s["web_sessions"]))
+
+
 def refund_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's refund probability from a model trained on the order mart's training split."""
     orders = materialize(spark, _mart(spark, source_dir, "fact_order"), "fact_order")
@@ -554,6 +561,15 @@ def daily_revenue_forecast(spark: SparkSession, source_dir: str, as_of: str | No
     return models.daily_revenue_forecast(finance)
 
 
+# Catalog -----------------------------------------------------------------
+
+
+def publish_mart_catalog(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
+    """All six marts as catalog tables with described columns, built from catalog tables; returns the data dictionary."""
+    catalog.register_sources(spark, source_dir, "shop_sources")
+    return catalog.publish_described_marts(spark, TableStore(spark), "shop_sources", report_day(spark, as_of))
+
+
 # Incremental upserts -----------------------------------------------------
 
 

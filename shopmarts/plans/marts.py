@@ -78,19 +78,21 @@ def publish_marts(marts: dict[str, DataFrame], store: TableStore) -> dict[str, s
     return {name: store.publish(name, df) for name, df in marts.items()}
 
 
-def run_all_marts(spark: SparkSession, src: dict[str, DataFrame], store: TableStore, as_of=None, parallel: bool = True) -> DataFrame:
+def run_all_marts(spark: SparkSession, src: dict[str, DataFrame], store: TableStore, as_of=None, parallel: bool = True, descriptions: dict[str, dict[str, str]] | None = None) -> DataFrame:
     """Build and store all six marts; one row per mart with the number of rows stored.
 
     The five marts that read only sources are independent Spark jobs and are
     submitted concurrently; finance then reads the stored order mart (through
     its day-sized daily revenue) and the stored roster.  Each mart is replaced
     atomically (see :class:`TableStore`), so a run stopped part-way and started
-    again ends with the same six tables.
+    again ends with the same six tables.  ``descriptions`` may say, per mart,
+    what its columns hold.
     """
+    descriptions = descriptions or {}
     independent = [n for n in MART_NAMES if n != "dim_finance"]
 
     def store_one(name: str) -> DataFrame:
-        store.publish(name, build_mart(name, src))
+        store.publish(name, build_mart(name, src), descriptions=descriptions.get(name))
         return store.read(name)
 
     if parallel:
@@ -99,7 +101,8 @@ def run_all_marts(spark: SparkSession, src: dict[str, DataFrame], store: TableSt
     else:
         stored = {name: store_one(name) for name in independent}
     daily = materialize(spark, daily_revenue(stored["fact_order"]), "daily-revenue")
-    store.publish("dim_finance", build_mart("dim_finance", src, as_of, {"daily_revenue": daily, "dim_employee": stored["dim_employee"]}))
+    finance = build_mart("dim_finance", src, as_of, {"daily_revenue": daily, "dim_employee": stored["dim_employee"]})
+    store.publish("dim_finance", finance, descriptions=descriptions.get("dim_finance"))
     stored["dim_finance"] = store.read("dim_finance")
     rows = [(name, stored[name].count()) for name in MART_NAMES]
     return spark.createDataFrame(rows, T.StructType([T.StructField("mart", T.StringType()), T.StructField("row_count", T.LongType())]))

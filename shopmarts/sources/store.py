@@ -85,9 +85,12 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {name} under {self.root}")
         return self.spark.read.parquet(path)
 
-    def publish(self, name: str, df: DataFrame, meta: dict | None = None) -> str:
+    def publish(self, name: str, df: DataFrame, meta: dict | None = None, descriptions: dict[str, str] | None = None) -> str:
         """Write ``df`` as the new current version of ``name`` and return its path.
 
+        ``descriptions`` says what columns hold; the texts are stored with the
+        data and become the comments of the catalog table's columns.
+
         ``meta`` (JSON-serialisable) is written beside the version before its
         data, so it becomes visible together with the data when Spark's
         committer writes the success marker.
@@ -96,6 +99,8 @@ class TableStore:
         path = f"{self._table_dir(name)}/{version}"
         if meta is not None:
             self._write_text(f"{path}.json", json.dumps(meta, sort_keys=True))
+        for column, text in (descriptions or {}).items():
+            df = df.withMetadata(column, {"comment": text})
         df.write.mode("errorifexists").parquet(path)
         if self.register:
             self._point_catalog(name, path)
@@ -135,6 +140,11 @@ class TableStore:
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
+            shown = {f.name: f.metadata.get("comment") for f in spark.table(name).schema.fields}
+            for field in spark.read.parquet(path).schema.fields:
+                text = field.metadata.get("comment")
+                if text and field.name in shown and shown[field.name] != text:
+                    spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{field.name}` COMMENT :text", args={"text": text})
         else:
             spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 

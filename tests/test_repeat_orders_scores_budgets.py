@@ -19,7 +19,7 @@ def test_repeat_purchase_interval(spark):
     rows = [
         (1, "2024-01-10 08:00"), (1, "2024-01-10 09:00"), (1, "2024-01-10 09:00"), (1, "2024-01-31 23:00"), (1, "2024-03-01 00:00"),
         (2, "2024-01-05 12:00"), (2, "2024-01-09 01:00"), (3, "2024-01-01 00:00"), (None, "2024-01-01 00:00"), (None, "2024-01-02 00:00"),
-    ]  # fmt: off
+    ]
     frame = spark.createDataFrame([(c, _time(t)) for c, t in rows] + [(2, None)], "client_id long, order_at_ts timestamp_ntz")
     found = [tuple(r) for r in reports.repeat_purchase_interval(frame).collect()]
     # January: 0, 0, 21 and 30 days for client 1, 4 days for client 2.
