@@ -25,6 +25,7 @@ from shopmarts.operators import products as pr
 from shopmarts.operators import quality as qa
 from shopmarts.operators import recommendations as rc
 from shopmarts.operators import reports as rp
+from shopmarts.operators import restatements as rs
 from shopmarts.operators import sessions as se
 from shopmarts.operators import workforce as wf
 from shopmarts.plans import catalog, incremental
@@ -32,6 +33,7 @@ from shopmarts.plans import marts as mt
 from shopmarts.plans.landing import land_sources
 from shopmarts.sources import read_source, read_sources, source_path
 from shopmarts.sources.store import TableStore, materialize
+from shopmarts.streaming import carts
 from shopmarts.streaming import marts as streams
 
 
@@ -555,6 +557,12 @@ def refund_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.refund_propensity(orders)
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue of each order month as known at every month close, and how much each close changed it."""
+    s = _src(spark, source_dir, "web_orders", "web_sessions", "item_views", "order_returns")
+    return rs.revenue_restatements(spark, s["web_orders"], s["web_sessions"], s["item_views"], s["order_returns"])
+
+
 def daily_revenue_forecast(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
     """Net revenue forecast for the four weeks after the finance calendar."""
     finance = materialize(spark, _finance_mart(spark, source_dir, as_of), "dim_finance")
@@ -636,6 +644,13 @@ def stream_expense_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read(table)
 
 
+def stream_cart_reminders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carts left behind, maintained from the streams of sessions, item views and orders."""
+    store, table, checkpoint = _stream_names(spark, source_dir, "cart_reminder_stream")
+    _drain(carts.maintain_cart_reminders(spark, source_dir, store, table, checkpoint))
+    return store.read(table)
+
+
 def stream_item_activity_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly product activity maintained from the item-view stream."""
     store, table, checkpoint = _stream_names(spark, source_dir, "item_activity_stream")
