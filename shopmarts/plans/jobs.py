@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.operators import cleaning, clusters, models
+from shopmarts.operators import carts as ct
 from shopmarts.operators import clients as cl
 from shopmarts.operators import finance as fin
 from shopmarts.operators import orders as od
@@ -28,12 +29,12 @@ from shopmarts.operators import reports as rp
 from shopmarts.operators import restatements as rs
 from shopmarts.operators import sessions as se
 from shopmarts.operators import workforce as wf
-from shopmarts.plans import catalog, incremental
+from shopmarts.plans import catalog, erasure, incremental
 from shopmarts.plans import marts as mt
 from shopmarts.plans.landing import land_sources
 from shopmarts.sources import read_source, read_sources, source_path
 from shopmarts.sources.store import TableStore, materialize
-from shopmarts.streaming import carts
+from shopmarts.streaming import carts as cart_streams
 from shopmarts.streaming import marts as streams
 
 
@@ -557,6 +558,12 @@ def refund_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.refund_propensity(orders)
 
 
+def cart_addition_to_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cart addition with the order that it went into: the next one of its session."""
+    orders = materialize(spark, _mart(spark, source_dir, "fact_order").select("order_id", "session_id", "order_at_ts"), "order-times")
+    return ct.additions_with_next_order(_one(spark, source_dir, "item_views"), orders)
+
+
 def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net revenue of each order month as known at every month close, and how much each close changed it."""
     s = _src(spark, source_dir, "web_orders", "web_sessions", "item_views", "order_returns")
@@ -578,6 +585,11 @@ def publish_mart_catalog(spark: SparkSession, source_dir: str, as_of: str | None
     return catalog.publish_described_marts(spark, TableStore(spark), "shop_sources", report_day(spark, as_of))
 
 
+def erase_client(spark: SparkSession, source_dir: str, client_id: int, as_of: str | None = None) -> DataFrame:
+    """Landed tables and marts stored without one client's rows; rows before and rows erased per table."""
+    return erasure.erase_client(spark, read_sources(spark, source_dir), TableStore(spark), client_id, report_day(spark, as_of))
+
+
 # Incremental upserts -----------------------------------------------------
 
 
@@ -647,7 +659,7 @@ def stream_expense_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_cart_reminders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carts left behind, maintained from the streams of sessions, item views and orders."""
     store, table, checkpoint = _stream_names(spark, source_dir, "cart_reminder_stream")
-    _drain(carts.maintain_cart_reminders(spark, source_dir, store, table, checkpoint))
+    _drain(cart_streams.maintain_cart_reminders(spark, source_dir, store, table, checkpoint))
     return store.read(table)
 
 

@@ -2,79 +2,53 @@
 
 A cart is left behind when no order follows its last addition within a day. Events come in
 any order, so a reminder may be wrong until a late order or addition arrives; it is then
-withdrawn or revised. Each session's cart changes and order times are kept in Spark's state
-store, added up where they share a time, and every batch revises only the sessions it has
-events of.
+withdrawn or revised. A streaming aggregation keeps each session's additions and order
+times in Spark's state store, and every batch judges anew only the sessions it has events
+of.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-from decimal import Decimal
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopmarts.functions.business import MONEY
 from shopmarts.sources.store import TableStore
 from shopmarts.streaming.marts import BATCH, _last_batch, _stage, _start
 from shopmarts.streaming.sources import source_stream
 
-WITHIN = timedelta(hours=24)
-_CHANGE = "session_id long, client_id long, last_add_at string, cart_units long, cart_value string"
+HOURS = 24
 
 
-def cart_events(web_sessions: DataFrame, item_views: DataFrame, web_orders: DataFrame) -> DataFrame:
-    """Additions, orders and clients of sessions as rows of one shape; times are ISO text, which sorts like the times."""
-    value = (F.col("add_to_cart_quantity") * F.coalesce("price_per_unit", F.lit(0))).cast(MONEY).cast("string")
-    columns = {"session_id": "long", "client_id": "long", "ordered_at": "string", "added_at": "string", "units": "long", "value": "string"}
-    parts = [
-        (web_sessions.where("client_id is not null"), {"client_id": F.col("client_id")}),
-        (web_orders.where("order_at is not null"), {"ordered_at": F.col("order_at")}),
-        (item_views.where("add_to_cart_quantity > 0 and item_view_at is not null"), {"added_at": F.col("item_view_at"), "units": F.col("add_to_cart_quantity"), "value": value}),
-    ]
-    shaped = [rows.where("session_id is not null").select(*[(own | {"session_id": F.col("session_id")}).get(c, F.lit(None)).cast(t).alias(c) for c, t in columns.items()]) for rows, own in parts]
-    return reduce(DataFrame.unionByName, shaped)
+def session_carts(web_sessions: DataFrame, item_views: DataFrame, web_orders: DataFrame) -> DataFrame:
+    """Per session: smallest client, cart additions as structs of time, units and value, and different order times."""
+    value = (F.col("add_to_cart_quantity") * F.coalesce("price_per_unit", F.lit(0))).cast(MONEY)
+    addition = F.struct(F.col("item_view_at").alias("at"), F.col("add_to_cart_quantity").alias("units"), value.alias("value"))
+    additions = item_views.where("add_to_cart_quantity > 0 and item_view_at is not null").select("session_id", addition.alias("addition"))
+    orders = web_orders.where("order_at is not null").select("session_id", "order_at")
+    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [web_sessions.select("session_id", "client_id"), additions, orders])
+    return events.where("session_id is not null").groupBy("session_id").agg(F.min("client_id").alias("client_id"), F.collect_list("addition").alias("additions"), F.collect_set("order_at").alias("orders"))
 
 
-def cart_left_behind(added: dict[str, list], ordered: list[str]) -> tuple[str, int, Decimal] | None:
-    """Last addition, units and value of a session's open cart; None if there is none or an order came within a day.
+def carts_left_behind(carts: DataFrame) -> DataFrame:
+    """Every session with its last addition, units and value of its open cart; the last three are null where there is none.
 
-    ``added`` has units and value by time. The cart holds what was added after the latest order before the last addition.
+    There is none after an order within a day of the last addition. The cart holds what was added after the latest order
+    before that addition.
     """
-    if not added:
-        return None
-    last = max(added)
-    until = str(datetime.fromisoformat(last) + WITHIN)
-    if any(last <= at <= until for at in ordered):
-        return None
-    before = max((at for at in ordered if at < last), default="")
-    cart = [change for at, change in added.items() if at > before]
-    return last, sum(units for units, _ in cart), sum((Decimal(value) for _, value in cart), Decimal(0))
-
-
-def _revise(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds a session's new events to what is known of it, and returns its reminder if it has or had one."""
-    client, added, ordered, reminded = json.loads(state.get[0]) if state.exists else (None, {}, [], False)
-    for part in parts:
-        clients = [int(c) for c in part["client_id"].dropna()]
-        client = min([c for c in (client, *clients) if c is not None], default=None)
-        ordered = sorted({*ordered, *part["ordered_at"].dropna()})
-        for at, units, value in part.loc[part["added_at"].notna(), ["added_at", "units", "value"]].itertuples(index=False):
-            so_far, worth = added.get(at, (0, "0"))
-            added[at] = (so_far + int(units), str(Decimal(worth) + Decimal(value)))
-    cart = cart_left_behind(added, ordered)
-    state.update((json.dumps((client, added, ordered, cart is not None)),))
-    if cart or reminded:
-        last, units, value = cart or (None, None, None)
-        row = {"session_id": key[0], "client_id": client, "last_add_at": last, "cart_units": units, "cart_value": value if value is None else str(value)}
-        yield pd.DataFrame([row]).astype({"client_id": "Int64", "cart_units": "Int64"})
+    timed = carts.withColumn("last", F.array_max(F.transform("additions", lambda a: a["at"])))
+    until = F.col("last") + F.make_dt_interval(hours=F.lit(HOURS))
+    ordered = F.exists("orders", lambda at: (at >= F.col("last")) & (at <= until))
+    before = F.array_max(F.filter("orders", lambda at: at < F.col("last")))
+    cart = F.filter("additions", lambda a: F.coalesce(a["at"] > F.col("before"), F.lit(True)))
+    units = F.aggregate("cart", F.lit(0).cast("long"), lambda so_far, a: so_far + a["units"])
+    value = F.aggregate("cart", F.lit(0).cast(MONEY), lambda so_far, a: (so_far + a["value"]).cast(MONEY))
+    left = F.col("last").isNotNull() & ~ordered
+    found = timed.withColumn("before", before).withColumn("left", left).withColumn("cart", cart)
+    return found.select(F.col("session_id").cast("string").alias("session_id"), "client_id", *[F.when(F.col("left"), c).alias(n) for c, n in ((F.col("last"), "last_add_at"), (units, "cart_units"), (value, "cart_value"))])
 
 
 def maintain_cart_reminders(
@@ -89,21 +63,18 @@ def maintain_cart_reminders(
 ) -> StreamingQuery:
     """Keeps one reminder per session with a cart left behind, whatever the order in which events arrive.
 
-    A batch's revised sessions replace theirs in the stored table, which becomes visible together with the batch's number, so
-    a batch that is repeated after a stop changes nothing twice.
+    A batch's sessions replace theirs in the stored table, which becomes visible together with the batch's number, so a batch
+    that is repeated after a stop changes nothing twice. All additions of a session must fit into one row of the state.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= _last_batch(store, table):
             return
-        changed = _stage(spark, store, f"{table}__changes", batch, batch_id)
-        reminders = changed.where("last_add_at is not null").select(
-            F.col("session_id").cast("string").alias("session_id"), "client_id", F.col("last_add_at").cast("timestamp_ntz").alias("last_add_at"), "cart_units", F.col("cart_value").cast(MONEY).alias("cart_value")
-        )
+        judged = _stage(spark, store, f"{table}__changes", carts_left_behind(batch), batch_id)
+        reminders = judged.where("last_add_at is not null")
         if store.exists(table):
-            reminders = store.read(table).join(changed.select(F.col("session_id").cast("string").alias("session_id")), "session_id", "left_anti").unionByName(reminders)
+            reminders = store.read(table).join(judged.select("session_id"), "session_id", "left_anti").unionByName(reminders)
         store.publish(table, reminders, {BATCH: batch_id})
 
     sources = [source_stream(spark, source_dir, name, max_files_per_trigger) for name in ("web_sessions", "item_views", "web_orders")]
-    revised = cart_events(*sources).groupBy("session_id").applyInPandasWithState(_revise, _CHANGE, "known string", "update", GroupStateTimeout.NoTimeout)
-    return _start(revised.writeStream.outputMode("update").foreachBatch(each), checkpoint, f"carts_{table}", available_now, processing_time)
+    return _start(session_carts(*sources).writeStream.outputMode("update").foreachBatch(each), checkpoint, f"carts_{table}", available_now, processing_time)
