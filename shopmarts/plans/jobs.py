@@ -27,9 +27,10 @@ from shopmarts.operators import quality as qa
 from shopmarts.operators import recommendations as rc
 from shopmarts.operators import reports as rp
 from shopmarts.operators import restatements as rs
+from shopmarts.operators import sequences as sq
 from shopmarts.operators import sessions as se
 from shopmarts.operators import workforce as wf
-from shopmarts.plans import catalog, erasure, incremental
+from shopmarts.plans import activity, catalog, erasure, incremental
 from shopmarts.plans import marts as mt
 from shopmarts.plans.landing import land_sources
 from shopmarts.sources import read_source, read_sources, source_path
@@ -527,6 +528,17 @@ def approx_daily_active_clients(spark: SparkSession, source_dir: str) -> DataFra
     return rp.approx_daily_active_clients(_one(spark, source_dir, "web_sessions"))
 
 
+def rolling_active_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About how many clients were active in the 28 days up to each day, from stored sketches that new sessions add to."""
+    table = f"client_sketches_{incremental.feed_tag(source_dir)}"
+    return activity.rolling_active_clients(activity.update_sketches(spark, _one(spark, source_dir, "web_sessions"), TableStore(spark), table))
+
+
+def item_view_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordered sequences of products that many sessions view one after the other."""
+    return sq.item_view_sequences(spark, _one(spark, source_dir, "item_views"))
+
+
 def approx_item_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct sessions that viewed each product."""
     return rp.approx_item_reach(_one(spark, source_dir, "item_views"))
