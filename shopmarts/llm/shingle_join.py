@@ -10,7 +10,9 @@ least 0.8. The join is exact and never compares all pairs:
   many, so they are indexed in combinations: they are dealt into small token classes, and
   every pair within one counts. The prefix is extended until a link would have to show as
   a shared rare shingle or a shared pair.
-* Candidates that hang together form a cluster. A large one is dealt into parts, and each part
+* Where few sets share an index entry, each two of them are compared. Where many do, they
+  form clusters with all others that they hang together with by such entries.
+  A large cluster is dealt into parts, and each part
   is compared within itself and with a few sets that all parts get. That connects groups of
   near copies, however large. Then the sets outside a cluster's largest group are compared
   with all others of the cluster. Only enough links to connect the sets come back, so a
@@ -36,9 +38,9 @@ from shopmarts.sources.store import materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: A shingle is frequent if it recurs within a batch of texts and in so many documents of such batches.
-RECURS, FREQUENT, MOST_FREQUENT = 2, 6, 1 << 20
-CROWDED = 8  # sets in an index entry from which on they are not paired one by one
+CROWDED = 8  # most sets of an index entry that are paired one by one; a shingle of more documents is frequent
+MOST_FREQUENT = 1 << 20
+BATCH_BYTES = 8 << 20  # of texts whose shingles are held at once
 PART_SETS, PART_SHINGLES = 400, 1_000_000  # how much of a cluster is compared within one part
 WIDER = 5  # how many parts are taken together when the rest of a cluster meets all others
 SHARED_SETS = 16  # about how many sets of a large cluster go to all of its parts
@@ -86,13 +88,11 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCEN
     needed = len(shingles) - int(least_overlap(len(shingles), percent)) + 1
     if len(shingles) < 2:
         return shingles[:0]  # links only with equal sets
-    is_frequent = np.zeros(len(shingles), bool)
-    if len(frequent):
-        is_frequent = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
-    rare = shingles[~is_frequent]
+    often = is_frequent(shingles, frequent)
+    rare = shingles[~often]
     if len(rare) >= needed:
         return rare[:needed]
-    common, found = shingles[is_frequent], [rare]
+    common, found = shingles[often], [rare]
     for classes in set(_schemes(len(shingles), percent)):
         # A class of m shingles in the prefix rules out m - 1 unshared ones: all but the first of each class count.
         kind = mix(common) % np.uint64(classes)
@@ -110,42 +110,58 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCEN
     return np.concatenate(found)
 
 
-def _describe(id_column: str, schema: pa.DataType):
-    """Per document its size and class; per batch, in a row without a document, the shingles that recur in it."""
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and class of each document's set."""
+    for batch in few_rows(batches, most_bytes=BATCH_BYTES):
+        sets = [(len(s), set_id(s)) for s in shingle_sets(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array([s[i] for s in sets], pa.int64()) for i in (0, 1)]], ["id", "n_shingles", "set_id"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in few_rows(batches):
-            sets = list(shingle_sets(batch.column(1)))
-            sizes, ids = pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64())
-            names = [id_column, "n_shingles", "set_id", "recurring", "counts"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, ids, pa.nulls(len(sets), pa.binary()), pa.nulls(len(sets), pa.binary())], names)
-            values, counts = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
-            often = counts >= RECURS
-            packed = [pa.array([x.tobytes()], pa.binary()) for x in (values[often], counts[often].astype(np.int64))]
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, schema), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), *packed], names)
 
-    return run
+def _dealt(values: np.ndarray, bucket: np.ndarray, buckets: int, name: str) -> pa.RecordBatch:
+    """The values packed by bucket, one row for each bucket that has any."""
+    order = np.argsort(bucket, kind="stable")
+    values, cuts = values[order], np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+    full = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
+    return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([values[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary())], ["bucket", name])
+
+
+def _frequent_shingles(docs: DataFrame, buckets: int) -> np.ndarray:
+    """The first 32 bits and more of shingles that more than CROWDED documents have, in order; see `is_frequent`.
 
+    At most MOST_FREQUENT, those with the highest counts; the choice changes the work, never the result.
+    """
+    bits = max(6, (buckets - 1).bit_length())  # a bucket has the shingles that begin with its number
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_rows(batches, most_bytes=BATCH_BYTES):
+            shingles = np.concatenate([*shingle_sets(batch.column(0)), np.zeros(0, np.uint64)])
+            rest = (shingles << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+            yield _dealt(rest, (shingles >> np.uint64(64 - bits)).astype(np.int64), 1 << bits, "shingles")
 
-def _frequent_shingles(described: DataFrame) -> np.ndarray:
-    """At most MOST_FREQUENT shingles, those with the highest counts; the choice changes the work, never the result."""
+    def count(table: pa.Table) -> pa.Table:
+        values, counts = np.unique(np.concatenate([np.frombuffer(p, np.uint32) for p in table.column("shingles").to_pylist()]), return_counts=True)
+        often = counts > CROWDED
+        begins = np.uint64(table.column("bucket")[0].as_py()) << np.uint64(32) | values[often].astype(np.uint64)
+        return pa.table({"begins": begins.astype(np.int64), "n": counts[often].astype(np.int64)})
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, counts = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.int64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["shingle", "n"])
+    often = docs.mapInArrow(pack, "bucket int, shingles binary").groupBy("bucket").applyInArrow(count, "begins long, n long")
+    chosen = often.orderBy(F.desc("n"), "begins").limit(MOST_FREQUENT).select("begins").toPandas()["begins"].to_numpy()
+    return np.append(np.sort(chosen.astype(np.uint64)), np.uint64(32 - bits))
 
-    recurring = described.where("recurring is not null").select("recurring", "counts").mapInArrow(unpack, "shingle long, n long")
-    often = recurring.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
-    chosen = often.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle").toPandas()["shingle"].to_numpy()
-    return np.sort(chosen.astype(np.int64).view(np.uint64))
+
+def is_frequent(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which shingles begin like a frequent one; the last number of `frequent` tells how many bits to leave out."""
+    if len(frequent) < 2:
+        return np.zeros(len(shingles), bool)
+    known, begins = frequent[:-1], shingles >> frequent[-1]
+    return known[np.minimum(np.searchsorted(known, begins), len(known) - 1)] == begins
 
 
 def _entries(docs: DataFrame, frequent: np.ndarray, buckets: int, percent: int) -> DataFrame:
     """Index entries of all sets as packed pairs of signature, with the set's size, and set id, dealt into buckets by signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in few_rows(batches):
+        for batch in few_rows(batches, most_bytes=BATCH_BYTES):
             seen: dict[int, np.ndarray] = {}
             for shingles in shingle_sets(batch.column(0)):
                 own = set_id(shingles)
@@ -154,12 +170,7 @@ def _entries(docs: DataFrame, frequent: np.ndarray, buckets: int, percent: int)
                     seen[own] = signatures(shingles, frequent, percent) >> SIZE_BITS << SIZE_BITS | size
             marks = np.concatenate([*seen.values(), np.zeros(0, np.uint64)])
             owners = np.repeat(np.fromiter(seen.keys(), np.int64, len(seen)), [len(s) for s in seen.values()])
-            bucket = (mix(marks >> SIZE_BITS) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            pairs = np.column_stack([marks.view(np.int64), owners])[order]
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
-            full = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([pairs[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary())], ["bucket", "entries"])
+            yield _dealt(np.column_stack([marks.view(np.int64), owners]), (mix(marks >> SIZE_BITS) % np.uint64(buckets)).astype(np.int64), buckets, "entries")
 
     return docs.mapInArrow(run, "bucket int, entries binary")
 
@@ -173,7 +184,7 @@ def _grouped(mark: np.ndarray, *rest: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _candidates(percent: int):
-    """Pairs of sets in one bucket of the index that may link, or that tie others which may."""
+    """Pairs of sets in one bucket of the index: those to compare, and those that `tie` sets of crowded entries together."""
 
     def run(table: pa.Table) -> pa.Table:
         entries = np.unique(np.frombuffer(b"".join(table.column("entries").to_pylist()), np.uint64).reshape(-1, 2), axis=0)
@@ -198,10 +209,11 @@ def _candidates(percent: int):
         order = np.lexsort((owner[many], group[many]))
         first = np.append(True, np.diff(group[many][order]) != 0)[: len(many)]
         centre = many[order][np.flatnonzero(first)[np.cumsum(first) - 1]] if len(many) else many
-        pairs.append(np.column_stack([owner[centre], owner[many[order]]]))
-        found = np.concatenate(pairs)
-        found = np.unique(np.sort(found[found[:, 0] != found[:, 1]], axis=1), axis=0)
-        return pa.table({"u": found[:, 0], "v": found[:, 1]})
+        tables = []
+        for found, tie in ((np.concatenate(pairs), False), (np.column_stack([owner[centre], owner[many[order]]]), True)):
+            found = np.unique(np.sort(found[found[:, 0] != found[:, 1]], axis=1), axis=0)
+            tables.append(pa.table({"u": found[:, 0], "v": found[:, 1], "tie": pa.array(np.full(len(found), tie))}))
+        return pa.concat_tables(tables)
 
     return run
 
@@ -214,7 +226,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     held[filled["byte"].to_numpy(int)] = filled["bits"].to_numpy(int)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in few_rows(batches):
+        for batch in few_rows(batches, most_bytes=BATCH_BYTES):
             at = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             texts = batch.column(0).filter(pa.array((held[at // 8] >> (at % 8)) & 1 == 1))
             sets = list(shingle_sets(texts))
@@ -301,21 +313,22 @@ def group_near_documents(spark: SparkSession, docs: DataFrame, percent: int = PE
     Null texts and texts without words have no shingles and link with nothing. Repeated rows have equal sets and link.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = docs.schema["id"].dataType
-    described = docs.mapInArrow(_describe("id", pa.int64() if kind.simpleString() == "bigint" else pa.string()), f"id {kind.simpleString()}, n_shingles long, set_id long, recurring binary, counts binary")
-    described = materialize(spark, described, "shingle-sets")
-    sizes = described.where("recurring is null").select("id", "n_shingles", "set_id")
+    sizes = materialize(spark, docs.mapInArrow(_describe, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, set_id long"), "shingle-sets")
     classes = materialize(spark, sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first"), F.min("n_shingles").alias("n")), "shingle-classes")
 
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 64 + total // 4 // BUCKET_ROWS
-    entries = _entries(docs.select("text"), _frequent_shingles(described), buckets, percent)
-    pairs = materialize(spark, entries.groupBy("bucket").applyInArrow(_candidates(percent), "u long, v long").distinct(), "shingle-pairs")
+    entries = _entries(docs.select("text"), _frequent_shingles(docs.select("text"), buckets), buckets, percent)
+    pairs = materialize(spark, entries.groupBy("bucket").applyInArrow(_candidates(percent), "u long, v long, tie boolean").distinct(), "shingle-pairs")
 
-    # Sets that such pairs connect form clusters, and only sets of one cluster can link.
-    clusters = materialize(spark, connected_components(spark, pairs), "shingle-clusters")
+    # Sets that ties connect form clusters, and of the sets of crowded entries, only those of one cluster can link.
+    clusters = materialize(spark, connected_components(spark, pairs.where("tie")), "shingle-clusters")
     members = classes.join(clusters, classes["set_id"] == clusters["node"]).select("set_id", F.col("first").alias("id"), "n", "component")
-    components = connected_components(spark, _connect_candidates(spark, docs, members, buckets, percent))
+    links = _connect_candidates(spark, docs, members, buckets, percent)
+
+    single = pairs.where("not tie").select(F.xxhash64("u", "v").alias("cluster"), F.explode(F.array("u", "v")).alias("set_id"))
+    single = single.join(classes.select("set_id", F.col("first").alias("id")), "set_id").withColumn("known", F.col("set_id"))
+    components = connected_components(spark, links.unionByName(_compare(spark, docs, single, buckets, percent)))
 
     placed = classes.join(components, classes["set_id"] == components["node"], "left").select("set_id", "first", F.coalesce("component", "set_id").alias("component"))
     placed = materialize(spark, placed, "shingle-placed")

@@ -72,11 +72,20 @@ class WordBatch:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
-def few_rows(batches: Iterator[pa.RecordBatch], most: int = 2500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, for work that keeps something of each text until its batch is done."""
+def few_rows(batches: Iterator[pa.RecordBatch], most: int = 2500, most_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that keeps something of each text until its batch is done.
+
+    With `most_bytes` a batch is halved until it holds no more than that, or a single row.
+    """
     for batch in batches:
-        for first in range(0, batch.num_rows, most):
-            yield batch.slice(first, most)
+        waiting = [batch.slice(first, most) for first in range(0, batch.num_rows, most)][::-1]
+        while waiting:
+            part = waiting.pop()
+            if most_bytes and part.num_rows > 1 and part.nbytes > most_bytes:
+                half = part.num_rows // 2
+                waiting += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
 
 
 def chunks_of_text(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

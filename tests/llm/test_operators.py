@@ -50,7 +50,6 @@ def components(ids, links):
 
 
 def test_near_documents(spark, monkeypatch):
-    monkeypatch.setattr(shingle_join, "FREQUENT", 4)
     monkeypatch.setattr(shingle_join, "PART_SETS", 20)
     rows = made_up(1, 400, [0, 0, 1, 2, 4])
     sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set() for i, w in ((i, words((t or "").lower())) for i, t in rows)}
