@@ -16,11 +16,14 @@ since long strings are told apart more surely, the scan accepts p-values from th
 lowest level on at which ordinary text makes up at most a set share.
 
 All of this is built-in column functions. Nothing is shuffled but the counts of
-p-values by class and level, at most a few hundred rows.
+p-values by class and level, at most a few hundred rows. Where a class has too few strings to
+tell, a low fixed level is used, which about 97 in 100 random keys reach.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,8 @@ ALPHABETS = {
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 LEVELS = 20
+FEW = 20  # strings of a length class, below which the highest p-values can't tell how many are random
+LEVEL_OF_FEW = 0.01
 FALSE_SHARE = 0.05
 _BLOCK = 256
 
@@ -49,24 +54,37 @@ def _total(lengths: Column) -> Column:
     return F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
 
 
-def _running_total(lengths: Column, i: Column) -> Column:
-    """Sum of the first i lengths; whole blocks are added up once, so long texts with many matches stay quick."""
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / _BLOCK).cast("int")), lambda b: _total(F.slice(lengths, b * _BLOCK + 1, _BLOCK)))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that uses a value often but works it out only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(lengths: Column) -> Column:
+    """Sums of each _BLOCK lengths."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / _BLOCK).cast("int")), lambda b: _total(F.slice(lengths, b * _BLOCK + 1, _BLOCK)))
+
+
+def _running_total(lengths: Column, blocks: Column, i: Column) -> Column:
+    """Sum of the first i lengths. Whole blocks are added up already, so long texts with many matches stay quick."""
     block = F.floor(i / _BLOCK).cast("int")
     return _total(F.slice(blocks, F.lit(1), block)) + _total(F.slice(lengths, block * _BLOCK + 1, i % _BLOCK))
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """All leftmost matches that do not overlap, as structs of start, end, kind and string."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    lengths = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(match: Column, i: Column) -> Column:
-        end = _running_total(lengths, i + 1)
-        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), match.alias("string"))
+    def spans(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        return _once(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), lambda lengths: _once(_blocks(lengths), lambda blocks: placed(found, lengths, blocks)))
+
+    def placed(found: Column, lengths: Column, blocks: Column) -> Column:
+        def span(match: Column, i: Column) -> Column:
+            end = _running_total(lengths, blocks, i + 1)
+            return _once(end, lambda end: F.struct((end - F.length(match)).alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), match.alias("string")))
+
+        return F.transform(found, span)
 
-    return F.when(text.rlike(pattern), F.transform(found, span)).otherwise(F.array().cast("array<struct<start:int,end:int,kind:int,string:string>>"))
+    return F.when(text.rlike(pattern), _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)).otherwise(F.array().cast("array<struct<start:int,end:int,kind:int,string:string>>"))
 
 
 def base_spans(text: Column) -> Column:
@@ -107,7 +125,7 @@ def _upper_tail(z: Column) -> Column:
 
 def randomness(string: Column) -> Column:
     """Joint p-value of the three tests that the string is random in its encoding; null where it has none."""
-    return F.transform(F.array(_alphabet(string)), lambda alphabet: _joint_p_value(string, alphabet))[0]  # finds the alphabet once
+    return _once(_alphabet(string), lambda alphabet: _joint_p_value(string, alphabet))
 
 
 def _joint_p_value(string: Column, alphabet: Column) -> Column:
@@ -134,7 +152,7 @@ def _length_class(string: Column) -> Column:
 def random_levels(docs: DataFrame, text_column: str = "text", false_share: float = FALSE_SHARE) -> dict[int, float]:
     """For each class of lengths, the least p-value at which a string counts as random.
 
-    Every string of the corpus is tested. A class without strings over p 0.5 accepts none.
+    Every string of the corpus is tested. A class of FEW strings or more, none of them over p 0.5, accepts none.
     """
     strings = docs.select(F.explode(F.regexp_extract_all(F.col(text_column), F.lit(CANDIDATE), F.lit(0))).alias("string"))
     counts = (
@@ -147,6 +165,9 @@ def random_levels(docs: DataFrame, text_column: str = "text", false_share: float
     levels = {}
     for length in {r["length"] for r in counts}:
         over = [sum(r["count"] for r in counts if r["length"] == length and r["level"] >= level) for level in range(LEVELS + 1)]
+        if over[0] < FEW:
+            levels[length] = LEVEL_OF_FEW
+            continue
         for level in range(LEVELS // 2 + 1):
             truly_random = 2 * over[LEVELS // 2] * (1 - level / LEVELS)
             if over[LEVELS // 2] and over[level] - truly_random <= false_share * over[level]:
@@ -158,13 +179,12 @@ def random_levels(docs: DataFrame, text_column: str = "text", false_share: float
 def secret_spans(text: Column, levels: dict[int, float]) -> Column:
     """All spans of a text in order of start, then kind; a random string that touches a known format is left out."""
     text = F.coalesce(text, F.lit(""))
-    base = base_spans(text)
     if not levels:
-        return F.array_sort(base)
+        return F.array_sort(base_spans(text))
     least = F.create_map(*[F.lit(x) for pair in levels.items() for x in pair])
     accepted = F.filter(_matches(text, CANDIDATE, "random"), lambda s: F.coalesce(randomness(s["string"]) >= F.try_element_at(least, _length_class(s["string"])), F.lit(False)))
-    apart = F.when(F.size(accepted) == 0, accepted).otherwise(F.filter(accepted, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
-    return F.array_sort(F.concat(base, apart))
+    apart = lambda base: F.filter(accepted, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    return _once(base_spans(text), lambda base: F.array_sort(F.concat(base, apart(base))))
 
 
 def _written(spans: Column) -> Column:
@@ -190,9 +210,8 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[sec
         return F.struct(F.greatest(done["end"], s["end"]).alias("end"), F.when((s["start"] < done["end"]) & (done["end"] > 0), done["text"]).otherwise(F.concat(done["text"], gap, F.lit(mark))).alias("text"))
 
     rest = lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text)))
-    scanned = scan_secrets(docs.withColumn("_text", text), "_text")
-    redacted = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, rest)).otherwise(text)
-    return scanned.withColumn(text_column, redacted).select(*docs.columns)
+    redacted = _once(secret_spans(text, random_levels(docs, text_column)), lambda spans: F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text))
+    return docs.withColumn(text_column, redacted)
 
 
 def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
