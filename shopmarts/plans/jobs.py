@@ -597,8 +597,13 @@ def publish_mart_catalog(spark: SparkSession, source_dir: str, as_of: str | None
     return catalog.publish_described_marts(spark, TableStore(spark), "shop_sources", report_day(spark, as_of))
 
 
-def erase_client(spark: SparkSession, source_dir: str, client_id: int, as_of: str | None = None) -> DataFrame:
-    """Landed tables and marts stored without one client's rows; rows before and rows erased per table."""
+def erase_client(spark: SparkSession, source_dir: str, client_id: int | None = None, as_of: str | None = None) -> DataFrame:
+    """Landed tables and marts stored without one client's rows; rows before and rows erased per table.
+
+    Without an argument, the client is that of the session's setting ``spark.shopmarts.eraseClient``.
+    """
+    if client_id is None:
+        client_id = int(spark.conf.get("spark.shopmarts.eraseClient"))
     return erasure.erase_client(spark, read_sources(spark, source_dir), TableStore(spark), client_id, report_day(spark, as_of))
 
 
