@@ -40,7 +40,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 CROWDED = 8  # most sets of an index entry that are paired one by one; a shingle of more documents is frequent
 MOST_FREQUENT = 1 << 20
-BATCH_BYTES = 8 << 20  # of texts whose shingles are held at once
+BATCH_BYTES = 2 << 20  # of texts whose shingles are held at once
 PART_SETS, PART_SHINGLES = 400, 1_000_000  # how much of a cluster is compared within one part
 WIDER = 5  # how many parts are taken together when the rest of a cluster meets all others
 SHARED_SETS = 16  # about how many sets of a large cluster go to all of its parts
