@@ -4,14 +4,18 @@ The probability of a token is that of its class, given the tokens before it, tim
 its part of the class, given the class and the tokens before it, times its share of the part:
 
 * The class follows a softmax over weights of hashed features: the word before, the pair
-  of words before, and the word before that pair's last, which skips one. Each task takes
-  gradient steps on its own texts from common weights, and the changes are averaged.
+  of words before, and the word before that pair's last, which skips one.
 * A class is one very frequent word, or the words of one shape: how they begin and end.
 * The words of a shape are dealt over 64 parts by their hash. The part follows a softmax of
   its own, over the same features joined with the class.
 * The words of a part share it by their counts in all training texts, with one more for
   each, and one for words not seen. Here the tokens before a word have no say.
 
+The weights follow the gradient of the training texts' log-likelihood. For a feature and a
+choice, that is how often the two meet in the texts less how often the model expects them to.
+Tasks send whole counts of both, which are added up in a tree, so the weights are the same
+however the texts are split over tasks.
+
 Counts are exact for every word. A table of bounded size with the most frequent words
 goes to all tasks; other words are looked up by a join, packed by bucket. Each document's
 score adds up what both give.
@@ -25,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +41,16 @@ CLASSES = SHAPES + SINGLES + 1
 SPLITS = CLASSES  # parts of a shape; as many as classes, so that both softmaxes have weights of one form
 GROUPS = SHAPES * SPLITS  # a word's group, in the low bits of its id, is its part and its shape
 FEATURES = 1 << 14
-PARTS = 96  # in which changes of the weights are added up
+PER_SHAPE = FEATURES // SHAPES  # features that a shape has for its parts
+TABLES = (2, 3, FEATURES, CLASSES)  # weights for the class and for the part, by kind of feature
+PART_SIZE = 1 << 16  # counts of features and choices are added up in parts, where 16 bits tell the places apart
+PARTS = math.prod(TABLES) // PART_SIZE
 MOST_FREQUENT = 1 << 19
 DOCS_PER_BUCKET = 50_000
-ROUNDS, STEP_TOKENS, RATE = 2, 8192, 0.2
+STEP_TOKENS = 1024  # whose chances are worked out at once, so that they stay in the processor's cache
+STEPS = ((0.5, 1.0), (0.3, 8.0))  # for each step along the gradient, its length, and what is added to counts to steady small ones
 END = np.uint64(0)  # the token after the last word, of shape 0
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xA0761D6478BD642F], np.uint64)
 _SHAPE_BITS, _GROUP_BITS = np.uint64(SHAPES - 1), np.uint64(GROUPS - 1)
 
 
@@ -125,14 +135,17 @@ class Vocabulary:
             found = np.where(self.single_ids[at] == tokens, SHAPES + at, found)
         return found
 
-    def choices(self, tokens: np.ndarray, features: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
-        """For the class and then the part: which places have to choose, their features, what they chose, and their row of `bias`."""
-        classes = self.classes(tokens)
-        yield np.arange(len(tokens)), features, classes, np.zeros(len(tokens), np.int64)
+    def choices(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
+        """For the class and then the part: which places have to choose, their features, and what they chose."""
+        classes, contexts = self.classes(tokens), _contexts(tokens, bounds)
+        yield np.arange(len(tokens)), contexts, classes
         split = np.flatnonzero((classes > 0) & (classes < SHAPES))  # the end of a text and single words have no parts
-        own = classes[split]
-        joined = [(mix((f[split] * CLASSES + own).astype(np.uint64)) % np.uint64(FEATURES)).astype(np.int64) for f in features]
-        yield split, joined, ((tokens[split] & _GROUP_BITS) // np.uint64(SHAPES)).astype(np.int64), own + 1
+        own = classes[split] * PER_SHAPE
+        yield split, [own + f[split] // SHAPES for f in contexts], ((tokens[split] & _GROUP_BITS) // np.uint64(SHAPES)).astype(np.int64)
+
+    def odds_without_context(self) -> np.ndarray:
+        """Log shares of the choices, by table and feature."""
+        return np.stack([np.broadcast_to(self.bias[0], TABLES[2:]), np.repeat(self.bias[1:], PER_SHAPE, axis=0)])
 
     def log_shares(self, tokens: np.ndarray) -> np.ndarray:
         """What to add to the log10 of a word's count for its share of its group, or of its class if it is a single word."""
@@ -149,19 +162,29 @@ def count_vocabulary(spark: SparkSession, training: DataFrame, buckets: int) ->
 
 def _contexts(tokens: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """Features of each place: the token before, the two before, and the second before."""
-    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-    one = np.where(place > 0, np.roll(tokens, 1), np.uint64(1))
-    two = np.where(place > 1, np.roll(tokens, 2), np.uint64(1))
-    features = (one, mix(one) + two, two + np.uint64(0x5851F42D4C957F2D))
-    return [(mix(f + np.uint64(i)) % np.uint64(FEATURES)).astype(np.int64) for i, f in enumerate(features)]
+    one = np.roll(tokens, 1)
+    one[bounds[:-1]] = 1
+    two = np.roll(one, 1)
+    two[bounds[:-1]] = 1
+    keys = one * _FACTORS[0], (one * _FACTORS[1] + two * _FACTORS[2]) * _FACTORS[0], two * _FACTORS[2]
+    return [(k >> np.uint64(65 - FEATURES.bit_length())).astype(np.int64) for k in keys]
 
 
-def _probabilities(weights: np.ndarray, bias: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
-    scores = bias + weights[0][features[0]] + weights[1][features[1]] + weights[2][features[2]]
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+def _odds(weights: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """What to multiply for the odds of each choice: the factors of its three features."""
+    factors = weights.copy()
+    factors[:, 0] += vocabulary.odds_without_context()
+    return np.exp(factors, out=factors)
+
+
+def _chances(odds: np.ndarray, features: list[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+    """The odds of all choices, for some places after the other."""
+    for first in range(0, len(features[0]), STEP_TOKENS):
+        some = slice(first, first + STEP_TOKENS)
+        product = odds[0].take(features[0][some], axis=0)
+        product *= odds[1].take(features[1][some], axis=0)
+        product *= odds[2].take(features[2][some], axis=0)
+        yield some, product
 
 
 def _pack(weights: np.ndarray) -> bytes:
@@ -170,50 +193,78 @@ def _pack(weights: np.ndarray) -> bytes:
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), np.float16).astype(np.float32).reshape(2, 3, FEATURES, CLASSES)
-
-
-def _train(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Weights by feature and class, and by feature and part. Each place of every training text is used in one of the rounds."""
-    weights = np.zeros((2, 3, FEATURES, CLASSES), np.float32)
-    for number in range(ROUNDS):
-
-        def step(batches: Iterator[pa.RecordBatch], packed: bytes = _pack(weights), number: int = number) -> Iterator[pa.RecordBatch]:
-            common = _unpack(packed)
-            own, squares, seen = common.copy(), np.full(common.shape, 1e-2, np.float32), 0
-            for batch in batches:
-                for words in word_batches(batch.column(0), lower=True):
-                    tokens, bounds = _tokens(words)
-                    chosen = np.flatnonzero(mix(tokens + np.arange(len(tokens), dtype=np.uint64)) % np.uint64(ROUNDS) == number)
-                    choices = vocabulary.choices(tokens[chosen], [f[chosen] for f in _contexts(tokens, bounds)])
-                    for table, square, (_, features, right, prior) in zip(own, squares, choices, strict=True):
-                        for first in range(0, len(right), STEP_TOKENS):
-                            some = slice(first, first + STEP_TOKENS)
-                            gradient = _probabilities(table, vocabulary.bias[prior[some]], [f[some] for f in features])
-                            gradient[np.arange(len(gradient)), right[some]] -= 1
-                            for i, feature in enumerate(features):
-                                order = np.argsort(feature[some])
-                                rows, begin = np.unique(feature[some][order], return_index=True)
-                                total = np.add.reduceat(gradient[order], begin, axis=0)
-                                square[i][rows] += total**2
-                                table[i][rows] -= RATE * total / np.sqrt(square[i][rows])
-                    seen += len(chosen)
-            if seen:
-                change = (own - common).astype(np.float16).reshape(PARTS, -1)
-                yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([c.tobytes() for c in change], pa.binary()), pa.array([seen] * PARTS)], ["part", "change", "seen"])
-
-        def add(table: pa.Table) -> pa.Table:
-            total = np.zeros(2 * 3 * FEATURES * CLASSES // PARTS, np.float32)
-            seen = table.column("seen").to_pylist()
-            for change, places in zip(table.column("change"), seen, strict=True):
-                total += np.frombuffer(change.as_buffer(), np.float16) * np.float32(places / sum(seen))
-            return pa.table({"part": table.column("part")[:1], "change": pa.array([total.tobytes()], pa.binary())})
-
-        changes = training.select("text").mapInArrow(step, "part int, change binary, seen long").groupBy("part").applyInArrow(add, "part int, change binary").collect()
-        learned = weights.reshape(PARTS, -1).copy()
-        for row in changes:
-            learned[row["part"]] += np.frombuffer(row["change"], np.float32)
-        weights = learned.reshape(weights.shape)
+    return np.frombuffer(zlib.decompress(packed), np.float16).astype(np.float32).reshape(TABLES)
+
+
+def _drawn(odds: np.ndarray, features: list[np.ndarray], at: np.ndarray) -> np.ndarray:
+    """A choice for each place, drawn by the model's chances: the one in which the number `at`, from 0 to 1, falls."""
+    up_to = np.triu(np.ones((CLASSES, CLASSES), np.float32))
+    drawn = np.empty(len(at), np.int64)
+    for some, product in _chances(odds, features):
+        sums = product @ up_to
+        drawn[some] = (sums > (at[some] * sums[:, -1])[:, None]).argmax(axis=1)
+    return drawn
+
+
+def _count_choices(training: DataFrame, tasks: int, vocabulary: Vocabulary, weights: np.ndarray | None = None) -> np.ndarray:
+    """How often each feature meets each choice at all places of the training texts.
+
+    With weights, the choices are not those of the texts but drawn by the model, one for each place. The numbers that decide
+    depend on the texts alone. Counts are added up for about the root of all tasks at a time, then the sums of those.
+    """
+    packed, bunches = None if weights is None else _pack(weights), math.isqrt(tasks) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        odds = None if packed is None else _odds(_unpack(packed), vocabulary)
+        counts = np.zeros((*TABLES[:2], FEATURES * CLASSES), np.int64)
+        for batch in batches:
+            for words in word_batches(batch.column(0), lower=True):
+                tokens, bounds = _tokens(words)
+                if odds is not None:
+                    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
+                    at = ((mix(tokens + place.astype(np.uint64) * _FACTORS[0]) >> np.uint64(40)) * 2.0**-24).astype(np.float32)
+                for table, (places, features, chosen) in enumerate(vocabulary.choices(tokens, bounds)):
+                    if odds is not None:
+                        chosen = _drawn(odds[table], features, at[places])
+                    for kind, feature in enumerate(features):
+                        counts[table, kind] += np.bincount(feature * CLASSES + chosen, minlength=FEATURES * CLASSES)
+        if counts.any():
+            full = [np.flatnonzero(part) for part in counts.reshape(PARTS, -1)]
+            values = [part[at].tobytes() for part, at in zip(counts.reshape(PARTS, -1), full, strict=True)]
+            bunch = [TaskContext.get().partitionId() % bunches] * PARTS
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bunch, pa.int32()), pa.array(range(PARTS), pa.int32()), pa.array([at.astype(np.uint16).tobytes() for at in full], pa.binary()), pa.array(values, pa.binary())],
+                ["bunch", "part", "places", "counts"],
+            )
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(PART_SIZE, np.int64)
+        for places, counts in zip(table.column("places"), table.column("counts"), strict=True):
+            total[np.frombuffer(places.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.int64)
+        full = np.flatnonzero(total)
+        return pa.table({"part": table.column("part")[:1], "places": pa.array([full.astype(np.uint16).tobytes()], pa.binary()), "counts": pa.array([total[full].tobytes()], pa.binary())})
+
+    schema = "part int, places binary, counts binary"
+    sums = training.select("text").mapInArrow(count, f"bunch int, {schema}").groupBy("bunch", "part").applyInArrow(add, schema)
+    found = np.zeros((PARTS, PART_SIZE), np.float32)
+    for row in sums.groupBy("part").applyInArrow(add, schema).toLocalIterator():
+        found[row["part"], np.frombuffer(row["places"], np.uint16)] = np.frombuffer(row["counts"], np.int64)
+    return found.reshape(TABLES)
+
+
+def _train(training: DataFrame, tasks: int, vocabulary: Vocabulary) -> np.ndarray:
+    """Weights by feature and class, and by feature and part.
+
+    A step moves each weight by the logarithm of how often its feature and choice meet over how often the model expects it,
+    which is the gradient divided by a mean of the two. Before the first step, the model expects the same shares everywhere.
+    """
+    seen = _count_choices(training, tasks, vocabulary)
+    expected = seen.sum(axis=-1, keepdims=True) * np.exp(vocabulary.odds_without_context())[:, None]
+    weights = np.zeros(TABLES, np.float32)
+    for number, (length, steady) in enumerate(STEPS):
+        if number:
+            expected = _count_choices(training, tasks, vocabulary, weights)
+        weights += np.float32(length) * np.log((seen + np.float32(steady)) / (expected + np.float32(steady)))
     return weights
 
 
@@ -223,7 +274,7 @@ def _score(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, buckets
     logs, packed_weights = np.log10(vocabulary.counts + 1.0), _pack(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = _unpack(packed_weights)
+        odds = _odds(_unpack(packed_weights), vocabulary)
         numbers = np.random.default_rng()  # any numbers will do to tell the rows apart: they are stored with their words
         for batch in batches:
             for words in word_batches(batch.column(2), lower=True):
@@ -234,11 +285,9 @@ def _score(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, buckets
                 frequent = vocabulary.ids[place] == ids if len(vocabulary.ids) else np.zeros(len(ids), bool)
                 counted = np.where(frequent, logs[place], 0.0)[at] if len(logs) else np.zeros(len(tokens))
                 classed = vocabulary.log_shares(tokens)
-                for table, (places, features, right, prior) in zip(weights, vocabulary.choices(tokens, _contexts(tokens, bounds)), strict=True):
-                    for first in range(0, len(right), STEP_TOKENS):
-                        some = slice(first, first + STEP_TOKENS)
-                        chance = _probabilities(table, vocabulary.bias[prior[some]], [f[some] for f in features])
-                        classed[places[some]] += np.log10(np.maximum(chance[np.arange(len(chance)), right[some]], 1e-30))
+                for table, (places, features, right) in zip(odds, vocabulary.choices(tokens, bounds), strict=True):
+                    for some, product in _chances(table, features):
+                        classed[places[some]] += np.log10(product[np.arange(len(product)), right[some]] / product.sum(axis=1))
                 add = lambda x: np.add.reduceat(x, bounds[:-1])
                 own = [batch.column(0)[words.rows], batch.column(1)[words.rows], row, np.diff(bounds), add(frequent[at].astype(np.int64)), add(counted), add(classed)]
                 yield pa.RecordBatch.from_arrays([*(pa.array(x) if isinstance(x, np.ndarray) else x for x in own), pa.nulls(len(row), pa.int32()), *[pa.nulls(len(row), pa.binary())] * 2], names)
@@ -274,9 +323,10 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, id_c
     Without training texts every token is unknown.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    training, buckets = docs.where(~F.col("held_out")), 64 + docs.count() // DOCS_PER_BUCKET
+    size = docs.select(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.max("task").alias("last_task")).first()
+    training, buckets = docs.where(~F.col("held_out")), 64 + size["rows"] // DOCS_PER_BUCKET
     counts, vocabulary = count_vocabulary(spark, training, buckets)
-    weights = _train(training, vocabulary)
+    weights = _train(training, (size["last_task"] or 0) + 1, vocabulary)
     scored = materialize(spark, _score(docs, vocabulary, weights, buckets), "word-scores")
     asked = scored.where("bucket is not null").select("bucket", "ids", "rows")
     more = asked.groupBy("bucket").cogroup(counts.select("bucket", "ids", "counts").groupBy("bucket")).applyInArrow(_look_up, "row long, more_known long, more_counted double")

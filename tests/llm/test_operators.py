@@ -173,12 +173,24 @@ def test_language_model_learns_from_every_place(spark):
     texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(40)) for _ in range(20)]
     training = spark.createDataFrame([(t,) for t in texts], "text string")
     vocabulary = language_model.count_vocabulary(spark, training, 4)[1]
-    weights = language_model._train(training, vocabulary)
+    weights = language_model._train(training, 8, vocabulary)
     for words in word_batches(pa.array(texts), lower=True):
         for i, features in enumerate(language_model._contexts(*language_model._tokens(words))):
             assert weights[0][i][features].any(axis=1).all()
 
 
+def test_language_model_learns_the_same_from_few_and_many_tasks(spark):
+    rng = random.Random(10)
+    rows = [(i, " ".join(rng.choice(["the cat sat", "a dog ran off", f"w{rng.randrange(90)}"]) for _ in range(30))) for i in range(200)]
+    docs = spark.createDataFrame(rows, DOCS)
+    one, many = (
+        {r.doc_id: r for r in language_model.score_documents(spark, docs.repartition(n, "doc_id"), F.col("doc_id") % 5 == 2).collect()} for n in (1, 16)
+    )
+    gain = sum(r.score - r.base_score for r in one.values() if r.held_out)
+    assert gain > 500
+    assert all(math.isclose(r.score, many[i].score, rel_tol=1e-3) for i, r in one.items())
+
+
 def test_language_model_tells_rare_words_of_one_shape_apart(spark):
     frequent = " ".join(f"f{i}" for i in range(40))
     rows = [(i, f"{frequent} {frequent} k{i % 20}y v{i % 20}x") for i in range(800)]
