@@ -106,26 +106,32 @@ SIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 SIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"}
 #: Words in a class or id that name parts around an article.
 SIDE_NAMES = set("ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies disclaimer footer gdpr header login masthead menu nav navbar navigation newsletter notice notices pagination paywall popup promo promoted promotion related search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words that say nothing of a part's kind, next to such names.
+PLAIN_NAMES = {"articles", "bar", "box", "container", "form", "links", "posts", "slot", "unit", "wrapper"}
 COMMENT_NAMES = {"comment", "comments", "commentlist", "disqus", "replies", "respond", "responses"}
-TOKEN = re.compile(r"""<(?:!--(?:.*?-->|.*)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[!?/][^>]*+>)""", re.DOTALL)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+TOKEN = re.compile(r"""<(?:!--(?:.*?-->|.*)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|[!?/][^>]*+>)""", re.DOTALL)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 ARTICLE, PLAIN, SIDE, CLOSED = 1, 0, -1, -2
 
 
 def _region(tag: str, attributes: str, around: int) -> int:
-    """The region that an element opens inside another. Nothing leaves a closed one; an article can stand in a side one."""
-    names, role = set(), ""
+    """The region that an element opens inside another. Nothing leaves a closed one; an article can stand in a side one.
+
+    Inside an article a name marks a side part only if none of its words means anything else: `cookie-notice` does, `section-header` does not.
+    """
+    whole, role = [], ""
     if attributes:
         for key, *values in ATTRIBUTE.findall(attributes):
             if key.lower() == "role":
                 role = "".join(values).lower()
             else:
-                names.update(re.findall(r"[a-z]+", "".join(values).lower()))
+                whole += [set(re.findall(r"[a-z]+", name)) for name in "".join(values).lower().split()]
+    names = set().union(*whole)
     if around == CLOSED or tag in SIDE_TAGS or role in SIDE_ROLES or names & COMMENT_NAMES:
         return CLOSED
     if tag in ("html", "body"):
         return PLAIN
-    if names & SIDE_NAMES or (tag == "header" and around != ARTICLE):
+    if (any(name & SIDE_NAMES and name <= SIDE_NAMES | PLAIN_NAMES for name in whole) if around == ARTICLE else names & SIDE_NAMES) or (tag == "header" and around != ARTICLE):
         return SIDE
     return ARTICLE if tag in ("article", "main") or role in ("main", "article") else around
 

@@ -209,6 +209,16 @@ def test_main_text():
     assert main_text.main_texts([first, second, None, "", "<a " * 1000]) == [f"A & b {text} One.", f"Title {text} Short. {text}", "", "", ""]
 
 
+def test_main_text_keeps_headings_and_reads_loose_quotes():
+    # Made-up pages: class names that only partly name a side part, and quotes that don't enclose a value.
+    pages = [
+        "<article><h2 class='section-header'>Part one</h2><p>Text.</p><div class='cookie-notice'>Accept?</div><div class='wide ad'>Buy</div></article>",
+        "<div title=it's><article data-id=footer><p class=a'b>Whole text.</p></article></div><footer>End isn't near</footer>",
+        """<article><p title = "a > b">One.</p><p title='"'>Two.</p><p title="open>Three.</p></article>""",
+    ]
+    assert main_text.main_texts(pages) == ["Part one Text.", "Whole text.", "One. Two. Three."]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert shingle_join.group_near_documents(spark, docs).count() == 0
