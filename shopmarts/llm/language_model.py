@@ -198,11 +198,16 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 def _drawn(odds: np.ndarray, features: list[np.ndarray], at: np.ndarray) -> np.ndarray:
     """A choice for each place, drawn by the model's chances: the one in which the number `at`, from 0 to 1, falls."""
-    up_to = np.triu(np.ones((CLASSES, CLASSES), np.float32))
+    up_to = np.triu(np.ones((8, 8), np.float32))  # first one of eight runs of choices is found, then the choice in it
+    up_to_run = np.repeat(up_to, CLASSES // 8, axis=0)
+    passed = lambda sums, left: np.minimum(np.bitwise_count(np.packbits(sums <= left[:, None])), 7).astype(np.int64)  # how many of eight
     drawn = np.empty(len(at), np.int64)
     for some, product in _chances(odds, features):
-        sums = product @ up_to
-        drawn[some] = (sums > (at[some] * sums[:, -1])[:, None]).argmax(axis=1)
+        row, sums = np.arange(len(product)), product @ up_to_run
+        left = at[some] * sums[:, -1]
+        run = passed(sums, left)
+        left -= np.where(run > 0, sums[row, run - 1], 0)
+        drawn[some] = run * 8 + passed(product.reshape(-1, 8, 8)[row, run] @ up_to, left)
     return drawn
 
 
@@ -227,7 +232,7 @@ def _count_choices(training: DataFrame, tasks: int, vocabulary: Vocabulary, weig
                     if odds is not None:
                         chosen = _drawn(odds[table], features, at[places])
                     for kind, feature in enumerate(features):
-                        counts[table, kind] += np.bincount(feature * CLASSES + chosen, minlength=FEATURES * CLASSES)
+                        np.add.at(counts[table, kind], feature * CLASSES + chosen, 1)
         if counts.any():
             full = [np.flatnonzero(part) for part in counts.reshape(PARTS, -1)]
             values = [part[at].tobytes() for part, at in zip(counts.reshape(PARTS, -1), full, strict=True)]
@@ -274,7 +279,7 @@ def _score(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, buckets
     logs, packed_weights = np.log10(vocabulary.counts + 1.0), _pack(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        odds = _odds(_unpack(packed_weights), vocabulary)
+        odds, ones = _odds(_unpack(packed_weights), vocabulary), np.ones(CLASSES, np.float32)
         numbers = np.random.default_rng()  # any numbers will do to tell the rows apart: they are stored with their words
         for batch in batches:
             for words in word_batches(batch.column(2), lower=True):
@@ -287,7 +292,7 @@ def _score(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, buckets
                 classed = vocabulary.log_shares(tokens)
                 for table, (places, features, right) in zip(odds, vocabulary.choices(tokens, bounds), strict=True):
                     for some, product in _chances(table, features):
-                        classed[places[some]] += np.log10(product[np.arange(len(product)), right[some]] / product.sum(axis=1))
+                        classed[places[some]] += np.log10(product[np.arange(len(product)), right[some]] / (product @ ones))
                 add = lambda x: np.add.reduceat(x, bounds[:-1])
                 own = [batch.column(0)[words.rows], batch.column(1)[words.rows], row, np.diff(bounds), add(frequent[at].astype(np.int64)), add(counted), add(classed)]
                 yield pa.RecordBatch.from_arrays([*(pa.array(x) if isinstance(x, np.ndarray) else x for x in own), pa.nulls(len(row), pa.int32()), *[pa.nulls(len(row), pa.binary())] * 2], names)
