@@ -3,12 +3,15 @@
 import itertools
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shopmarts.operators.recommendations import recommend_products
+from shopmarts.operators.recommendations import best_for_clients, recommend_products
 
 
 def plain_recommendations(views, clients, k):
@@ -50,3 +53,15 @@ def test_equals_plain_version(spark, blocks):
 def test_no_rows(spark):
     item_views = spark.createDataFrame([(1, "a", 0)], "session_id long, item_name string, add_to_cart_quantity long")
     assert recommend_products(spark, item_views, spark.createDataFrame([(1, 1)], "session_id long, client_id long")).collect() == []
+
+
+def test_best_products_of_many_clients_take_little_memory():
+    clients, items, k = 20_000, 40, 10
+    owned = pa.array([[i % items] for i in range(clients)], pa.list_(pa.int64()))
+    products = pa.array([[j for j in range(items) if j != i] for i in range(items)], pa.list_(pa.int64()))
+    tracemalloc.start()
+    counts, best, scores = best_for_clients(owned, np.arange(items), products, np.tile(np.arange(1, items), items), k)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.tolist() == [k] * clients and scores[:k].tolist() == [*range(39, 29, -1)] and best[:k].tolist() == [*range(39, 29, -1)]
+    assert peak < 60 * k * clients  # a tuple of three numbers would take more than twice that
