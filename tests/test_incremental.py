@@ -2,10 +2,13 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from shopmarts.operators.orders import fact_order
 from shopmarts.operators.sessions import fact_session
 from shopmarts.plans import incremental
 from shopmarts.sources import TableStore, read_sources
+from shopmarts.sources.schemas import SOURCE_SCHEMAS
 from tests.rows import rows_of_spark
 
 
@@ -41,3 +44,15 @@ def test_replayed_stream_batch_is_skipped(spark, data_dir, tmp_path):
     assert up.apply({s: src[s] for s in up.sources}, stream_batch=0) is not None
     assert up.apply({s: src[s] for s in up.sources}, stream_batch=0) is None
     _same(up.current(), fact_session(src["web_sessions"], src["page_views"], src["item_views"]))
+
+
+def test_received_rows_of_many_tasks_take_one_file_a_bucket(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), register=False)
+    updater = incremental.OrderMartUpdater(spark, store, "fo", buckets=4)
+    orders = spark.range(400).selectExpr("concat('o', id) order_id", "id session_id").repartition(6)
+    for name, kind in ((f.name, f.dataType) for f in SOURCE_SCHEMAS["web_orders"].fields[2:]):
+        orders = orders.withColumn(name, F.lit(None).cast(kind))
+    updater.apply({"web_orders": orders})
+    for layout in ("web_orders", "web_orders_by_session"):
+        assert len(list((tmp_path / "store/fo/received" / layout).glob("seq=1/bucket=*/*.parquet"))) == 4
+    assert updater.current().count() == 400
